@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagepulse.operators import filters
 from pagepulse.operators import unpack as U
 from pagepulse.plans.common import (
     TOPIC_KEYS,
@@ -93,3 +94,39 @@ def unpack_messages_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 OUT = ["partition", "offset"]
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat transactions of type exactly 'user-interaction'."""
+    return project_transactions(spark, tables_dir).where(filters.is_interaction())
+
+
+def filter_slow(spark: SparkSession, tables_dir: str, threshold: int = filters.SLOW_THRESHOLD_MS) -> DataFrame:
+    """Interactions with duration above the threshold."""
+    return filter_interactions(spark, tables_dir).where(filters.is_slow(threshold))
+
+
+def filter_normal(spark: SparkSession, tables_dir: str, threshold: int = filters.SLOW_THRESHOLD_MS) -> DataFrame:
+    """Interactions with duration at most the threshold (the complement of slow)."""
+    return filter_interactions(spark, tables_dir).where(filters.is_normal(threshold))
+
+
+def create_table_like(spark: SparkSession, source: DataFrame, name: str, location: str) -> str:
+    """Create an empty Parquet table ``name`` at ``location`` with the columns
+    and types of ``source`` (CREATE TABLE ... LIKE a view of it)."""
+    view = f"{name}_source"
+    source.createOrReplaceTempView(view)
+    spark.sql(f"CREATE TABLE {name} LIKE {view} USING parquet LOCATION '{location}'")
+    spark.catalog.dropTempView(view)
+    return name
+
+
+def table_like_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create a table shaped like the flat transactions and insert the
+    interactions into it; return the table read back."""
+    source = project_transactions(spark, tables_dir)
+    location = fresh_dir(spark, "table_like_insert")
+    name = "interactions_" + location.rsplit("/", 1)[-1][:12]
+    create_table_like(spark, source, name, location)
+    source.where(filters.is_interaction()).write.insertInto(name)
+    return spark.table(name)
