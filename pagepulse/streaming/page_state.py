@@ -1,0 +1,105 @@
+"""Per-page state for streaming slow-page alerts.
+
+Events arrive out of order within the watermark delay. The state of a page
+holds the events not yet behind the watermark (``pending``) and the last
+two events already released in order (``tail``). Each call releases pending
+events at or behind the watermark in (logTime, partition, offset, pos)
+order and tests the rule on the last three released events. A released
+event can no longer be preceded by a new one, since later arrivals at or
+behind the watermark are dropped as late, so every alert is emitted once.
+Tail events older than the rule's time bound can never join a match and are
+dropped; the state is removed when nothing is left, and an event-time
+timeout wakes a quiet page to flush and expire.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import types as T
+
+EVENT_COLUMNS = [
+    "pageId", "topic", "partition", "offset", "pos", "logTime", "duration", "browserTime", "sessionId", "page_json",
+]
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("pageId", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("logTime", T.LongType()),
+        T.StructField("browserTime", T.LongType()),
+        T.StructField("sessionId", T.StringType()),
+        T.StructField("page", T.StringType()),
+    ]
+)
+
+STATE_SCHEMA = T.StructType([T.StructField("pending", T.StringType()), T.StructField("tail", T.StringType())])
+
+
+def detector(threshold: int = 200, within_ms: int = 60_000, length: int = 3):
+    """The state function for ``applyInPandasWithState``.
+
+    Everything it uses is defined inside it, so Spark ships it to Python
+    workers by value and they need not import this package.
+    """
+    columns = list(EVENT_COLUMNS[1:])
+    alert_columns = [f.name for f in ALERT_SCHEMA.fields]
+    topic_i, part_i, off_i, pos_i, lt_i, dur_i, bt_i, sid_i, page_i = range(9)
+    integer_fields = {part_i, off_i, pos_i, lt_i, dur_i, bt_i}
+
+    def order(e):
+        return (e[lt_i], e[part_i], e[off_i], e[pos_i])
+
+    def detect(key, pdfs, state):
+        import json
+
+        import pandas as pd
+
+        page = key[0]
+        if state.exists:
+            pending_json, tail_json = state.get
+            pending = json.loads(pending_json)
+            tail = json.loads(tail_json)
+        else:
+            pending, tail = [], []
+        watermark = state.getCurrentWatermarkMs()
+        seen = {(e[topic_i], e[part_i], e[off_i], e[pos_i]) for e in pending}
+        for pdf in pdfs:
+            cols = pdf[columns].astype(object)
+            cols = cols.where(pdf[columns].notna(), None)
+            for row in cols.itertuples(index=False, name=None):
+                event = [
+                    None if v is None else (int(v) if i in integer_fields else v) for i, v in enumerate(row)
+                ]
+                ident = (event[topic_i], event[part_i], event[off_i], event[pos_i])
+                if ident in seen or event[lt_i] <= watermark:
+                    continue
+                seen.add(ident)
+                pending.append(event)
+
+        ready = sorted((e for e in pending if e[lt_i] <= watermark), key=order)
+        pending = [e for e in pending if e[lt_i] > watermark]
+        alerts = []
+        for e in ready:
+            tail.append(e)
+            if (
+                len(tail) >= length
+                and all(t[dur_i] is not None and t[dur_i] > threshold for t in tail[-length:])
+                and e[lt_i] - tail[-length][lt_i] < within_ms
+            ):
+                alerts.append((page, e[part_i], e[off_i], e[pos_i], e[lt_i], e[bt_i], e[sid_i], e[page_i]))
+            tail = tail[-(length - 1):]
+        while tail and tail[0][lt_i] <= watermark - within_ms:
+            tail.pop(0)
+
+        if pending:
+            state.update((json.dumps(pending), json.dumps(tail)))
+            state.setTimeoutTimestamp(max(min(e[lt_i] for e in pending), watermark + 1))
+        elif tail:
+            state.update((json.dumps(pending), json.dumps(tail)))
+            state.setTimeoutTimestamp(max(tail[-1][lt_i] + within_ms, watermark + 1))
+        else:
+            state.remove()
+        if alerts:
+            yield pd.DataFrame(alerts, columns=alert_columns)
+
+    return detect
