@@ -125,12 +125,13 @@ def _timed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _type(name: str) -> Column:
+def of_type(name: str) -> Column:
+    """Exact transaction-type test."""
     return F.col("transactionType") == F.lit(name)
 
 
-PAGE_LOAD = _type("page-load")
-ROUTE_CHANGE = _type("route-change")
+PAGE_LOAD = "page-load"
+ROUTE_CHANGE = "route-change"
 
 
 def slow_interaction() -> Column:
@@ -139,20 +140,20 @@ def slow_interaction() -> Column:
 
 def pattern_followed_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A page load followed by the next slow interaction on the page."""
-    return patterns.followed_by(_timed_events(spark, tables_dir), PAGE_LOAD, slow_interaction())
+    return patterns.followed_by(_timed_events(spark, tables_dir), of_type(PAGE_LOAD), slow_interaction())
 
 
 def pattern_not_followed_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As followed-by, discarding matches with a route change in between."""
     return patterns.followed_by(
-        _timed_events(spark, tables_dir), PAGE_LOAD, slow_interaction(), forbidden=ROUTE_CHANGE
+        _timed_events(spark, tables_dir), of_type(PAGE_LOAD), slow_interaction(), forbidden=of_type(ROUTE_CHANGE)
     )
 
 
 def pattern_within(spark: SparkSession, tables_dir: str, within_ms: int = patterns.DEFAULT_WITHIN_MS) -> DataFrame:
     """Followed-by matches whose B comes less than a minute after A."""
     return patterns.followed_by(
-        _timed_events(spark, tables_dir), PAGE_LOAD, slow_interaction(), within_ms=within_ms
+        _timed_events(spark, tables_dir), of_type(PAGE_LOAD), slow_interaction(), within_ms=within_ms
     )
 
 
