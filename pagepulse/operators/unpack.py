@@ -35,8 +35,16 @@ def good(column: Column) -> Column:
 
 
 def quarantine(assessed: DataFrame, keys: list[str], message: str = "message") -> DataFrame:
-    """Bad messages with their reason."""
-    return assessed.where(F.col("reason").isNotNull()).select(*keys, "reason", F.col(message).alias("message"))
+    """Bad messages with their reason.
+
+    Selected through a generator rather than a filter, so the condition is
+    not pushed below the parse and evaluated twice.
+    """
+    bad = F.when(
+        F.col("reason").isNotNull(),
+        F.array(F.struct(F.col("reason").alias("reason"), F.col(message).alias("message"))),
+    )
+    return assessed.select(*keys, F.inline(bad))
 
 
 def lines(assessed: DataFrame, keys: list[str]) -> DataFrame:
@@ -46,11 +54,14 @@ def lines(assessed: DataFrame, keys: list[str]) -> DataFrame:
     ).select(*keys, "line_no", F.to_json("_obj").alias("record_json"))
 
 
-def _tagged(kind: str, pos_name: str) -> Column:
-    """Occurrences of one kind as structs (kind, index within the kind, body)."""
+def _tagged(kind: str, pos_name: str, ctx: Column | None = None) -> Column:
+    """Occurrences of one kind as structs (kind, index within the kind, body[, ctx])."""
 
     def tag(v: Column, i: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), i.alias(pos_name), v.alias("body"))
+        fields = [F.lit(kind).alias("kind"), i.alias(pos_name), v.alias("body")]
+        if ctx is not None:
+            fields.append(ctx.alias("ctx"))
+        return F.struct(*fields)
 
     return F.transform(env.occurrences(F.col(OBJECTS), kind), tag)
 
@@ -83,13 +94,18 @@ def contexts(assessed: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _records_of(assessed: DataFrame, keys: list[str], kind: str) -> DataFrame:
-    """(keys..., pos, body variant, ctx struct) for each occurrence of a kind."""
-    return assessed.select(
-        *keys,
-        env.context(F.col(OBJECTS)).alias("ctx"),
-        env.occurrences(F.col(OBJECTS), kind).alias("_bodies"),
-        "reason",
-    ).select(*keys, "ctx", F.posexplode(good(F.col("_bodies"))).alias("pos", "body"))
+    """(keys..., pos, body variant, ctx struct) for each occurrence of a kind.
+
+    The context travels inside the exploded structs: every column a later
+    filter can name is a generator output, so no filter is pushed down
+    into the per-message parse.
+    """
+    ctx = env.context(F.col(OBJECTS))
+
+    def item(v: Column, i: Column) -> Column:
+        return F.struct(i.alias("pos"), v.alias("body"), ctx.alias("ctx"))
+
+    return assessed.select(*keys, F.inline(good(F.transform(env.occurrences(F.col(OBJECTS), kind), item))))
 
 
 def _nullable_json(v: Column) -> Column:
@@ -167,15 +183,18 @@ def all_events(assessed: DataFrame, keys: list[str], with_rejects: bool = False)
     messages can feed both the event tables and the quarantine.
     """
     ctx = env.context(F.col(OBJECTS))
-    per_kind = [_tagged(k, "pos") for k in env.RECORD_KINDS]
+    per_kind = [_tagged(k, "pos", ctx) for k in env.RECORD_KINDS]
     items = good(F.concat(*per_kind))
     if with_rejects:
         rejected = F.array(
-            F.struct(F.lit("rejected").alias("kind"), F.lit(0).alias("pos"), F.lit(None).cast("variant").alias("body"))
+            F.struct(
+                F.lit("rejected").alias("kind"), F.lit(0).alias("pos"), F.lit(None).cast("variant").alias("body"),
+                ctx.alias("ctx"),
+            )
         )
         items = F.when(F.col("reason").isNull(), F.concat(*per_kind)).otherwise(rejected)
     extra_cols = ["reason", "message"] if with_rejects else []
-    exploded = assessed.select(*keys, *extra_cols, ctx.alias("ctx"), F.inline(items))
+    exploded = assessed.select(*keys, *extra_cols, F.inline(items))
     kind = F.col("kind")
     doc = (
         F.when(kind == "transaction", transaction_document(F.col("ctx"), F.col("body")))

@@ -18,6 +18,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread an input that has fewer splits than the cluster has cores.
+
+    Unpacking is CPU-bound and runs where a split is read, so a table stored
+    as a few large row groups would leave most cores idle. Large inputs have
+    plenty of splits and are left as they are (no shuffle). Spreading by the
+    record keys also lets later de-duplication on those keys skip its own
+    exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores * 2, *keys)
+    return df
+
+
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded topic records, redelivered copies still present.
 
@@ -25,7 +40,7 @@ def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     coordinates, instead of shuffling whole messages up front.
     """
     configure(spark)
-    return decode_records(read_topic_archive(spark, table_path(tables_dir, "rum_messages")))
+    return spread(decode_records(read_topic_archive(spark, table_path(tables_dir, "rum_messages"))), TOPIC_KEYS)
 
 
 def assessed_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +60,7 @@ def once(df: DataFrame) -> DataFrame:
 
 def archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_archive(spark, table_path(tables_dir, "rum_archive"))
+    return spread(read_archive(spark, table_path(tables_dir, "rum_archive")), ["archive_file", "record_no"])
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
