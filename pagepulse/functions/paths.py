@@ -69,6 +69,34 @@ def set_path(doc: Column, keys: list[str], value: Column) -> Column:
     return put(base, keys[0], set_path(child, keys[1:], value))
 
 
+def put_many(obj: Column, members: dict[str, Column]) -> Column:
+    """Object ``obj`` with several keys set at once, all others kept."""
+    names = list(members)
+    kept = F.map_filter(_members(obj), lambda k, _: ~k.isin(*names))
+    pairs = []
+    for name, value in members.items():
+        pairs += [F.lit(name), value]
+    return F.to_variant_object(F.map_concat(kept, F.create_map(*pairs)))
+
+
+def set_paths(doc: Column, assignments: list[tuple[list[str], Column]]) -> Column:
+    """Set several paths, none a prefix of another, rebuilding each object
+    on the way once. Parents are created or replaced as in ``set_path``."""
+    base = F.when(is_object(doc), doc).otherwise(empty_object())
+    leaves: dict[str, Column] = {}
+    deeper: dict[str, list[tuple[list[str], Column]]] = {}
+    for keys, value in assignments:
+        if len(keys) == 1:
+            leaves[keys[0]] = value
+        else:
+            deeper.setdefault(keys[0], []).append((keys[1:], value))
+    members = dict(leaves)
+    for key, sub in deeper.items():
+        child = F.try_variant_get(base, key_path([key]), "variant")
+        members[key] = set_paths(child, sub)
+    return put_many(base, members)
+
+
 __all__ = [
     "at_keys",
     "at_path",
@@ -79,5 +107,6 @@ __all__ = [
     "parent_chain_ok",
     "put",
     "set_path",
+    "set_paths",
     "split_path",
 ]

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagepulse.functions.paths import at_keys, at_path, set_path, split_path
+from pagepulse.functions.paths import at_keys, at_path, set_paths, split_path
 from pagepulse.functions.values import as_double, as_int, as_long, as_subtree_json, as_text
 
 MAX_PARAMETER_ROWS = 10_000
@@ -139,14 +139,31 @@ def load_edits(edits: DataFrame) -> list[FieldEdit]:
     return [FieldEdit(r.edit_id, r.path, r.value_json) for r in load_parameters(edits, "edit_id")]
 
 
+def _independent_runs(edits: list[FieldEdit]) -> list[list[FieldEdit]]:
+    """Split edits into consecutive runs in which no path is a prefix of
+    another (or equal to it); edits inside a run commute."""
+    runs: list[list[FieldEdit]] = []
+    current: list[tuple[str, ...]] = []
+    for e in edits:
+        keys = tuple(split_path(e.path))
+        clash = any(k[: len(keys)] == keys or keys[: len(k)] == k for k in current)
+        if clash or not runs:
+            runs.append([])
+            current = []
+        runs[-1].append(e)
+        current.append(keys)
+    return runs
+
+
 def apply_edits(docs: DataFrame, edits: list[FieldEdit], doc: str = "doc") -> DataFrame:
     """Apply the edits in order, each on the previous result.
 
-    One projection per edit keeps each expression small; the optimizer does
-    not merge projections that would repeat a non-trivial expression.
+    Edits that touch unrelated paths commute, so each run of them rebuilds
+    every object on the way once (see ``set_paths``); a run that depends on
+    an earlier one gets its own projection.
     """
     out = docs
-    for e in edits:
-        value = F.parse_json(F.lit(e.value_json))
-        out = out.withColumn(doc, set_path(F.col(doc), split_path(e.path), value))
+    for run in _independent_runs(edits):
+        assignments = [(split_path(e.path), F.parse_json(F.lit(e.value_json))) for e in run]
+        out = out.withColumn(doc, set_paths(F.col(doc), assignments))
     return out

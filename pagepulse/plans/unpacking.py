@@ -11,6 +11,7 @@ from pagepulse.operators import unpack as U
 from pagepulse.plans.common import (
     TOPIC_KEYS,
     assessed_topic,
+    topic_messages,
     flat_topic,
     fresh_dir,
     once,
@@ -76,21 +77,27 @@ def unpack_messages_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     """Unpack every message into transaction, span and error tables and a
     quarantine table; return all events read back from the three tables.
 
-    Messages are parsed once: a single staged table holds the events and
-    the rejected records, and the four tables are split from it.
+    Messages are parsed once and written once, partitioned by kind: the
+    folders ``kind=transaction``, ``kind=span``, ``kind=error`` and
+    ``kind=rejected`` (the quarantine) are the four tables.
     """
     base = fresh_dir(spark, "unpacked")
-    assessed = assessed_topic(spark, tables_dir)
-    staged = write_table(once(U.all_events(assessed, TOPIC_KEYS, with_rejects=True)), f"{base}/_staged")
-    for kind, name in (("transaction", "transactions"), ("span", "spans"), ("error", "errors")):
-        staged.where(F.col("kind") == kind).select(*OUT, "kind", "pos", "event_json").write.parquet(f"{base}/{name}")
-    staged.where(F.col("kind") == "rejected").select(*OUT, "reason", "message").write.parquet(f"{base}/quarantine")
-    reader = spark.read
-    return (
-        reader.parquet(f"{base}/transactions")
-        .unionByName(reader.parquet(f"{base}/spans"))
-        .unionByName(reader.parquet(f"{base}/errors"))
-    )
+    rows = once(U.all_events(U.assess(topic_messages(spark, tables_dir)), TOPIC_KEYS, with_rejects=True))
+    rows.write.partitionBy("kind").parquet(base)
+    return read_unpacked_events(spark, base)
+
+
+def read_unpacked_events(spark: SparkSession, base: str) -> DataFrame:
+    """The transaction, span and error tables of an unpacked folder."""
+    tables = [
+        spark.read.parquet(f"{base}/kind={kind}").select(*OUT, F.lit(kind).alias("kind"), "pos", "event_json")
+        for kind in ("transaction", "span", "error")
+    ]
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+
+def read_unpacked_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.parquet(f"{base}/kind=rejected").select(*OUT, "reason", "message")
 
 
 OUT = ["partition", "offset"]

@@ -74,10 +74,12 @@ def stream_topic_files(spark: SparkSession, path: str, max_files_per_trigger: in
 
 
 def kafka_stream_options(brokers: str, topic: str, group: str | None = None,
-                         starting_offsets: str = "latest") -> dict[str, str]:
+                         starting_offsets: str = "latest", min_partitions: int | None = None) -> dict[str, str]:
     """Options subscribing to one topic from the latest offsets on first start.
 
     Later starts resume from the query checkpoint, not from ``latest``.
+    ``min_partitions`` splits busy topic partitions into more Spark tasks
+    without a shuffle.
     """
     opts = {
         "kafka.bootstrap.servers": brokers,
@@ -85,6 +87,8 @@ def kafka_stream_options(brokers: str, topic: str, group: str | None = None,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "false",
     }
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     if group:
         opts["kafka.group.id"] = group
     return opts

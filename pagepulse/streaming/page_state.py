@@ -64,12 +64,17 @@ def detector(threshold: int = 200, within_ms: int = 60_000, length: int = 3):
         watermark = state.getCurrentWatermarkMs()
         seen = {(e[topic_i], e[part_i], e[off_i], e[pos_i]) for e in pending}
         for pdf in pdfs:
-            cols = pdf[columns].astype(object)
-            cols = cols.where(pdf[columns].notna(), None)
-            for row in cols.itertuples(index=False, name=None):
-                event = [
-                    None if v is None else (int(v) if i in integer_fields else v) for i, v in enumerate(row)
-                ]
+            lists = []
+            for i, c in enumerate(columns):
+                col = pdf[c]
+                values = col.tolist()
+                if col.isna().any():
+                    values = [None if pd.isna(v) else v for v in values]
+                if i in integer_fields:
+                    values = [None if v is None else int(v) for v in values]
+                lists.append(values)
+            for row in zip(*lists):
+                event = list(row)
                 ident = (event[topic_i], event[part_i], event[off_i], event[pos_i])
                 if ident in seen or event[lt_i] <= watermark:
                     continue

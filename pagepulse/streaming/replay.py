@@ -20,7 +20,9 @@ from pagepulse.streaming.source import record_stream
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return record_stream(spark, table_path(tables_dir, "rum_messages"))
+    return record_stream(
+        spark, table_path(tables_dir, "rum_messages"), spread=spark.sparkContext.defaultParallelism * 2
+    )
 
 
 def stream_read_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:

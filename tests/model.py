@@ -202,3 +202,37 @@ def slow_alerts(rows, order_key, threshold=200, within=60000, length=3):
             if all(x["duration"] > threshold for x in run) and run[-1]["logTime"] - run[0]["logTime"] < within:
                 out.append((run[-1], run[0]))
     return out
+
+
+def document(ctx, transaction):
+    return {
+        "metadata": ctx["metadata"],
+        "extra": ctx["extra"],
+        "processor": {"event": "transaction"},
+        "logTime": ctx["logTime"],
+        "transaction": transaction,
+    }
+
+
+def merged(ctx, body, kind):
+    out = {k: v for k, v in body.items() if k not in ("metadata", "extra", "logTime", "processor")}
+    out.update(metadata=ctx["metadata"], extra=ctx["extra"], logTime=ctx["logTime"], processor={"event": kind})
+    return out
+
+
+def subtree(doc, keys):
+    v = at_path(doc, keys)
+    return None if v is MISSING else v
+
+
+def set_in(doc, keys, value):
+    """Set a path, creating or replacing non-object parents."""
+    cur = doc
+    for k in keys[:-1]:
+        nxt = cur.get(k, MISSING)
+        if not isinstance(nxt, dict):
+            nxt = {}
+            cur[k] = nxt
+        cur = nxt
+    cur[keys[-1]] = value
+    return doc
