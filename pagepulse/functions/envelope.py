@@ -43,12 +43,14 @@ def parse_line(line: Column) -> Column:
 
 
 def line_is_object(parsed: Column) -> Column:
-    return (
+    """Never null: a missing sentinel must read as false, not unknown."""
+    ok = (
         parsed.isNotNull()
         & (F.try_variant_get(parsed, "$[1]", "int") == 0)
         & F.try_variant_get(parsed, "$[2]", "variant").isNull()
         & is_object(F.try_variant_get(parsed, "$[0]", "variant"))
     )
+    return F.coalesce(ok, F.lit(False))
 
 
 def parsed_lines(message: Column) -> Column:
