@@ -15,6 +15,11 @@ window partition. Events are split into time buckets of ``bucket_ms``:
 
 The summaries hold one row per (page, bucket), so they grow with the number
 of pages and the time span, not with the events.
+
+``bucket_ms`` is either one width for all pages or the name of a column
+holding each page's own width (constant per page). ``page_bucket_widths``
+derives such widths from the data, so a page with a large share of the
+traffic is cut into short buckets and a quiet page into long ones.
 """
 
 from __future__ import annotations
@@ -29,10 +34,52 @@ DEFAULT_BUCKET_MS = 600_000
 DEFAULT_WITHIN_MS = 60_000
 
 BUCKET = "_bucket"
+WIDTH = "_bucket_ms"
+DEFAULT_TARGET_ROWS = 1_000_000
+MAX_WIDTH_STEPS = 20
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def width_col(bucket_ms: int | str) -> Column:
+    """A fixed width, or the column named by ``bucket_ms``."""
+    return F.col(bucket_ms) if isinstance(bucket_ms, str) else F.lit(bucket_ms)
+
 
+def with_bucket(rows: DataFrame, bucket_ms: int | str, log_time: str = "logTime") -> DataFrame:
+    return rows.withColumn(BUCKET, window_start_ms(F.col(log_time), width_col(bucket_ms)))
 
-def with_bucket(rows: DataFrame, bucket_ms: int, log_time: str = "logTime") -> DataFrame:
-    return rows.withColumn(BUCKET, window_start_ms(F.col(log_time), bucket_ms))
+
+def page_bucket_widths(
+    rows: DataFrame,
+    min_ms: int = DEFAULT_WITHIN_MS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+    key: str = "pageId",
+    log_time: str = "logTime",
+) -> DataFrame:
+    """(key, _bucket_ms): a bucket width per key holding about ``target_rows``
+    rows per bucket, as ``min_ms`` times a power of two (so buckets stay
+    aligned to the epoch) and never below ``min_ms``."""
+    lt = F.col(log_time)
+    stats = rows.where(lt.isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(lt).alias("_lo"), F.max(lt).alias("_hi")
+    )
+    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
+    ideal = span * F.lit(float(target_rows)) / F.col("_n") / F.lit(float(min_ms))
+    steps = F.least(F.floor(F.log2(F.greatest(ideal, F.lit(1.0)))), F.lit(MAX_WIDTH_STEPS))
+    return stats.select(key, (F.lit(min_ms) * F.pow(F.lit(2), steps)).cast("bigint").alias(WIDTH))
+
+
+def attach_widths(rows: DataFrame, widths: DataFrame, default_ms: int, key: str = "pageId") -> DataFrame:
+    """Join each row to its key's width.
+
+    The widths table has one row per key. It is broadcast only after
+    counting it against ``MAX_BROADCAST_KEYS``; beyond that it is joined by
+    shuffle, where adaptive execution splits the partition of a hot key.
+    """
+    n = widths.count()
+    side = F.broadcast(widths) if n <= MAX_BROADCAST_KEYS else widths
+    joined = rows.join(side, key, "left")
+    return joined.withColumn(WIDTH, F.coalesce(F.col(WIDTH), F.lit(default_ms)))
 
 
 def consecutive_matches(
@@ -43,7 +90,7 @@ def consecutive_matches(
     key: str = "pageId",
     order: list[str] | None = None,
     first_cols: list[str] | None = None,
-    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_ms: int | str = DEFAULT_BUCKET_MS,
     distinct: bool = True,
     log_time: str = "logTime",
 ) -> DataFrame:
@@ -56,19 +103,20 @@ def consecutive_matches(
     of ``first_cols`` taken from the first row. ``distinct`` drops repeated
     copies of a row inside the same single shuffle.
     """
-    if bucket_ms < within_ms:
+    if isinstance(bucket_ms, int) and bucket_ms < within_ms:
         raise ValueError("bucket_ms must be at least within_ms")
+    width = width_col(bucket_ms)
     order = order or ORDER
     first_cols = first_cols or order
     lt = F.col(log_time)
     base = with_bucket(rows.where(lt.isNotNull()), bucket_ms, log_time).withColumn(
         "_hit", F.coalesce(predicate, F.lit(False))
     )
-    spills = lt >= F.col(BUCKET) + F.lit(bucket_ms - within_ms)
+    spills = lt >= F.col(BUCKET) + width - F.lit(within_ms)
     parts = base.withColumn(
         "_part",
         F.explode(
-            F.when(spills, F.array(F.col(BUCKET), F.col(BUCKET) + F.lit(bucket_ms))).otherwise(
+            F.when(spills, F.array(F.col(BUCKET), F.col(BUCKET) + width)).otherwise(
                 F.array(F.col(BUCKET))
             )
         ),
@@ -96,7 +144,7 @@ def number_rows(
     counters: dict[str, Column | None],
     key: str = "pageId",
     order: list[str] | None = None,
-    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_ms: int | str = DEFAULT_BUCKET_MS,
     log_time: str = "logTime",
 ) -> DataFrame:
     """Running 1-based counts per key in ``order``, without a per-key sort.
@@ -134,7 +182,7 @@ def next_of_kind(
     fields: list[str],
     key: str = "pageId",
     order: list[str] | None = None,
-    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_ms: int | str = DEFAULT_BUCKET_MS,
     log_time: str = "logTime",
 ) -> DataFrame:
     """For every row, the first later row (in ``order``) of each kind.
@@ -177,7 +225,7 @@ def followed_by(
     key: str = "pageId",
     order: list[str] | None = None,
     coords: list[str] | None = None,
-    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_ms: int | str = DEFAULT_BUCKET_MS,
 ) -> DataFrame:
     """Each A with the first B after it; skipped rows in between are ignored.
 
@@ -216,7 +264,7 @@ def repeat_chains(
     within_ms: int = DEFAULT_WITHIN_MS,
     key: str = "pageId",
     carry: list[str] | None = None,
-    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_ms: int | str = DEFAULT_BUCKET_MS,
 ) -> DataFrame:
     """Chains of back-to-back repeats of a ``length``-step pattern.
 
@@ -238,7 +286,7 @@ def repeat_chains(
     parts = base.withColumn(
         "_part",
         F.explode(
-            F.when(back, F.array(F.col(BUCKET), F.col(BUCKET) - F.lit(bucket_ms))).otherwise(
+            F.when(back, F.array(F.col(BUCKET), F.col(BUCKET) - width_col(bucket_ms))).otherwise(
                 F.array(F.col(BUCKET))
             )
         ),

@@ -12,6 +12,15 @@ from pagepulse.sinks import files
 ALERT_COLUMNS = ["pageId", "partition", "offset", "pos", "logTime", "browserTime", "sessionId", "page"]
 
 
+def staged_page_rows(spark: SparkSession, rows: DataFrame, name: str,
+                     min_bucket_ms: int = patterns.DEFAULT_WITHIN_MS) -> DataFrame:
+    """Write the narrow per-page rows once (cutting lineage before the
+    page-ordered work) and give every row its page's bucket width."""
+    staged = write_table(rows, f"{fresh_dir(spark, name)}/rows")
+    widths = patterns.page_bucket_widths(staged, min_ms=min_bucket_ms)
+    return patterns.attach_widths(staged, widths, default_ms=patterns.DEFAULT_BUCKET_MS)
+
+
 def timed_interactions(flat: DataFrame) -> DataFrame:
     """User interactions with a log time: the events of every page pattern."""
     return flat.where(filters.is_interaction() & F.col("logTime").isNotNull())
@@ -24,7 +33,7 @@ def slow_matches(
     within_ms: int = patterns.DEFAULT_WITHIN_MS,
     order: list[str] | None = None,
     distinct: bool = True,
-    bucket_ms: int = patterns.DEFAULT_BUCKET_MS,
+    bucket_ms: int | str = patterns.DEFAULT_BUCKET_MS,
 ) -> DataFrame:
     """Slow, no normal, slow, no normal, slow within a minute, per page.
 
@@ -65,7 +74,7 @@ def slow_page_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _topic_interactions(spark, tables_dir).select(
         "topic", "partition", "offset", "pos", "pageId", "logTime", "duration"
     )
-    m = slow_matches(rows)
+    m = slow_matches(staged_page_rows(spark, rows, "slow_page_matches"), bucket_ms=patterns.WIDTH)
     return m.select(
         "pageId", "partition", "offset", "pos", "logTime",
         "first_partition", "first_offset", "first_pos", F.col("first_logTime"),
@@ -74,7 +83,8 @@ def slow_page_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slow_page_alerts(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
     """The alert job in batch, written as a table and read back."""
-    alerts = alerts_from_matches(slow_matches(_topic_interactions(spark, tables_dir)))
+    rows = staged_page_rows(spark, _topic_interactions(spark, tables_dir), "slow_page_alerts")
+    alerts = alerts_from_matches(slow_matches(rows, bucket_ms=patterns.WIDTH))
     if not write:
         return alerts
     return write_table(alerts, f"{fresh_dir(spark, 'slow_page_alerts')}/alerts")
@@ -87,7 +97,8 @@ def key_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
             "topic", "partition", "offset", "pos", "pageId", "logTime", "duration"
         )
     )
-    numbered = patterns.number_rows(rows, {"seq": None})
+    rows = staged_page_rows(spark, rows, "key_by_page")
+    numbered = patterns.number_rows(rows, {"seq": None}, bucket_ms=patterns.WIDTH)
     return numbered.select("partition", "offset", "pos", "pageId", "seq", "logTime", "duration")
 
 
@@ -99,8 +110,11 @@ def pattern_group_repeat(spark: SparkSession, tables_dir: str, length: int = 3,
             "topic", "partition", "offset", "pos", "pageId", "logTime", "duration"
         )
     )
-    numbered = patterns.number_rows(rows, {"slow_rank": filters.is_slow()})
-    matches = slow_matches(numbered, length=length, within_ms=within_ms, distinct=False).withColumn(
+    rows = staged_page_rows(spark, rows, "pattern_group_repeat", min_bucket_ms=within_ms)
+    numbered = patterns.number_rows(rows, {"slow_rank": filters.is_slow()}, bucket_ms=patterns.WIDTH)
+    matches = slow_matches(
+        numbered, length=length, within_ms=within_ms, distinct=False, bucket_ms=patterns.WIDTH
+    ).withColumn(
         "first_rank", F.col("slow_rank") - F.lit(length - 1)
     )
     chains = patterns.repeat_chains(
@@ -111,6 +125,7 @@ def pattern_group_repeat(spark: SparkSession, tables_dir: str, length: int = 3,
         length=length,
         within_ms=within_ms,
         carry=["first_partition", "first_offset", "first_pos"],
+        bucket_ms=patterns.WIDTH,
     )
     return chains.select(
         "pageId", "first_partition", "first_offset", "first_pos", "repeats", "start_logTime", "end_logTime"
@@ -118,11 +133,12 @@ def pattern_group_repeat(spark: SparkSession, tables_dir: str, length: int = 3,
 
 
 def _timed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return once(
+    rows = once(
         flat_topic(spark, tables_dir)
         .where(F.col("logTime").isNotNull())
         .select("topic", "partition", "offset", "pos", "pageId", "transactionType", "duration", "logTime")
     )
+    return staged_page_rows(spark, rows, "page_events")
 
 
 def of_type(name: str) -> Column:
@@ -140,20 +156,24 @@ def slow_interaction() -> Column:
 
 def pattern_followed_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A page load followed by the next slow interaction on the page."""
-    return patterns.followed_by(_timed_events(spark, tables_dir), of_type(PAGE_LOAD), slow_interaction())
+    return patterns.followed_by(
+        _timed_events(spark, tables_dir), of_type(PAGE_LOAD), slow_interaction(), bucket_ms=patterns.WIDTH
+    )
 
 
 def pattern_not_followed_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As followed-by, discarding matches with a route change in between."""
     return patterns.followed_by(
-        _timed_events(spark, tables_dir), of_type(PAGE_LOAD), slow_interaction(), forbidden=of_type(ROUTE_CHANGE)
+        _timed_events(spark, tables_dir), of_type(PAGE_LOAD), slow_interaction(), forbidden=of_type(ROUTE_CHANGE),
+        bucket_ms=patterns.WIDTH,
     )
 
 
 def pattern_within(spark: SparkSession, tables_dir: str, within_ms: int = patterns.DEFAULT_WITHIN_MS) -> DataFrame:
     """Followed-by matches whose B comes less than a minute after A."""
     return patterns.followed_by(
-        _timed_events(spark, tables_dir), of_type(PAGE_LOAD), slow_interaction(), within_ms=within_ms
+        _timed_events(spark, tables_dir), of_type(PAGE_LOAD), slow_interaction(), within_ms=within_ms,
+        bucket_ms=patterns.WIDTH,
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pagepulse.operators import unpack as U
 from pagepulse.operators import windows
-from pagepulse.plans.alerts import alerts_from_matches, slow_matches, timed_interactions
+from pagepulse.operators import patterns
+from pagepulse.plans.alerts import alerts_from_matches, slow_matches, staged_page_rows, timed_interactions
 from pagepulse.plans.common import (
     TOPIC_KEYS,
     archive_messages,
@@ -69,6 +70,7 @@ def archive_backfill_slow_page_alerts(spark: SparkSession, tables_dir: str) -> D
         "source", "_from_archive", "partition", "offset", "pos", "pageId", "logTime", "duration",
         "browserTime", "sessionId", "page_json",
     )
-    matches = slow_matches(rows, order=BACKFILL_ORDER)
+    staged = staged_page_rows(spark, rows, "backfill_interactions")
+    matches = slow_matches(staged, order=BACKFILL_ORDER, bucket_ms=patterns.WIDTH)
     alerts = alerts_from_matches(matches, extra=["source"])
     return write_table(alerts, f"{fresh_dir(spark, 'backfill_alerts')}/alerts")
