@@ -192,3 +192,100 @@ def test_archive_reasons(spark, case):
         want[(r["archive_file"], r["record_no"])] = model.assess(r["message"])[0]
     got = {(r.archive_file, r.record_no): r.reason for r in backfill.read_archive_messages(spark, folder).collect()}
     assert got == want
+
+
+def _timed_model_events(assessed):
+    rows = [dict(f, partition=k[0], offset=k[1]) for k, f in _model_flat(assessed).items() if f["logTime"] is not None]
+    pages = {}
+    for r in rows:
+        pages.setdefault(r["pageId"], []).append(r)
+    for seq in pages.values():
+        seq.sort(key=lambda x: (x["logTime"], x["partition"], x["offset"], x["pos"]))
+    return pages
+
+
+def _coords(r):
+    return (r["partition"], r["offset"], r["pos"])
+
+
+def test_followed_by_family(spark, case):
+    folder, assessed = case
+    pages = _timed_model_events(assessed)
+    is_b = lambda r: r["transactionType"] == "user-interaction" and r["duration"] > 200
+    plain, guarded, bounded = {}, {}, {}
+    for seq in pages.values():
+        for i, a in enumerate(seq):
+            if a["transactionType"] != "page-load":
+                continue
+            j = next((j for j in range(i + 1, len(seq)) if is_b(seq[j])), None)
+            if j is None:
+                continue
+            b = seq[j]
+            row = (_coords(b), b["logTime"] - a["logTime"])
+            plain[_coords(a)] = row
+            if not any(seq[k]["transactionType"] == "route-change" for k in range(i + 1, j)):
+                guarded[_coords(a)] = row
+            if row[1] < 60000:
+                bounded[_coords(a)] = row
+
+    def got(df):
+        return {(r.a_partition, r.a_offset, r.a_pos): ((r.b_partition, r.b_offset, r.b_pos), r.gap_ms) for r in df.collect()}
+
+    assert got(alerts.pattern_followed_by(spark, folder)) == plain
+    assert got(alerts.pattern_not_followed_by(spark, folder)) == guarded
+    assert got(alerts.pattern_within(spark, folder)) == bounded
+
+
+def test_group_repeat(spark, case):
+    folder, assessed = case
+    pages = _timed_model_events(assessed)
+    want = set()
+    for seq in pages.values():
+        ui = [r for r in seq if r["transactionType"] == "user-interaction"]
+        slow_rank, rank = {}, 0
+        for k, r in enumerate(ui):
+            if r["duration"] > 200:
+                rank += 1
+                slow_rank[k] = rank
+        by_rank = {}
+        for j in range(2, len(ui)):
+            trio = ui[j - 2 : j + 1]
+            if all(x["duration"] > 200 for x in trio) and trio[2]["logTime"] - trio[0]["logTime"] < 60000:
+                by_rank[slow_rank[j - 2]] = (trio[0], trio[2])
+        for r, (first, _) in by_rank.items():
+            n, rr = 0, r
+            while rr in by_rank and by_rank[rr][1]["logTime"] - first["logTime"] < 60000:
+                n += 1
+                want.add((_coords(first), n, first["logTime"], by_rank[rr][1]["logTime"]))
+                rr += 3
+    got = {((r.first_partition, r.first_offset, r.first_pos), r.repeats, r.start_logTime, r.end_logTime)
+           for r in alerts.pattern_group_repeat(spark, folder).collect()}
+    assert got == want
+
+
+def test_archive_backfill(spark, case):
+    folder, assessed = case
+    rows = pq.read_table(f"{folder}/rum_archive.parquet").to_pylist()
+    seen = {}
+    for r in rows:
+        seen.setdefault((r["archive_file"], r["record_no"]), r)
+    flat_rows = [dict(f, source="", partition=k[0], offset=k[1], arch=0) for k, f in _model_flat(assessed).items()]
+    for (file, no), r in seen.items():
+        reason, objs = model.assess(r["message"])
+        if reason:
+            continue
+        flat_rows += [dict(f, source=file, partition=-1, offset=no, arch=1) for f in model.flat(objs)]
+    counts = {}
+    for f in flat_rows:
+        if f["logTime"] is None:
+            continue
+        key = (f["pageId"], f["logTime"] - f["logTime"] % 10000)
+        counts[key] = counts.get(key, 0) + 1
+    got = {(r.pageId, int(r.window_start.timestamp() * 1000)): r.cnt
+           for r in backfill.archive_backfill_page_counts(spark, folder).collect()}
+    assert got == counts
+    inter = [f for f in flat_rows if f["transactionType"] == "user-interaction" and f["logTime"] is not None]
+    order = lambda x: (x["logTime"], x["arch"], x["source"], x["partition"], x["offset"], x["pos"])
+    want = {(last["source"], last["partition"], last["offset"], last["pos"]) for last, _ in model.slow_alerts(inter, order)}
+    got = {(r.source, r.partition, r.offset, r.pos) for r in backfill.archive_backfill_slow_page_alerts(spark, folder).collect()}
+    assert got == want
