@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagepulse.operators.windows import window_start_ms
+from pagepulse.operators.windows import is_timed, window_start_ms
 
 ORDER = ["logTime", "partition", "offset", "pos"]
 DEFAULT_BUCKET_MS = 600_000
@@ -60,7 +60,7 @@ def page_bucket_widths(
     rows per bucket, as ``min_ms`` times a power of two (so buckets stay
     aligned to the epoch) and never below ``min_ms``."""
     lt = F.col(log_time)
-    stats = rows.where(lt.isNotNull()).groupBy(key).agg(
+    stats = rows.where(is_timed(lt)).groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"), F.min(lt).alias("_lo"), F.max(lt).alias("_hi")
     )
     span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
@@ -109,7 +109,7 @@ def consecutive_matches(
     order = order or ORDER
     first_cols = first_cols or order
     lt = F.col(log_time)
-    base = with_bucket(rows.where(lt.isNotNull()), bucket_ms, log_time).withColumn(
+    base = with_bucket(rows.where(is_timed(lt)), bucket_ms, log_time).withColumn(
         "_hit", F.coalesce(predicate, F.lit(False))
     )
     spills = lt >= F.col(BUCKET) + width - F.lit(within_ms)

@@ -6,15 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_WIDTH_MS = 10_000
+# Largest magnitude of epoch milliseconds a timestamp can hold (microseconds
+# in 64 bits); beyond it a log time cannot be placed on the time line.
+MAX_TIME_MS = 9_223_372_036_854_775
+
+
+def is_timed(log_time: Column) -> Column:
+    """A log time that can be placed in a window or a page order."""
+    return F.coalesce(log_time.between(-MAX_TIME_MS, MAX_TIME_MS), F.lit(False))
 
 
 def assign_event_time(df: DataFrame, log_time: str = "logTime") -> DataFrame:
     """eventTime from epoch-millisecond logTime (UTC); untimed rows get epoch 0
     and ``timed = false`` so windows and patterns can leave them out."""
-    lt = F.col(log_time)
-    return df.withColumn("eventTime", F.timestamp_millis(F.coalesce(lt, F.lit(0)))).withColumn(
-        "timed", lt.isNotNull()
-    )
+    timed = is_timed(F.col(log_time))
+    return df.withColumn(
+        "eventTime", F.timestamp_millis(F.when(timed, F.col(log_time)).otherwise(F.lit(0)))
+    ).withColumn("timed", timed)
 
 
 def window_start_ms(log_time: Column, width_ms: int = DEFAULT_WIDTH_MS) -> Column:
@@ -45,7 +53,7 @@ def tumble_counts(
     group over many partitions.
     """
     ws = "_ws"
-    keyed = rows.where(F.col(log_time).isNotNull()).select(
+    keyed = rows.where(is_timed(F.col(log_time))).select(
         *group_cols, window_start_ms(F.col(log_time), width_ms).alias(ws), *(distinct_on or [])
     )
     if distinct_on:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.operators import filters, windows
-from pagepulse.plans.common import TOPIC_KEYS, flat_topic, fresh_dir, once, write_table
+from pagepulse.plans.common import flat_topic, fresh_dir, once, write_table
 from pagepulse.sinks import files
 
 TABLE_COLUMNS = ["transactionType", "sessionId", "pageId", "logTime", "duration", "eventTime"]
@@ -84,7 +84,7 @@ SELECT pageId,
        window.end AS window_end,
        count(pageId) AS cnt
 FROM {view}
-WHERE logTime IS NOT NULL
+WHERE logTime BETWEEN -{max_ms} AND {max_ms}
 GROUP BY pageId, window(eventTime, '10 seconds')
 """
 
@@ -92,7 +92,7 @@ GROUP BY pageId, window(eventTime, '10 seconds')
 def view_sql_scan(spark: SparkSession, tables_dir: str, view: str = "rumTable") -> DataFrame:
     """Register the transaction table as a view and count pages in SQL."""
     stream_to_table(spark, tables_dir).createOrReplaceTempView(view)
-    return spark.sql(PAGE_COUNT_SQL.format(view=view))
+    return spark.sql(PAGE_COUNT_SQL.format(view=view, max_ms=windows.MAX_TIME_MS))
 
 
 def scan_view(spark: SparkSession, view: str = "rumTable") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.operators import filters, patterns
+from pagepulse.operators import filters, patterns, windows
 from pagepulse.plans.common import flat_topic, fresh_dir, once, write_table
 from pagepulse.sinks import files
 
@@ -23,7 +23,7 @@ def staged_page_rows(spark: SparkSession, rows: DataFrame, name: str,
 
 def timed_interactions(flat: DataFrame) -> DataFrame:
     """User interactions with a log time: the events of every page pattern."""
-    return flat.where(filters.is_interaction() & F.col("logTime").isNotNull())
+    return flat.where(filters.is_interaction() & windows.is_timed(F.col("logTime")))
 
 
 def slow_matches(
@@ -135,7 +135,7 @@ def pattern_group_repeat(spark: SparkSession, tables_dir: str, length: int = 3,
 def _timed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = once(
         flat_topic(spark, tables_dir)
-        .where(F.col("logTime").isNotNull())
+        .where(windows.is_timed(F.col("logTime")))
         .select("topic", "partition", "offset", "pos", "pageId", "transactionType", "duration", "logTime")
     )
     return staged_page_rows(spark, rows, "page_events")

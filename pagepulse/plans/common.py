@@ -71,7 +71,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, name)
-
-
-def timed(df: DataFrame) -> DataFrame:
-    return df.where(F.col("logTime").isNotNull())

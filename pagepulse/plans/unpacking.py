@@ -11,22 +11,19 @@ from pagepulse.operators import unpack as U
 from pagepulse.plans.common import (
     TOPIC_KEYS,
     assessed_topic,
-    topic_messages,
     flat_topic,
     fresh_dir,
     once,
+    topic_messages,
     write_table,
 )
-from pagepulse.sources.topic import read_topic_records as _read_records
-from pagepulse.plans.common import table_path
+from pagepulse.sources.topic import COORDINATES
 
 
 def read_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic records with coordinates, broker time and decoded key and value."""
-    from pagepulse.session import configure
-
-    configure(spark)
-    return _read_records(spark, table_path(tables_dir, "rum_messages"))
+    """Topic records with coordinates, broker time and decoded key and value;
+    a redelivered record (same coordinates) once."""
+    return topic_messages(spark, tables_dir).dropDuplicates(COORDINATES)
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:

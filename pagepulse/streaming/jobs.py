@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pagepulse.operators import filters
 from pagepulse.operators import unpack as U
+from pagepulse.operators import windows
 from pagepulse.sinks import files
 from pagepulse.streaming import exactly_once as X
 from pagepulse.streaming import page_state
@@ -103,7 +104,7 @@ def timed_flat(records: DataFrame, delay: str = DEFAULT_DELAY, details: bool = F
     rows are left out so they never move or trip the watermark."""
     flat = U.flat_transactions(U.assess(records), RECORD, details=details)
     return (
-        flat.where(F.col("logTime").isNotNull())
+        flat.where(windows.is_timed(F.col("logTime")))
         .withColumn("eventTime", F.timestamp_millis("logTime"))
         .withWatermark("eventTime", delay)
     )

@@ -155,3 +155,16 @@ def test_plan_shapes(spark):
     assert plan.count("parseJson") == 1
     scan = _plan(activity.tumble_count_by_page(spark, folder))
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in scan or "value:binary" in scan
+
+
+def test_out_of_range_log_time_is_untimed(spark):
+    big = 9223372036854775807
+    msgs = ['{"transaction":{"type":"user-interaction","duration":300}}\n{"logTime":%d}' % t for t in (big, big, big, 5)]
+    flat = U.flat_transactions(_assess(spark, msgs), KEYS).withColumn("pageId", F.lit("p"))
+    from pagepulse.operators import windows
+    from pagepulse.plans.alerts import slow_matches
+
+    timed = windows.assign_event_time(flat).orderBy("offset").collect()
+    assert [r.timed for r in timed] == [False, False, False, True]
+    assert windows.tumble_counts(flat, ["pageId"]).count() == 1
+    assert slow_matches(flat).count() == 0

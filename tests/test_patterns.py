@@ -3,7 +3,6 @@
 Buckets are made tiny so matches and searches cross bucket borders often.
 """
 
-import random
 
 import pytest
 from hypothesis import given, settings

@@ -9,8 +9,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import functions as F
 
 from pagepulse.plans import alerts, unpacking
 from pagepulse.sources.topic import RECORD_SCHEMA
