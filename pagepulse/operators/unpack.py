@@ -87,7 +87,7 @@ def contexts(assessed: DataFrame, keys: list[str]) -> DataFrame:
         *keys, F.inline(good(F.array(env.context(F.col(OBJECTS)))))
     ).select(
         *keys,
-        F.to_json("metadata").alias("metadata_json"),
+        _nullable_json(F.col("metadata")).alias("metadata_json"),
         F.when(~F.is_variant_null("extra"), F.to_json("extra")).alias("extra_json"),
         F.col("log_time"),
     )
@@ -118,7 +118,7 @@ def nested_transactions(assessed: DataFrame, keys: list[str]) -> DataFrame:
         *keys,
         "pos",
         F.col("ctx.log_time").alias("log_time"),
-        F.to_json("ctx.metadata").alias("metadata_json"),
+        _nullable_json(F.col("ctx.metadata")).alias("metadata_json"),
         _nullable_json(F.col("ctx.extra")).alias("extra_json"),
         F.lit("transaction").alias("processor_event"),
         _nullable_json(F.col("body")).alias("transaction_json"),

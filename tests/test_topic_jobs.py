@@ -46,6 +46,11 @@ def _json(text):
     return None if text is None else _canon(json.loads(text, parse_float=Decimal))
 
 
+def _json_strict(text):
+    """As _json, but JSON text 'null' is kept apart from SQL NULL."""
+    return "JSON null" if text == "null" else _json(text)
+
+
 def _dump(v):
     return json.dumps(_canon(v), sort_keys=True, default=str)
 
@@ -68,7 +73,7 @@ def test_envelope_parse(spark, case):
 
 def test_envelope_context(spark, case):
     folder, assessed = case
-    got = {(r.partition, r.offset): (_json(r.metadata_json), _json(r.extra_json), r.log_time)
+    got = {(r.partition, r.offset): (_json_strict(r.metadata_json), _json_strict(r.extra_json), r.log_time)
            for r in unpacking.envelope_context(spark, folder).collect()}
     want = {}
     for r, _, reason, objs in assessed:
