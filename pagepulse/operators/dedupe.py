@@ -1,0 +1,57 @@
+"""Drop redelivered copies of source records in a single scan.
+
+A copy repeats a record's key (topic, partition, offset, or spool file and
+record number) and all of its columns. A census reads only the key columns
+and each row's physical place (the Parquet file and row index), groups
+them, and keeps the keys that occur more than once together with the place
+of their first copy. That census is written once. The records are then read
+a single time and joined to it by broadcast: a row is kept when its key is
+unique or when it is the first copy. No record bytes are shuffled.
+
+The census is broadcast only after it has been counted against a limit.
+When redelivery is so common that the repeated keys exceed it, the records
+are de-duplicated with one shuffle on the key instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pagepulse.session import work_dir
+
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def _place() -> F.Column:
+    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
+def repeated_keys(scan: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, _first): keys found more than once and the place of the first copy."""
+    return (
+        scan.select(*keys, _place().alias("_place"))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_copies"), F.min("_place").alias("_first"))
+        .where(F.col("_copies") > 1)
+        .select(*keys, "_first")
+    )
+
+
+def distinct_records(scan: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key from a Parquet scan whose copies are identical rows.
+
+    ``scan`` must be a file scan (it reads the hidden ``_metadata`` column).
+    """
+    spark = scan.sparkSession
+    path = f"{work_dir(spark, 'record_census')}/repeated"
+    repeated_keys(scan, keys).write.parquet(path)
+    census = spark.read.parquet(path)
+    n = census.count()
+    if n == 0:
+        return scan
+    if n > MAX_BROADCAST_KEYS:
+        return scan.dropDuplicates(keys)
+    marked = scan.withColumn("_place", _place()).join(F.broadcast(census), keys, "left")
+    keep = F.col("_first").isNull() | (F.col("_place") == F.col("_first"))
+    return marked.where(keep).drop("_place", "_first")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.operators import filters, windows
-from pagepulse.plans.common import flat_topic, fresh_dir, once, write_table
+from pagepulse.plans.common import flat_topic, fresh_dir, without_topic, write_table
 from pagepulse.sinks import files
 
 TABLE_COLUMNS = ["transactionType", "sessionId", "pageId", "logTime", "duration", "eventTime"]
@@ -19,7 +19,7 @@ def event_time_rows(flat: DataFrame) -> DataFrame:
 
 def assign_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """eventTime and the timed flag for every flattened transaction."""
-    rows = once(flat_topic(spark, tables_dir).select(*RECORD_COORDS, "logTime"))
+    rows = without_topic(flat_topic(spark, tables_dir).select(*RECORD_COORDS, "logTime"))
     return windows.assign_event_time(rows).select("partition", "offset", "pos", "logTime", "eventTime", "timed")
 
 
@@ -32,7 +32,7 @@ def transaction_table(flat: DataFrame) -> DataFrame:
 
 def stream_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transaction table over all topic records."""
-    return once(transaction_table(flat_topic(spark, tables_dir)))
+    return without_topic(transaction_table(flat_topic(spark, tables_dir)))
 
 
 def table_select_where(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,14 +44,14 @@ def table_select_where(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _flat_for_counts(spark: SparkSession, tables_dir: str, group: list[str]) -> DataFrame:
-    return flat_topic(spark, tables_dir).select(*group, "logTime", *RECORD_COORDS)
+    return flat_topic(spark, tables_dir).select(*group, "logTime")
 
 
 def count_by(spark: SparkSession, tables_dir: str, group: list[str], count_col: str = "cnt",
              width_ms: int = windows.DEFAULT_WIDTH_MS) -> DataFrame:
-    """Transactions per group and tumbling window; copies counted once."""
+    """Transactions per group and tumbling window."""
     rows = _flat_for_counts(spark, tables_dir, group)
-    return windows.tumble_counts(rows, group, width_ms, count_col, distinct_on=RECORD_COORDS)
+    return windows.tumble_counts(rows, group, width_ms, count_col)
 
 
 def tumble_count_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:

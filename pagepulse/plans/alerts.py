@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.operators import filters, patterns, windows
-from pagepulse.plans.common import flat_topic, fresh_dir, once, write_table
+from pagepulse.plans.common import flat_topic, fresh_dir, without_topic, write_table
 from pagepulse.sinks import files
 
 ALERT_COLUMNS = ["pageId", "partition", "offset", "pos", "logTime", "browserTime", "sessionId", "page"]
@@ -74,7 +74,7 @@ def slow_page_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _topic_interactions(spark, tables_dir).select(
         "topic", "partition", "offset", "pos", "pageId", "logTime", "duration"
     )
-    m = slow_matches(staged_page_rows(spark, rows, "slow_page_matches"), bucket_ms=patterns.WIDTH)
+    m = slow_matches(staged_page_rows(spark, rows, "slow_page_matches"), distinct=False, bucket_ms=patterns.WIDTH)
     return m.select(
         "pageId", "partition", "offset", "pos", "logTime",
         "first_partition", "first_offset", "first_pos", F.col("first_logTime"),
@@ -84,7 +84,7 @@ def slow_page_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def slow_page_alerts(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
     """The alert job in batch, written as a table and read back."""
     rows = staged_page_rows(spark, _topic_interactions(spark, tables_dir), "slow_page_alerts")
-    alerts = alerts_from_matches(slow_matches(rows, bucket_ms=patterns.WIDTH))
+    alerts = alerts_from_matches(slow_matches(rows, distinct=False, bucket_ms=patterns.WIDTH))
     if not write:
         return alerts
     return write_table(alerts, f"{fresh_dir(spark, 'slow_page_alerts')}/alerts")
@@ -92,7 +92,7 @@ def slow_page_alerts(spark: SparkSession, tables_dir: str, write: bool = True) -
 
 def key_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page's interactions numbered 1.. in the page order."""
-    rows = once(
+    rows = without_topic(
         _topic_interactions(spark, tables_dir).select(
             "topic", "partition", "offset", "pos", "pageId", "logTime", "duration"
         )
@@ -105,7 +105,7 @@ def key_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pattern_group_repeat(spark: SparkSession, tables_dir: str, length: int = 3,
                          within_ms: int = patterns.DEFAULT_WITHIN_MS) -> DataFrame:
     """Chains of back-to-back slow-page matches within a minute."""
-    rows = once(
+    rows = without_topic(
         _topic_interactions(spark, tables_dir).select(
             "topic", "partition", "offset", "pos", "pageId", "logTime", "duration"
         )
@@ -133,7 +133,7 @@ def pattern_group_repeat(spark: SparkSession, tables_dir: str, length: int = 3,
 
 
 def _timed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = once(
+    rows = without_topic(
         flat_topic(spark, tables_dir)
         .where(windows.is_timed(F.col("logTime")))
         .select("topic", "partition", "offset", "pos", "pageId", "transactionType", "duration", "logTime")

@@ -60,7 +60,7 @@ def backfill_flat(spark: SparkSession, tables_dir: str, details: bool = False) -
 def archive_backfill_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page counts per window over topic and archive messages together."""
     rows = backfill_flat(spark, tables_dir).select("pageId", "logTime", *SOURCE_KEYS, "pos")
-    counts = windows.tumble_counts(rows, ["pageId"], distinct_on=SOURCE_KEYS + ["pos"])
+    counts = windows.tumble_counts(rows, ["pageId"])
     return write_table(counts, f"{fresh_dir(spark, 'backfill_counts')}/counts")
 
 
@@ -71,6 +71,6 @@ def archive_backfill_slow_page_alerts(spark: SparkSession, tables_dir: str) -> D
         "browserTime", "sessionId", "page_json",
     )
     staged = staged_page_rows(spark, rows, "backfill_interactions")
-    matches = slow_matches(staged, order=BACKFILL_ORDER, bucket_ms=patterns.WIDTH)
+    matches = slow_matches(staged, order=BACKFILL_ORDER, distinct=False, bucket_ms=patterns.WIDTH)
     alerts = alerts_from_matches(matches, extra=["source"])
     return write_table(alerts, f"{fresh_dir(spark, 'backfill_alerts')}/alerts")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.operators import unpack as U
+from pagepulse.operators.dedupe import distinct_records
 from pagepulse.session import configure, work_dir
 from pagepulse.sources.archive import read_archive
 from pagepulse.sources.topic import decode_records, read_topic_archive
@@ -34,13 +35,10 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded topic records, redelivered copies still present.
-
-    Jobs drop copies late, on their narrow outputs keyed by the record
-    coordinates, instead of shuffling whole messages up front.
-    """
+    """Decoded topic records, a redelivered copy once (see ``dedupe``)."""
     configure(spark)
-    return spread(decode_records(read_topic_archive(spark, table_path(tables_dir, "rum_messages"))), TOPIC_KEYS)
+    scan = read_topic_archive(spark, table_path(tables_dir, "rum_messages"))
+    return spread(decode_records(distinct_records(scan, TOPIC_KEYS)), TOPIC_KEYS)
 
 
 def assessed_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,19 +46,19 @@ def assessed_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flat_topic(spark: SparkSession, tables_dir: str, details: bool = False) -> DataFrame:
-    """Flattened transactions of good topic records, copies still present
-    (identical rows sharing topic, partition, offset and pos)."""
+    """Flattened transactions of good topic records."""
     return U.flat_transactions(assessed_topic(spark, tables_dir), TOPIC_KEYS, details=details)
 
 
-def once(df: DataFrame) -> DataFrame:
-    """Drop repeated copies (identical rows) and the topic column."""
-    return df.distinct().drop("topic")
+def without_topic(df: DataFrame) -> DataFrame:
+    """Outputs are keyed by partition and offset; the topic has one value."""
+    return df.drop("topic")
 
 
 def archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return spread(read_archive(spark, table_path(tables_dir, "rum_archive")), ["archive_file", "record_no"])
+    keys = ["archive_file", "record_no"]
+    return spread(distinct_records(read_archive(spark, table_path(tables_dir, "rum_archive")), keys), keys)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

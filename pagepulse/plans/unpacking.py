@@ -13,23 +13,22 @@ from pagepulse.plans.common import (
     assessed_topic,
     flat_topic,
     fresh_dir,
-    once,
+    without_topic,
     topic_messages,
     write_table,
 )
-from pagepulse.sources.topic import COORDINATES
 
 
 def read_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic records with coordinates, broker time and decoded key and value;
     a redelivered record (same coordinates) once."""
-    return topic_messages(spark, tables_dir).dropDuplicates(COORDINATES)
+    return topic_messages(spark, tables_dir)
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
     """Bad topic records with the first reason that applies; written as the
     quarantine table and read back."""
-    bad = once(U.quarantine(assessed_topic(spark, tables_dir), TOPIC_KEYS))
+    bad = without_topic(U.quarantine(assessed_topic(spark, tables_dir), TOPIC_KEYS))
     if not write:
         return bad
     return write_table(bad, f"{fresh_dir(spark, 'quarantine')}/quarantine")
@@ -37,37 +36,37 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str, write: bool =
 
 def envelope_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per kept line of each good message, as JSON text."""
-    return once(U.lines(assessed_topic(spark, tables_dir), TOPIC_KEYS))
+    return without_topic(U.lines(assessed_topic(spark, tables_dir), TOPIC_KEYS))
 
 
 def envelope_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions, spans and errors of good messages by top-level key."""
-    return once(U.routed(assessed_topic(spark, tables_dir), TOPIC_KEYS))
+    return without_topic(U.routed(assessed_topic(spark, tables_dir), TOPIC_KEYS))
 
 
 def envelope_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last metadata, extra and logTime of each good message."""
-    return once(U.contexts(assessed_topic(spark, tables_dir), TOPIC_KEYS))
+    return without_topic(U.contexts(assessed_topic(spark, tables_dir), TOPIC_KEYS))
 
 
 def explode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested event per transaction with the message context."""
-    return once(U.nested_transactions(assessed_topic(spark, tables_dir), TOPIC_KEYS))
+    return without_topic(U.nested_transactions(assessed_topic(spark, tables_dir), TOPIC_KEYS))
 
 
 def explode_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One event per span, context merged over the span's own keys."""
-    return once(U.exploded_records(assessed_topic(spark, tables_dir), TOPIC_KEYS, "span"))
+    return without_topic(U.exploded_records(assessed_topic(spark, tables_dir), TOPIC_KEYS, "span"))
 
 
 def explode_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One event per error, context merged over the error's own keys."""
-    return once(U.exploded_records(assessed_topic(spark, tables_dir), TOPIC_KEYS, "error"))
+    return without_topic(U.exploded_records(assessed_topic(spark, tables_dir), TOPIC_KEYS, "error"))
 
 
 def project_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed flat rows: type, session, page, URL, duration, log time."""
-    return once(flat_topic(spark, tables_dir))
+    return without_topic(flat_topic(spark, tables_dir))
 
 
 def unpack_messages_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +78,7 @@ def unpack_messages_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     ``kind=rejected`` (the quarantine) are the four tables.
     """
     base = fresh_dir(spark, "unpacked")
-    rows = once(U.all_events(U.assess(topic_messages(spark, tables_dir)), TOPIC_KEYS, with_rejects=True))
+    rows = without_topic(U.all_events(U.assess(topic_messages(spark, tables_dir)), TOPIC_KEYS, with_rejects=True))
     rows.write.partitionBy("kind").parquet(base)
     return read_unpacked_events(spark, base)
 

@@ -16,5 +16,6 @@ ARCHIVE_SCHEMA = T.StructType(
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Spool rows with the declared schema; a file uploaded twice counts once."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).dropDuplicates(["archive_file", "record_no"])
+    """Spool rows with the declared schema (rows of a file uploaded twice
+    appear twice; see ``operators.dedupe``)."""
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)

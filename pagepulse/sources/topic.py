@@ -59,10 +59,12 @@ def read_topic_archive(spark: SparkSession, path: str) -> DataFrame:
 def read_topic_records(spark: SparkSession, path: str) -> DataFrame:
     """Decoded topic records, a redelivered copy counted once.
 
-    Copies share (topic, partition, offset) and are identical, so the
-    dedup shuffles on those coordinates only; no ordering is implied.
+    Copies share (topic, partition, offset) and are identical; only the
+    records whose coordinates repeat are grouped (``operators.dedupe``).
     """
-    return decode_records(read_topic_archive(spark, path)).dropDuplicates(COORDINATES)
+    from pagepulse.operators.dedupe import distinct_records
+
+    return decode_records(distinct_records(read_topic_archive(spark, path), COORDINATES))
 
 
 def stream_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -147,8 +147,10 @@ def test_plan_shapes(spark):
     from pagepulse.plans.common import flat_topic
 
     flat_plan = _plan(flat_topic(spark, folder))
-    # the only exchange is the spread of the single input split, if any
-    assert flat_plan.count("Exchange") <= 1
+    # the only shuffle is the spread of the single input split; copies are
+    # dropped through a broadcast join with the written census
+    assert flat_plan.count("Exchange hashpartitioning") <= 1
+    assert flat_plan.count("Scan parquet") == 2
     assert "BatchEvalPython" not in flat_plan and "ArrowEvalPython" not in flat_plan
     # a filter on unpacked columns must not repeat the message parse
     plan = _plan(flat_topic(spark, folder).where("logTime IS NOT NULL AND transactionType = 'user-interaction'"))
