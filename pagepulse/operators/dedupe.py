@@ -54,4 +54,4 @@ def distinct_records(scan: DataFrame, keys: list[str]) -> DataFrame:
         return scan.dropDuplicates(keys)
     marked = scan.withColumn("_place", _place()).join(F.broadcast(census), keys, "left")
     keep = F.col("_first").isNull() | (F.col("_place") == F.col("_first"))
-    return marked.where(keep).drop("_place", "_first")
+    return marked.where(keep).select(*scan.columns)

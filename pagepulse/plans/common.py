@@ -19,6 +19,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def few_splits(df: DataFrame) -> bool:
+    """Fewer input splits than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def unique_records(scan: DataFrame, keys: list[str]) -> DataFrame:
+    """Records of a Parquet scan with redelivered copies dropped.
+
+    A large input keeps its splits and drops copies through the written
+    census of repeated keys (``operators.dedupe``), without shuffling
+    records. A small input with few splits is hash-spread by key over the
+    cores instead, and the same shuffle de-duplicates it.
+    """
+    if few_splits(scan):
+        cores = scan.sparkSession.sparkContext.defaultParallelism
+        return scan.repartition(cores * 2, *keys).dropDuplicates(keys)
+    return distinct_records(scan, keys)
+
+
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-spread an input that has fewer splits than the cluster has cores.
 
@@ -38,7 +57,7 @@ def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded topic records, a redelivered copy once (see ``dedupe``)."""
     configure(spark)
     scan = read_topic_archive(spark, table_path(tables_dir, "rum_messages"))
-    return spread(decode_records(distinct_records(scan, TOPIC_KEYS)), TOPIC_KEYS)
+    return decode_records(unique_records(scan, TOPIC_KEYS))
 
 
 def assessed_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +76,7 @@ def without_topic(df: DataFrame) -> DataFrame:
 
 def archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    keys = ["archive_file", "record_no"]
-    return spread(distinct_records(read_archive(spark, table_path(tables_dir, "rum_archive")), keys), keys)
+    return unique_records(read_archive(spark, table_path(tables_dir, "rum_archive")), ["archive_file", "record_no"])
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -147,10 +147,9 @@ def test_plan_shapes(spark):
     from pagepulse.plans.common import flat_topic
 
     flat_plan = _plan(flat_topic(spark, folder))
-    # the only shuffle is the spread of the single input split; copies are
-    # dropped through a broadcast join with the written census
+    # a single small split: the only shuffle spreads it by record key and
+    # drops copies in the same exchange
     assert flat_plan.count("Exchange hashpartitioning") <= 1
-    assert flat_plan.count("Scan parquet") == 2
     assert "BatchEvalPython" not in flat_plan and "ArrowEvalPython" not in flat_plan
     # a filter on unpacked columns must not repeat the message parse
     plan = _plan(flat_topic(spark, folder).where("logTime IS NOT NULL AND transactionType = 'user-interaction'"))
@@ -170,3 +169,17 @@ def test_out_of_range_log_time_is_untimed(spark):
     assert [r.timed for r in timed] == [False, False, False, True]
     assert windows.tumble_counts(flat, ["pageId"]).count() == 1
     assert slow_matches(flat).count() == 0
+
+
+def test_census_dedupe_single_scan(spark):
+    from pagepulse.operators.dedupe import distinct_records
+    from pagepulse.sources.topic import COORDINATES, read_topic_archive
+
+    folder = data_dir("odd")
+    scan = read_topic_archive(spark, f"{folder}/rum_messages.parquet")
+    got = distinct_records(scan, COORDINATES)
+    plan = _plan(got)
+    assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+    rows = got.collect()
+    assert len(rows) == len({(r.topic, r.partition, r.offset) for r in rows})
+    assert sorted(map(repr, rows)) == sorted(map(repr, scan.distinct().collect()))
