@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagepulse.operators import unpack as U
 from pagepulse.operators.dedupe import distinct_records
@@ -12,7 +11,6 @@ from pagepulse.sources.archive import read_archive
 from pagepulse.sources.topic import decode_records, read_topic_archive
 
 TOPIC_KEYS = ["topic", "partition", "offset"]
-OUT_KEYS = ["partition", "offset"]
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -43,13 +41,10 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
 
     Unpacking is CPU-bound and runs where a split is read, so a table stored
     as a few large row groups would leave most cores idle. Large inputs have
-    plenty of splits and are left as they are (no shuffle). Spreading by the
-    record keys also lets later de-duplication on those keys skip its own
-    exchange.
+    plenty of splits and are left as they are (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores * 2, *keys)
+    if few_splits(df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism * 2, *keys)
     return df
 
 
