@@ -68,7 +68,7 @@ def tumble_count_global(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tumble_count_with_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count per window named sessionId, as the reference's SQL aliases it."""
+    """Count per window; the count column is named sessionId (it holds a count, not an id)."""
     return count_by(spark, tables_dir, [], count_col="sessionId").select("sessionId", "window_start", "window_end")
 
 
