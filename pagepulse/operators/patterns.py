@@ -131,9 +131,8 @@ def consecutive_matches(
         cond = cond & F.coalesce(F.lag("_hit", i).over(w), F.lit(False))
     cond = cond & ((lt - F.lag(log_time, back).over(w)) < F.lit(within_ms))
     firsts = [F.lag(c, back).over(w).alias(f"first_{c}") for c in first_cols]
-    out_cols = [c for c in rows.columns]
     return (
-        parts.select(*out_cols, "_part", BUCKET, cond.alias("_match"), *firsts)
+        parts.select(*rows.columns, "_part", BUCKET, cond.alias("_match"), *firsts)
         .where(F.col("_match") & (F.col("_part") == F.col(BUCKET)))
         .drop("_part", BUCKET, "_match")
     )
