@@ -183,3 +183,18 @@ def test_census_dedupe_single_scan(spark):
     rows = got.collect()
     assert len(rows) == len({(r.topic, r.partition, r.offset) for r in rows})
     assert sorted(map(repr, rows)) == sorted(map(repr, scan.distinct().collect()))
+
+
+def test_view_scanned_by_name(spark):
+    folder = data_dir("sf0.001")
+    counts = activity.view_sql_scan(spark, folder, view="rumTable")
+    assert sorted(activity.scan_view(spark, "rumTable").collect()) == sorted(activity.stream_to_table(spark, folder).collect())
+    assert sorted(counts.collect()) == sorted(activity.tumble_count_by_page(spark, folder).collect())
+
+
+def test_kafka_options():
+    from pagepulse.sources.topic import kafka_stream_options
+
+    opts = kafka_stream_options("broker:9092", "rum", group="rum-alerts", min_partitions=96)
+    assert opts["subscribe"] == "rum" and opts["startingOffsets"] == "latest"
+    assert opts["kafka.group.id"] == "rum-alerts" and opts["minPartitions"] == "96"
