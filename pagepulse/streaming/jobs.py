@@ -18,6 +18,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pagepulse.operators import filters
 from pagepulse.operators import unpack as U
 from pagepulse.operators import windows
+from pagepulse.plans import activity
+from pagepulse.plans import alerts as alert_plans
 from pagepulse.sinks import files
 from pagepulse.streaming import exactly_once as X
 from pagepulse.streaming import page_state
@@ -99,6 +101,22 @@ def flat_to_table(records: DataFrame, table: str, checkpoint: str, available_now
     return _start(flat.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
+def transaction_table(records: DataFrame, delay: str | None = None) -> DataFrame:
+    """The transaction table as a stream: five fields plus eventTime, with
+    the bounded watermark on eventTime when ``delay`` is given."""
+    rows = activity.transaction_table(U.flat_transactions(U.assess(records), RECORD))
+    return rows.withWatermark("eventTime", delay) if delay else rows
+
+
+def table_to_parquet(rows: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the streamed transaction table, each record once."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        X.append_batch(batch, batch_id, target, RECORD)
+
+    return _start(rows.writeStream.foreachBatch(sink), checkpoint, available_now)
+
+
 def timed_flat(records: DataFrame, delay: str = DEFAULT_DELAY, details: bool = False) -> DataFrame:
     """Flat transactions with eventTime and the bounded watermark; untimed
     rows are left out so they never move or trip the watermark."""
@@ -174,9 +192,7 @@ def alerts_to_parquet(alerts: DataFrame, target: str, checkpoint: str, available
 def alerts_to_bulk_files(alerts: DataFrame, index: str, base: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Alerts as bulk action and document lines, appended as they are found."""
-    from pagepulse.plans.alerts import bulk_lines
-
-    lines = bulk_lines(alerts, index, ["partition", "offset", "pos"])
+    lines = alert_plans.bulk_lines(alerts, index, ["partition", "offset", "pos"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()

@@ -128,3 +128,17 @@ def test_stateless_streams_restart_exactly_once(spark):
     recs = X.read_appended(spark, f"{base}/r")
     assert recs.count() == unpacking.read_topic_records(spark, folder).count()
     assert recs.count() == recs.select("topic", "partition", "offset").distinct().count()
+
+
+def test_transaction_table_stream(spark):
+    folder = data_dir("sf0.001")
+    topic = Topic(spark)
+    rows = pq.read_table(f"{folder}/rum_messages.parquet").to_pylist()
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{topic.dir}/in/all")
+    table = jobs.transaction_table(topic.stream(), delay="10 milliseconds")
+    jobs.table_to_parquet(table, f"{topic.dir}/t", f"{topic.dir}/chk").awaitTermination()
+    got = X.read_appended(spark, f"{topic.dir}/t").drop("topic")
+    from pagepulse.plans.activity import stream_to_table
+
+    want = stream_to_table(spark, folder)
+    assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
