@@ -19,6 +19,19 @@ from pagepulse.plans.common import (
 )
 
 
+# DuckDB SQL over the table registered as rum_messages: each record once,
+# key and value decoded as UTF-8 (NULL when not valid UTF-8), broker time in UTC.
+TOPIC_RECORDS_SQL = """
+SELECT DISTINCT topic,
+       "partition",
+       "offset",
+       timezone('UTC', "timestamp") AS broker_time,
+       try(decode("key")) AS message_key,
+       try(decode("value")) AS message
+FROM rum_messages
+"""
+
+
 def read_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic records with coordinates, broker time and decoded key and value;
     a redelivered record (same coordinates) once."""
