@@ -4,6 +4,8 @@ import glob
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pagepulse.functions import values as V
@@ -198,3 +200,33 @@ def test_kafka_options():
     opts = kafka_stream_options("broker:9092", "rum", group="rum-alerts", min_partitions=96)
     assert opts["subscribe"] == "rum" and opts["startingOffsets"] == "latest"
     assert opts["kafka.group.id"] == "rum-alerts" and opts["minPartitions"] == "96"
+
+
+
+
+
+def _random_docs():
+    leaf = st.one_of(st.none(), st.integers(-5, 5), st.text("ab", max_size=2), st.booleans())
+    tree = st.recursive(leaf, lambda c: st.one_of(st.lists(c, max_size=2), st.dictionaries(st.sampled_from("abc"), c, max_size=3)), max_leaves=8)
+    doc = st.dictionaries(st.sampled_from("abc"), tree, max_size=3)
+    path = st.lists(st.sampled_from("abcd"), min_size=1, max_size=3)
+    return doc, st.lists(st.tuples(path, leaf), min_size=1, max_size=4)
+
+
+_DOC, _EDITS = _random_docs()
+
+
+
+@settings(max_examples=30, deadline=None)
+@given(_DOC, _EDITS)
+def test_one_pass_edits_equal_sequential(spark, doc, edits):
+    from pagepulse.operators.fields import FieldEdit, apply_edits
+    from tests import model
+
+    fe = [FieldEdit(i, ".".join(p), json.dumps(v)) for i, (p, v) in enumerate(edits)]
+    df = spark.createDataFrame([(json.dumps(doc),)], "j string").select(F.parse_json("j").alias("doc"))
+    got = json.loads(apply_edits(df, fe).select(F.to_json("doc").alias("o")).first().o)
+    want = json.loads(json.dumps(doc))
+    for p, v in edits:
+        want = model.set_in(want, p, v)
+    assert got == want
