@@ -37,16 +37,10 @@ def is_object(v: Column) -> Column:
 
 
 def kind(v: Column) -> Column:
-    """Coarse type name of a scalar: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN...
-
-    Objects and arrays are reported as OBJECT / ARRAY without describing
-    their members, so the test stays cheap for large subtrees.
-    """
-    return (
-        F.when(is_object(v), F.lit("OBJECT"))
-        .when(F.try_variant_get(v, "$", "array<variant>").isNotNull(), F.lit("ARRAY"))
-        .otherwise(F.schema_of_variant(v))
-    )
+    """Type name of a value: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN,
+    ARRAY<...>; objects are reported as OBJECT without describing their
+    members, so the test stays cheap for large subtrees."""
+    return F.when(is_object(v), F.lit("OBJECT")).otherwise(F.schema_of_variant(v))
 
 
 def is_integral(v: Column) -> Column:
