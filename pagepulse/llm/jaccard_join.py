@@ -15,7 +15,7 @@ whole block. Documents that agree on a block share a bucket, and no link is
 lost.
 
 Links only matter up to connectivity. Every member of a bucket is first
-compared with one other member; only buckets that are still split into several
+compared with one other member, and again with another one; only buckets that are still split into several
 components afterwards are searched for further pairs. A group of near copies
 thus costs a number of comparisons in proportion to its size.
 """
@@ -34,8 +34,9 @@ from pagepulse.llm.components import connected_components
 from pagepulse.llm.tables import read_table, staged
 from pagepulse.llm.wordhash import mix, shingle_hashes, word_hashes
 
-GROUPS = 32  # coordinates of a point
+GROUPS = 128  # coordinates of a point
 LEAF_POINTS = 64  # points in a leaf of the index
+BROADCAST_IDS = 4_000_000  # up to so many document ids (32 MB) are sent to all executors; more are joined by shuffle
 
 _BUCKET_ROWS = "bucket long, doc_id long, peer_id long, n_shingles long, set_id binary"
 
@@ -55,7 +56,9 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     Sets are cut into a number of blocks that depends on a size class, each
     class reaching to twice its smallest size. A set takes part in its own
-    class and, when it can link to sets there, in the next one.
+    class and, when it can link to sets there, in the next one. If two sets
+    differ in at most ``d`` blocks, the first block on which they agree is
+    among the first ``d + 1`` filled blocks of either, so no more are used.
     """
     size = len(shingles)
     if not size:
@@ -70,8 +73,9 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         block = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
         label = np.uint64(level << 40) + block[starts]
-        keys.append(mix(np.add.reduceat(mix(shingles), starts) + mix(label)))
-        if len(starts) <= _most_different(size, min(largest, 100 * size // percent), percent):
+        needed = _most_different(size, min(largest, 100 * size // percent), percent) + 1
+        keys.append(mix(np.add.reduceat(mix(shingles), starts) + mix(label))[:needed])
+        if len(starts) < needed:
             # All agreeing blocks could be empty: share one of the first shingles instead.
             first = size - -(-percent * size // 100) + 1
             keys.append(mix(shingles[:first] ^ np.uint64(level)))
@@ -122,19 +126,21 @@ def _bucket_rows(width: int, percent: int):
     return run
 
 
-def _points(width: int):
+def _described(width: int, kind: str):
+    """The point or the shingles of each text, with the id of its set."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            set_ids, counts, sets = [], [], []
+            set_ids, values = [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), width)
                 set_ids.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                counts.append(np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32))
-                sets.append(shingles.view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(set_ids, pa.binary()), pa.array(counts, pa.list_(pa.int32())), pa.array(sets, pa.list_(pa.int64()))],
-                ["set_id", "point", "shingles"],
-            )
+                if kind == "point":
+                    shingles = np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+                values.append(shingles.view(np.int64))
+            item = pa.int32() if kind == "point" else pa.int64()
+            values = pa.array(values, pa.list_(pa.int64())).cast(pa.list_(item))
+            yield pa.RecordBatch.from_arrays([pa.array(set_ids, pa.binary()), values], ["set_id", kind])
 
     return run
 
@@ -160,16 +166,77 @@ def _total(point: str) -> Column:
     return F.aggregate(point, F.lit(0), lambda total, x: total + x)
 
 
-def _verified(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+class _Sets:
+    """Looks up points and shingles of sets in the texts that hold them."""
+
+    def __init__(self, docs: DataFrame, holders: DataFrame, width: int):
+        self.docs, self.holders, self.width = docs, holders, width
+
+    def describe(self, set_ids: DataFrame, kind: str) -> DataFrame:
+        ids = staged(self.holders.join(set_ids.distinct(), "set_id").select("doc_id"), "jaccard_wanted")
+        if ids.count() <= BROADCAST_IDS:
+            ids = F.broadcast(ids)
+        item = "int" if kind == "point" else "long"
+        return self.docs.join(ids, "doc_id").select("text").mapInArrow(_described(self.width, kind), f"set_id binary, {kind} array<{item}>")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("set_id")).union(pairs.select("b"))
+
+
+def _verified(pairs: DataFrame, points: DataFrame, sets: _Sets, percent: int) -> DataFrame:
     """Pairs of sets (a, b) that are similar: first by the bound, then by their shingles."""
-    narrow = points.select("set_id", "point", _total("point").alias("size"))
-    side = {x: narrow.toDF(x, f"point_{x}", f"size_{x}") for x in "ab"}
-    bounded = pairs.join(side["a"], "a").join(side["b"], "b")
-    bounded = bounded.where(_similar(_summed_minima(F.col("point_a"), F.col("point_b")), F.col("size_a"), F.col("size_b"), percent))
-    sets = points.select("set_id", "shingles")
-    full = bounded.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    side = {x: points.select("set_id", "point", _total("point").alias("size")).toDF(x, f"point_{x}", f"size_{x}") for x in "ab"}
+    overlap = _summed_minima(F.col("point_a"), F.col("point_b"))
+    bounded = pairs.join(side["a"], "a").join(side["b"], "b").where(_similar(overlap, F.col("size_a"), F.col("size_b"), percent))
+    bounded = staged(bounded.select("a", "b"), "jaccard_bounded")
+    shingles = staged(sets.describe(_ends(bounded), "shingles"), "jaccard_shingles")
+    full = bounded.join(shingles.toDF("a", "set_a"), "a").join(shingles.toDF("b", "set_b"), "b")
     overlap = F.size(F.array_intersect("set_a", "set_b"))
-    return full.where(_similar(overlap, F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
+    return staged(full.where(_similar(overlap, F.size("set_a"), F.size("set_b"), percent)).select("a", "b"), "jaccard_links")
+
+
+def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members, with their component, of buckets that links have not joined into one."""
+    found = connected_components(links).toDF("set_id", "component")
+    members = members.select("bucket", "set_id").join(found, "set_id", "left")
+    members = members.withColumn("component", F.coalesce("component", "set_id"))
+    split = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+    # The two members of a bucket of two have been compared.
+    return staged(members.join(split.where("n > 2 AND x <> y").select("bucket"), "bucket"), "jaccard_apart")
+
+
+def _ordered(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def _pivot_pairs(members: DataFrame) -> DataFrame:
+    """Each member with one of its bucket, another one in each bucket, if they are in different components."""
+    order = F.struct(F.xxhash64("bucket", "set_id"), "set_id", "component")
+    pivots = members.groupBy("bucket").agg(F.min(order).alias("pivot"))
+    pairs = members.join(pivots, "bucket").where(F.col("component") != F.col("pivot.component"))
+    return pairs.select("set_id", F.col("pivot.set_id").alias("pivot")).select(*_ordered("set_id", "pivot")).distinct()
+
+
+def _compare_leaves(percent: int):
+    """Pairs of points, one from each of two leaves, whose sets can be similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: list[tuple[bytes, bytes]] = []
+            for row in range(batch.num_rows):
+                leaf = {name: batch.column(name)[row].values for name in batch.schema.names}
+                a, b = (leaf[f"points_{x}"].flatten().to_numpy().reshape(-1, GROUPS) for x in "ab")
+                overlap = np.stack([np.minimum(point, b).sum(axis=1) for point in a])
+                union = a.sum(axis=1)[:, None] + b.sum(axis=1)[None, :] - overlap
+                names = {x: np.array(leaf[f"components_{x}"].to_pylist(), object) for x in "ab"}
+                near = (100 * overlap >= percent * union) & (names["a"][:, None] != names["b"][None, :])
+                for i, j in zip(*np.nonzero(near)):
+                    found.append((leaf["sets_a"][i].as_py(), leaf["sets_b"][j].as_py()))
+            pairs = {(min(pair), max(pair)) for pair in found}
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], ["a", "b"])
+
+    return run
 
 
 def _leaf_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -181,23 +248,17 @@ def _leaf_pairs(members: DataFrame, percent: int) -> DataFrame:
     """
     members = members.withColumn("size", _total("point"))
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy("size", "set_id"))
-    members = staged(members.withColumn("leaf", F.floor(rank / LEAF_POINTS)), "jaccard_leaves")
+    members = members.withColumn("leaf", F.floor((rank - 1) / LEAF_POINTS))
+    row = F.collect_list(F.struct("set_id", "component", "point"))
     corner = F.array(*[F.max(F.col("point")[i]) for i in range(GROUPS)])
-    leaves = members.groupBy("bucket", "leaf").agg(corner.alias("corner"), F.min("size").alias("least"))
-    a, b = leaves.toDF("bucket", "leaf_a", "corner_a", "least_a"), leaves.toDF("bucket", "leaf_b", "corner_b", "least_b")
-    near = a.join(b, "bucket").where("leaf_a <= leaf_b").where(
-        _similar(_summed_minima(F.col("corner_a"), F.col("corner_b")), F.col("least_a"), F.col("least_b"), percent)
-    ).select("bucket", "leaf_a", "leaf_b")
-    left = members.select("bucket", F.col("leaf").alias("leaf_a"), F.col("set_id").alias("a"),
-                          F.col("component").alias("component_a"), F.col("point").alias("point_a"), F.col("size").alias("size_a"))
-    right = members.select("bucket", F.col("leaf").alias("leaf_b"), F.col("set_id").alias("b"),
-                           F.col("component").alias("component_b"), F.col("point").alias("point_b"), F.col("size").alias("size_b"))
-    pairs = near.join(left, ["bucket", "leaf_a"]).join(
-        right,
-        (near.bucket == right.bucket) & (near.leaf_b == right.leaf_b) & (F.col("component_a") != F.col("component_b"))
-        & _similar(_summed_minima(F.col("point_a"), F.col("point_b")), F.col("size_a"), F.col("size_b"), percent),
-    )
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    leaves = members.groupBy("bucket", "leaf").agg(row.alias("rows"), corner.alias("corner"), F.min("size").alias("least"))
+    leaves = staged(leaves.select("bucket", "leaf", "corner", "least", "rows.set_id", "rows.component", "rows.point"), "jaccard_leaves")
+    names = ["leaf", "corner", "least", "sets", "components", "points"]
+    a, b = (leaves.toDF("bucket", *[f"{name}_{x}" for name in names]) for x in "ab")
+    overlap = _summed_minima(F.col("corner_a"), F.col("corner_b"))
+    near = a.join(b, "bucket").where("leaf_a <= leaf_b").where(_similar(overlap, F.col("least_a"), F.col("least_b"), percent))
+    near = near.select(*[f"{name}_{x}" for name in names[3:] for x in "ab"])
+    return near.mapInArrow(_compare_leaves(percent), "a binary, b binary").distinct()
 
 
 def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -223,23 +284,17 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     id_sets = sets.select("doc_id", "set_id").distinct()
     met = rows.where("bucket IS NOT NULL").select("bucket", "doc_id", "peer_id")
     met = met.join(id_sets.withColumnRenamed("set_id", "a"), "doc_id").join(id_sets.toDF("peer_id", "b"), "peer_id")
-    met = staged(met.where("a <> b").select("bucket", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "jaccard_met")
-
+    met = staged(met.where("a <> b").select("bucket", *_ordered("a", "b")), "jaccard_met")
     members = met.select("bucket", F.col("a").alias("set_id")).union(met.select("bucket", "b")).distinct()
-    wanted = members.select("set_id").distinct().join(sets, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(wanted.select("doc_id"), "doc_id").select("text")
-    points = texts.mapInArrow(_points(width), "set_id binary, point array<int>, shingles array<long>")
-    points = staged(points.dropDuplicates(["set_id"]), "jaccard_points")
 
-    links = staged(_verified(met.select("a", "b").distinct(), points, percent), "jaccard_links")
+    texts = _Sets(docs, sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), width)
+    points = staged(texts.describe(_ends(met), "point"), "jaccard_points")
+    links = _verified(met.select("a", "b").distinct(), points, texts, percent)
+    apart = _still_apart(members, links)
+    links = links.union(_verified(_pivot_pairs(apart), points, texts, percent))
+    apart = _still_apart(apart, links).join(points, "set_id")
+    links = links.union(_verified(_leaf_pairs(apart, percent), points, texts, percent))
     found = connected_components(links)
-    apart = members.join(found.toDF("set_id", "component"), "set_id", "left")
-    apart = apart.withColumn("component", F.coalesce("component", "set_id"))
-    # A bucket of two has been compared in full.
-    split = apart.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
-    apart = apart.join(split.where("n > 2 AND x <> y").select("bucket"), "bucket").join(points.select("set_id", "point"), "set_id")
-    more = _verified(_leaf_pairs(apart, percent), points, percent)
-    found = connected_components(links.union(more))
 
     whole = sets.join(found.toDF("set_id", "component"), "set_id", "left")
     whole = whole.withColumn("component", F.coalesce("component", "set_id"))
