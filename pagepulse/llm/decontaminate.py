@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagepulse.llm.tables import read_table, staged
+from pagepulse.llm.tables import read_table, staged, without_ids
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -122,8 +122,7 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFra
 
 def without_contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
     """The rows of ``docs``, all columns, in which no benchmark passage occurs."""
-    hit = contamination(docs, items, width).where("contaminated").select(F.col("doc_id").alias("__hit_id"))
-    return docs.join(hit, docs.doc_id.eqNullSafe(hit["__hit_id"]), "left_anti")
+    return without_ids(docs, contamination(docs, items, width).where("contaminated").select("doc_id"))
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,12 +31,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagepulse.llm.components import connected_components
-from pagepulse.llm.tables import read_table, staged
+from pagepulse.llm.tables import id_list, read_table, staged, without_ids
 from pagepulse.llm.wordhash import mix, shingle_hashes, word_hashes
 
 GROUPS = 128  # coordinates of a point
 LEAF_POINTS = 64  # points in a leaf of the index
-BROADCAST_IDS = 4_000_000  # up to so many document ids (32 MB) are sent to all executors; more are joined by shuffle
 
 _BUCKET_ROWS = "bucket long, doc_id long, peer_id long, n_shingles long, set_id binary"
 
@@ -173,9 +172,7 @@ class _Sets:
         self.docs, self.holders, self.width = docs, holders, width
 
     def describe(self, set_ids: DataFrame, kind: str) -> DataFrame:
-        ids = staged(self.holders.join(set_ids.distinct(), "set_id").select("doc_id"), "jaccard_wanted")
-        if ids.count() <= BROADCAST_IDS:
-            ids = F.broadcast(ids)
+        ids = id_list(self.holders.join(set_ids.distinct(), "set_id").select("doc_id"))
         item = "int" if kind == "point" else "long"
         return self.docs.join(ids, "doc_id").select("text").mapInArrow(_described(self.width, kind), f"set_id binary, {kind} array<{item}>")
 
@@ -307,6 +304,12 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     return linked.union(nameless.select(F.lit(None).cast("long"), "n_shingles", F.lit(None).cast("long")))
 
 
+def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, all columns, that name their component: one document of each group of near copies."""
+    components = similar_components(docs, width, percent)
+    return without_ids(docs, components.where("doc_id <> component_id").select("doc_id"))
+
+
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-copy components of all documents: 4-word shingles, at least 85 % Jaccard similarity."""
     return similar_components(read_table(spark, tables_dir, "documents"), width=4, percent=85)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagepulse.session import work_dir
 
+BROADCAST_IDS = 4_000_000  # up to so many ids (32 MB) are sent to all executors; more are joined by shuffle
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -20,3 +23,20 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def id_list(ids: DataFrame, most: int = BROADCAST_IDS) -> DataFrame:
+    """``ids`` written out, counted, and marked for broadcast if there are at most ``most``."""
+    ids = staged(ids, "id_list")
+    return F.broadcast(ids) if ids.count() <= most else ids
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, whose doc_id is not in the one column of ``ids``."""
+    ids = id_list(ids.toDF("__without_id"))
+    return docs.join(ids, docs.doc_id == F.col("__without_id"), "left_anti")
+
+
+def remainder(doc_id: str, divisor: int) -> Column:
+    """CRC-32 of the id as text modulo ``divisor``: splits documents alike in every run."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % divisor
