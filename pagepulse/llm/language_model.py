@@ -29,8 +29,8 @@ from pagepulse.session import work_dir
 
 # White space cannot occur in words, so these hashes belong to no word.
 START, END = (np.uint64(xxhash.xxh3_64_intdigest(name)) for name in (b" start", b" end"))
-WORDS_AT_ONCE = 2_000_000
-BYTES_PER_PIECE = 40_000_000  # text behind one piece of the model
+WORDS_AT_ONCE = 1_000_000
+BYTES_PER_PIECE = 25_000_000  # text behind one piece of the model
 WORD = np.dtype([("hash", "<u8"), ("count", "<u8")])
 BIGRAM = np.dtype([("key", "<u8"), ("count", "<u4")])
 CONTEXT = np.dtype([("lower", "<f4"), ("backoff", "<f4"), ("total", "<f8")])
