@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -62,6 +64,7 @@ def _normalizer(spec) -> normalizers.Normalizer:
     return normalizers.Sequence(steps)
 
 
+@cache
 def build_tokenizer(model: bytes) -> Tokenizer:
     """A tokenizers-library tokenizer equal to a serialised SentencePiece model (unigram or BPE)."""
     parsed = _parse(model)
@@ -94,6 +97,7 @@ def check_parity(tokenizer: Tokenizer, model: bytes, texts: list[str]) -> None:
             raise ValueError(f"the rebuilt tokenizer differs from the model on {text[:80]!r}")
 
 
+@cache
 def text_encoder(model: bytes) -> CachedEncoder:
     """An encoder that works word by word where no piece of the model reaches across words."""
     parsed = _parse(model)
@@ -103,35 +107,32 @@ def text_encoder(model: bytes) -> CachedEncoder:
     joined = any(SPACE in p.piece.lstrip(SPACE) or "\n" in p.piece for p in parsed.pieces)
     if joined or spec.precompiled_charsmap or spec.remove_extra_whitespaces or any(p.type == p.USER_DEFINED for p in parsed.pieces):
         return CachedEncoder(tokenizer, lambda text: [text])
+    tokenizer = Tokenizer.from_str(tokenizer.to_str())
     tokenizer.normalizer = normalizers.Replace(" ", SPACE)
     words = re.compile(f"\n+|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
     prefix = SPACE if spec.add_dummy_prefix else ""
     return CachedEncoder(tokenizer, lambda text: words.findall(prefix + text.replace(" ", SPACE)) if text else [])
 
 
-def _encode(model: bytes):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(model)
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                rows = batch.slice(at, TEXTS_AT_ONCE)
-                ids = encoder.encode(rows.column("text").to_pylist())
-                ends = np.cumsum([0] + [len(x) // 4 for x in ids])
-                flat = np.frombuffer(b"".join(ids), "<i4")
-                arrays = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
-                yield pa.RecordBatch.from_arrays([*rows.columns, arrays], [*rows.schema.names, "ids"])
+def _id_lists(ids: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0] + [len(x) // 4 for x in ids])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
-    return run
+
+def _texts(model: bytes, ids: pa.Array) -> pa.Array:
+    lists = [some or [] for some in ids.to_pylist()]
+    return pa.array(build_tokenizer(model).decode_batch(lists, skip_special_tokens=False), pa.string())
 
 
-def _decode(model: bytes):
+def _append(make: Callable[[pa.RecordBatch], dict[str, pa.Array]]):
+    """Adds the columns that ``make`` returns, a bounded number of rows at a time."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = build_tokenizer(model)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 rows = batch.slice(at, TEXTS_AT_ONCE)
-                texts = tokenizer.decode_batch([ids or [] for ids in rows.column("ids").to_pylist()], skip_special_tokens=False)
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, "decoded"])
+                new = make(rows)
+                yield pa.RecordBatch.from_arrays([*rows.columns, *new.values()], [*rows.schema.names, *new])
 
     return run
 
@@ -149,13 +150,14 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     rows without a doc_id stay as they are, and an empty table stays empty.
     """
     docs = docs.select("doc_id", "text")
-    return docs.mapInArrow(_encode(model), _with(docs, "ids", "array<int>"))
+    ids = lambda rows: {"ids": _id_lists(text_encoder(model).encode(rows.column("text").to_pylist()))}
+    return docs.mapInArrow(_append(ids), _with(docs, "ids", "array<int>"))
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """The columns of ``encoded`` and ``decoded``, the text of its ``ids``; without ids an empty text."""
     encoded = encoded.drop("decoded")
-    return encoded.mapInArrow(_decode(model), _with(encoded, "decoded", "string"))
+    return encoded.mapInArrow(_append(lambda rows: {"decoded": _texts(model, rows.column("ids"))}), _with(encoded, "decoded", "string"))
 
 
 def read_model(tokenizer_dir: str | None = None) -> bytes:
@@ -163,11 +165,23 @@ def read_model(tokenizer_dir: str | None = None) -> bytes:
         return file.read()
 
 
+def _round_trip(model: bytes):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(at, TEXTS_AT_ONCE)
+                texts = pc.fill_null(rows.column("text"), "")
+                ids = _id_lists(text_encoder(model).encode(texts.to_pylist()))
+                columns = [rows.column("doc_id"), ids, pc.list_value_length(ids).cast(pa.int64()), pc.equal(_texts(model, ids), texts)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "n_tokens", "round_trip"])
+
+    return run
+
+
 def encoded_and_decoded(docs: DataFrame, model: bytes) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text again."""
-    both = decode(encode(docs, model), model)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return both.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("round_trip"))
+    """doc_id, ids, n_tokens and round_trip, whether the ids decode to the text again (null as an empty one)."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return docs.mapInArrow(_round_trip(model), "doc_id long, ids array<int>, n_tokens long, round_trip boolean")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,6 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pagepulse.llm.tables import read_table, staged
 from pagepulse.llm.word_encoder import word_encoder
@@ -34,7 +33,7 @@ SEEKABLE_MAGIC = 0x8F92EAB1
 WITH_CHECKSUMS = 0x80  # descriptor bit: entries end with a checksum
 ENTRY = np.dtype([("packed", "<u4"), ("unpacked", "<u4"), ("checksum", "<u4")])
 NO_ID = np.iinfo(np.int64).min  # stands for a missing doc_id
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 1000
 
 
 def _checksum(data: bytes) -> int:
@@ -101,7 +100,7 @@ class TokenFileReader:
 
 def _write_partition(folder: str, tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(Tokenizer.from_str(tokenizer_json))
+        encoder = word_encoder(tokenizer_json)
         end = end_id.to_bytes(4, "little")
         store, root = fs.FileSystem.from_uri(folder)
         part = TaskContext.get().partitionId()

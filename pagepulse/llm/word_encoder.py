@@ -2,50 +2,72 @@
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Callable, Iterable
+from array import array
+from collections.abc import Callable
+from functools import cache
 
 from tokenizers import Tokenizer
 
-MAX_CACHED = 400_000  # pieces of text whose ids are remembered
+MAX_CACHED = 600_000  # pieces of text whose ids are remembered
+os.environ.setdefault("RAYON_NUM_THREADS", "2")  # the library's threads; each Spark task has its own process
 
 
 class CachedEncoder:
     """Encodes texts cut into parts that the tokenizer treats independently.
 
     ``cut`` returns a text's parts in order; the ids of a text must be the ids
-    of its parts, one after the other. Ids come as little-endian unsigned
-    32-bit integers.
+    of its parts, one after the other. If ``ends`` is given, these characters
+    at the end of a part, after a letter or digit, are encoded apart as well.
+    Ids come as little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, tokenizer: Tokenizer, cut: Callable[[str], list[str]]):
+    def __init__(self, tokenizer: Tokenizer, cut: Callable[[str], list[str]], ends: str = ""):
         self.tokenizer = tokenizer
         self.cut = cut
+        self.ends = ends
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         parts = [self.cut(text or "") for text in texts]
-        new = list({part for some in parts for part in some if part not in self.known})
-        if len(self.known) + len(new) > MAX_CACHED:
+        if len(self.known) > MAX_CACHED:
             self.known = {}
-            new = list({part for some in parts for part in some})
-        for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = b"".join(i.to_bytes(4, "little") for i in encoding.ids)
+        self._learn(set().union(*parts) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, some)) for some in parts]
 
+    def _learn(self, new: set[str]) -> None:
+        ended = {}
+        for part in new if self.ends else ():
+            stem = part.rstrip(self.ends)
+            if len(stem) < len(part) and stem and stem[-1].isalnum():
+                ended[part] = stem, part[len(stem) :]
+        whole = list((new - ended.keys()).union(*ended.values()) - self.known.keys())
+        for part, encoding in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
+            self.known[part] = array("I", encoding.ids).tobytes()
+        for part, (stem, end) in ended.items():
+            self.known[part] = self.known[stem] + self.known[end]
+
 
 ASCII_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
+PROBE = " One  two's\tthree,\n\n4 five. 6,7., end., "
+
+
+OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0  -     　]")
 
 
-def drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether words encode alike alone and within a text, white space leaving no trace."""
-    probe = " One  two's\tthree,\n\n4 five "
-    apart = [i for word in ASCII_WORDS.findall(probe) for i in tokenizer.encode(word, add_special_tokens=False).ids]
-    return tokenizer.encode(probe, add_special_tokens=False).ids == apart
+def _cut_words(text: str) -> list[str]:
+    """Words between ASCII white space; str.split is faster, but also splits at other characters."""
+    return ASCII_WORDS.findall(text) if OTHER_SPACE.search(text) else text.split()
 
 
-def word_encoder(tokenizer: Tokenizer) -> CachedEncoder:
-    """Encodes word by word where the tokenizer drops white space, and whole texts elsewhere."""
-    if drops_white_space(tokenizer):
-        return CachedEncoder(tokenizer, ASCII_WORDS.findall)
-    return CachedEncoder(tokenizer, lambda text: [text])
+@cache
+def word_encoder(tokenizer_json: str) -> CachedEncoder:
+    """Encodes word by word where the tokenizer drops white space, and whole texts elsewhere.
+
+    Tasks in one worker process share an encoder and what it remembers.
+    """
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    by_word = CachedEncoder(tokenizer, _cut_words, ends=".,")
+    whole = array("I", tokenizer.encode(PROBE, add_special_tokens=False).ids).tobytes()
+    return by_word if by_word.encode([PROBE]) == [whole] else CachedEncoder(tokenizer, lambda text: [text])
