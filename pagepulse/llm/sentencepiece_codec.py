@@ -111,7 +111,8 @@ def text_encoder(model: bytes) -> CachedEncoder:
     tokenizer.normalizer = normalizers.Replace(" ", SPACE)
     words = re.compile(f"\n+|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
     prefix = SPACE if spec.add_dummy_prefix else ""
-    return CachedEncoder(tokenizer, lambda text: words.findall(prefix + text.replace(" ", SPACE)) if text else [])
+    # No piece holds a line break, so it keeps the words on either side apart.
+    return CachedEncoder(tokenizer, lambda text: words.findall(prefix + text.replace(" ", SPACE)) if text else [], between="\n" if parsed.trainer_spec.byte_fallback else "")
 
 
 def _id_lists(ids: list[bytes]) -> pa.Array:

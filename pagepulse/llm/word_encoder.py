@@ -8,9 +8,11 @@ from array import array
 from collections.abc import Callable
 from functools import cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 MAX_CACHED = 600_000  # pieces of text whose ids are remembered
+PARTS_PER_TEXT = 500  # parts encoded as one text, which is faster than one by one
 os.environ.setdefault("RAYON_NUM_THREADS", "2")  # the library's threads; each Spark task has its own process
 
 
@@ -20,13 +22,16 @@ class CachedEncoder:
     ``cut`` returns a text's parts in order; the ids of a text must be the ids
     of its parts, one after the other. If ``ends`` is given, these characters
     at the end of a part, after a letter or digit, are encoded apart as well.
-    Ids come as little-endian unsigned 32-bit integers.
+    Parts joined by ``between`` must encode like the parts alone, with the one
+    id of ``between`` in between. Ids come as little-endian unsigned 32-bit
+    integers.
     """
 
-    def __init__(self, tokenizer: Tokenizer, cut: Callable[[str], list[str]], ends: str = ""):
+    def __init__(self, tokenizer: Tokenizer, cut: Callable[[str], list[str]], ends: str = "", between: str = ""):
         self.tokenizer = tokenizer
         self.cut = cut
         self.ends = ends
+        self.between = between
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -43,12 +48,29 @@ class CachedEncoder:
             if len(stem) < len(part) and stem and stem[-1].isalnum():
                 ended[part] = stem, part[len(stem) :]
         whole = list((new - ended.keys()).union(*ended.values()) - self.known.keys())
+        if self.between:
+            joined = [part for part in whole if self.between.strip(" ") not in part]
+            self._learn_joined(joined)
+            whole = [part for part in whole if part not in self.known]
         for part, encoding in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
             self.known[part] = array("I", encoding.ids).tobytes()
         for part, (stem, end) in ended.items():
             self.known[part] = self.known[stem] + self.known[end]
 
 
+    def _learn_joined(self, parts: list[str]) -> None:
+        (mark,) = self.tokenizer.encode(self.between, add_special_tokens=False).ids
+        groups = [parts[i : i + PARTS_PER_TEXT] for i in range(0, len(parts), PARTS_PER_TEXT)]
+        texts = [self.between.join([*group, ""]) for group in groups]
+        for group, encoding in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = array("I", encoding.ids)
+            ends = np.flatnonzero(np.frombuffer(ids, np.uint32) == mark).tolist()
+            data, start = ids.tobytes(), 0
+            for part, end in zip(group, ends, strict=True):
+                self.known[part] = data[4 * start : 4 * end]
+                start = end + 1
+
+
 ASCII_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 PROBE = " One  two's\tthree,\n\n4 five. 6,7., end., "
 
@@ -68,6 +90,7 @@ def word_encoder(tokenizer_json: str) -> CachedEncoder:
     Tasks in one worker process share an encoder and what it remembers.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    by_word = CachedEncoder(tokenizer, _cut_words, ends=".,")
+    marks = tokenizer.encode(" \x00 ", add_special_tokens=False).ids
+    by_word = CachedEncoder(tokenizer, _cut_words, ends=".,", between=" \x00 ")
     whole = array("I", tokenizer.encode(PROBE, add_special_tokens=False).ids).tobytes()
-    return by_word if by_word.encode([PROBE]) == [whole] else CachedEncoder(tokenizer, lambda text: [text])
+    return by_word if len(marks) == 1 and by_word.encode([PROBE]) == [whole] else CachedEncoder(tokenizer, lambda text: [text])
