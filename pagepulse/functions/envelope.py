@@ -33,20 +33,24 @@ def message_lines(message: Column) -> Column:
 
 
 def parse_line(line: Column) -> Column:
-    """Parse one line inside ``[line,0]``.
+    """struct<parsed variant, mark string>: the line parsed inside ``[line,"mark"]``.
 
     The parser accepts text after a complete value, so the line is wrapped
-    with a trailing sentinel: a line is exactly one object only when the
-    result is a two-element array of that object and the sentinel 0.
+    with a trailing mark, its own hash, which no line can contain: a line is
+    exactly one object only when the result is a two-element array of that
+    object and the mark.
     """
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
+    mark = F.sha2(line, 256)
+    parsed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]')))
+    return F.struct(parsed.alias("parsed"), mark.alias("mark"))
 
 
-def line_is_object(parsed: Column) -> Column:
-    """Never null: a missing sentinel must read as false, not unknown."""
+def line_is_object(line: Column) -> Column:
+    """Never null: a missing mark must read as false, not unknown."""
+    parsed = line["parsed"]
     ok = (
         parsed.isNotNull()
-        & (F.try_variant_get(parsed, "$[1]", "int") == 0)
+        & (F.try_variant_get(parsed, "$[1]", "string") == line["mark"])
         & F.try_variant_get(parsed, "$[2]", "variant").isNull()
         & is_object(F.try_variant_get(parsed, "$[0]", "variant"))
     )
@@ -54,13 +58,13 @@ def line_is_object(parsed: Column) -> Column:
 
 
 def parsed_lines(message: Column) -> Column:
-    """array<variant> of wrapped lines (see ``parse_line``)."""
+    """Array of wrapped lines (see ``parse_line``)."""
     return F.transform(message_lines(message), parse_line)
 
 
 def line_objects(parsed: Column) -> Column:
     """array<variant> of the line objects."""
-    return F.transform(parsed, lambda p: F.try_variant_get(p, "$[0]", "variant"))
+    return F.transform(parsed, lambda p: F.try_variant_get(p["parsed"], "$[0]", "variant"))
 
 
 def member(obj: Column, key: str) -> Column:

@@ -20,6 +20,7 @@ INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 # Characters Java's String.trim removes: every code point up to the space.
 _TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _lit(value) -> Column:
@@ -64,8 +65,7 @@ def _is_number(k: Column) -> Column:
 def as_long(v: Column, default=0) -> Column:
     """64-bit integer read.
 
-    Numbers truncate toward zero and clamp to the long range; an integer
-    beyond 64 bits is unreadable. Text is trimmed: blank gives 0, integer
+    Numbers truncate toward zero and clamp to the long range. Text is trimmed: blank gives 0, integer
     text its value, other text the default. Booleans, objects and arrays
     give the default.
     """
@@ -74,7 +74,6 @@ def as_long(v: Column, default=0) -> Column:
     dbl = F.try_variant_get(v, "$", "double")
     clamped = F.coalesce(
         F.try_variant_get(v, "$", "bigint"),
-        F.when(k.rlike(r"^DECIMAL\(\d+,0\)$"), d),
         F.when(dbl > 0, F.lit(LONG_MAX)).when(dbl < 0, F.lit(LONG_MIN)),
     )
     text = trimmed_text(v)
@@ -130,7 +129,7 @@ def as_double(v: Column, default=0.0) -> Column:
     k = kind(v)
     d = _lit(default).cast("double")
     text = trimmed_text(v)
-    from_text = F.when(text == "", F.lit(0.0)).otherwise(F.coalesce(text.try_cast("double"), d))
+    from_text = F.when(text == "", F.lit(0.0)).otherwise(F.coalesce(F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double")), d))
     return (
         F.when(is_missing(v), d)
         .when(_is_number(k), F.try_variant_get(v, "$", "double"))

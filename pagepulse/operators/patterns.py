@@ -16,10 +16,9 @@ window partition. Events are split into time buckets of ``bucket_ms``:
 The summaries hold one row per (page, bucket), so they grow with the number
 of pages and the time span, not with the events.
 
-``bucket_ms`` is either one width for all pages or the name of a column
-holding each page's own width (constant per page). ``page_bucket_widths``
-derives such widths from the data, so a page with a large share of the
-traffic is cut into short buckets and a quiet page into long ones.
+A bucket is a fixed stretch of time, whatever a page's first and last events
+are, so a stray log time cannot widen the buckets of a busy page. Buckets are
+numbered from the epoch; every integer log time has one.
 """
 
 from __future__ import annotations
@@ -27,59 +26,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagepulse.operators.windows import is_timed, window_start_ms
-
 ORDER = ["logTime", "partition", "offset", "pos"]
-DEFAULT_BUCKET_MS = 600_000
+DEFAULT_BUCKET_MS = 300_000
 DEFAULT_WITHIN_MS = 60_000
 
 BUCKET = "_bucket"
-WIDTH = "_bucket_ms"
-DEFAULT_TARGET_ROWS = 1_000_000
-MAX_WIDTH_STEPS = 20
-MAX_BROADCAST_KEYS = 2_000_000
-
-
-def width_col(bucket_ms: int | str) -> Column:
-    """A fixed width, or the column named by ``bucket_ms``."""
-    return F.col(bucket_ms) if isinstance(bucket_ms, str) else F.lit(bucket_ms)
-
 
-def with_bucket(rows: DataFrame, bucket_ms: int | str, log_time: str = "logTime") -> DataFrame:
-    return rows.withColumn(BUCKET, window_start_ms(F.col(log_time), width_col(bucket_ms)))
 
-
-def page_bucket_widths(
-    rows: DataFrame,
-    min_ms: int = DEFAULT_WITHIN_MS,
-    target_rows: int = DEFAULT_TARGET_ROWS,
-    key: str = "pageId",
-    log_time: str = "logTime",
-) -> DataFrame:
-    """(key, _bucket_ms): a bucket width per key holding about ``target_rows``
-    rows per bucket, as ``min_ms`` times a power of two (so buckets stay
-    aligned to the epoch) and never below ``min_ms``."""
-    lt = F.col(log_time)
-    stats = rows.where(is_timed(lt)).groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(lt).alias("_lo"), F.max(lt).alias("_hi")
-    )
-    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    ideal = span * F.lit(float(target_rows)) / F.col("_n") / F.lit(float(min_ms))
-    steps = F.least(F.floor(F.log2(F.greatest(ideal, F.lit(1.0)))), F.lit(MAX_WIDTH_STEPS))
-    return stats.select(key, (F.lit(min_ms) * F.pow(F.lit(2), steps)).cast("bigint").alias(WIDTH))
-
-
-def attach_widths(rows: DataFrame, widths: DataFrame, default_ms: int, key: str = "pageId") -> DataFrame:
-    """Join each row to its key's width.
-
-    The widths table has one row per key. It is broadcast only after
-    counting it against ``MAX_BROADCAST_KEYS``; beyond that it is joined by
-    shuffle, where adaptive execution splits the partition of a hot key.
-    """
-    n = widths.count()
-    side = F.broadcast(widths) if n <= MAX_BROADCAST_KEYS else widths
-    joined = rows.join(side, key, "left")
-    return joined.withColumn(WIDTH, F.coalesce(F.col(WIDTH), F.lit(default_ms)))
+def with_bucket(rows: DataFrame, bucket_ms: int, log_time: str = "logTime") -> DataFrame:
+    """Number the stretch of ``bucket_ms`` that holds each log time (rounding down before 1970 too)."""
+    whole = F.expr(f"`{log_time}` div {bucket_ms}L")
+    return rows.withColumn(BUCKET, whole - F.when(F.col(log_time) % bucket_ms < 0, 1).otherwise(0))
 
 
 def consecutive_matches(
@@ -90,7 +47,7 @@ def consecutive_matches(
     key: str = "pageId",
     order: list[str] | None = None,
     first_cols: list[str] | None = None,
-    bucket_ms: int | str = DEFAULT_BUCKET_MS,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
     distinct: bool = True,
     log_time: str = "logTime",
 ) -> DataFrame:
@@ -103,20 +60,19 @@ def consecutive_matches(
     of ``first_cols`` taken from the first row. ``distinct`` drops repeated
     copies of a row inside the same single shuffle.
     """
-    if isinstance(bucket_ms, int) and bucket_ms < within_ms:
+    if bucket_ms < within_ms:
         raise ValueError("bucket_ms must be at least within_ms")
-    width = width_col(bucket_ms)
     order = order or ORDER
     first_cols = first_cols or order
     lt = F.col(log_time)
-    base = with_bucket(rows.where(is_timed(lt)), bucket_ms, log_time).withColumn(
+    base = with_bucket(rows.where(lt.isNotNull()), bucket_ms, log_time).withColumn(
         "_hit", F.coalesce(predicate, F.lit(False))
     )
-    spills = lt >= F.col(BUCKET) + width - F.lit(within_ms)
+    spills = F.pmod(lt, F.lit(bucket_ms)) >= bucket_ms - within_ms
     parts = base.withColumn(
         "_part",
         F.explode(
-            F.when(spills, F.array(F.col(BUCKET), F.col(BUCKET) + width)).otherwise(
+            F.when(spills, F.array(F.col(BUCKET), F.col(BUCKET) + 1)).otherwise(
                 F.array(F.col(BUCKET))
             )
         ),
@@ -129,7 +85,7 @@ def consecutive_matches(
     cond = F.col("_hit")
     for i in range(1, length):
         cond = cond & F.coalesce(F.lag("_hit", i).over(w), F.lit(False))
-    cond = cond & ((lt - F.lag(log_time, back).over(w)) < F.lit(within_ms))
+    cond = cond & F.coalesce(F.try_subtract(lt, F.lag(log_time, back).over(w)) < within_ms, F.lit(False))
     firsts = [F.lag(c, back).over(w).alias(f"first_{c}") for c in first_cols]
     return (
         parts.select(*rows.columns, "_part", BUCKET, cond.alias("_match"), *firsts)
@@ -143,7 +99,7 @@ def number_rows(
     counters: dict[str, Column | None],
     key: str = "pageId",
     order: list[str] | None = None,
-    bucket_ms: int | str = DEFAULT_BUCKET_MS,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
     log_time: str = "logTime",
 ) -> DataFrame:
     """Running 1-based counts per key in ``order``, without a per-key sort.
@@ -181,7 +137,7 @@ def next_of_kind(
     fields: list[str],
     key: str = "pageId",
     order: list[str] | None = None,
-    bucket_ms: int | str = DEFAULT_BUCKET_MS,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
     log_time: str = "logTime",
 ) -> DataFrame:
     """For every row, the first later row (in ``order``) of each kind.
@@ -224,7 +180,7 @@ def followed_by(
     key: str = "pageId",
     order: list[str] | None = None,
     coords: list[str] | None = None,
-    bucket_ms: int | str = DEFAULT_BUCKET_MS,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
 ) -> DataFrame:
     """Each A with the first B after it; skipped rows in between are ignored.
 
@@ -243,7 +199,7 @@ def followed_by(
     m = found.where(F.col("_is_a") & F.col("_b").isNotNull())
     if forbidden is not None:
         m = m.where(F.col("_c").isNull() | (F.col("_c") > F.col("_b")))
-    m = m.withColumn("gap_ms", F.col("_b.logTime") - F.col("logTime"))
+    m = m.withColumn("gap_ms", F.try_subtract("_b.logTime", "logTime"))
     if within_ms is not None:
         m = m.where(F.col("gap_ms") < F.lit(within_ms))
     return m.select(
@@ -263,7 +219,7 @@ def repeat_chains(
     within_ms: int = DEFAULT_WITHIN_MS,
     key: str = "pageId",
     carry: list[str] | None = None,
-    bucket_ms: int | str = DEFAULT_BUCKET_MS,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
 ) -> DataFrame:
     """Chains of back-to-back repeats of a ``length``-step pattern.
 
@@ -281,17 +237,20 @@ def repeat_chains(
     carry = carry or []
     st = F.col(start_time)
     base = with_bucket(matches, bucket_ms, start_time)
-    back = st < F.col(BUCKET) + F.lit(within_ms)
+    back = F.pmod(st, F.lit(bucket_ms)) < within_ms
     parts = base.withColumn(
         "_part",
         F.explode(
-            F.when(back, F.array(F.col(BUCKET), F.col(BUCKET) - width_col(bucket_ms))).otherwise(
+            F.when(back, F.array(F.col(BUCKET), F.col(BUCKET) - 1)).otherwise(
                 F.array(F.col(BUCKET))
             )
         ),
     ).withColumn("_class", F.pmod(F.col(rank), F.lit(length)))
+    # Ranks of an unbroken chain rise in step with the rows, so their difference names the chain.
+    step = F.row_number().over(Window.partitionBy(key, "_part", "_class").orderBy(rank))
+    parts = parts.withColumn("_chain", F.expr(f"`{rank}` div {length}") - step)
     w = (
-        Window.partitionBy(key, "_part", "_class")
+        Window.partitionBy(key, "_part", "_class", "_chain")
         .orderBy(st)
         .rangeBetween(0, within_ms - 1)
     )

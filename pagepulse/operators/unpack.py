@@ -54,14 +54,11 @@ def lines(assessed: DataFrame, keys: list[str]) -> DataFrame:
     ).select(*keys, "line_no", F.to_json("_obj").alias("record_json"))
 
 
-def _tagged(kind: str, pos_name: str, ctx: Column | None = None) -> Column:
-    """Occurrences of one kind as structs (kind, index within the kind, body[, ctx])."""
+def _tagged(kind: str, pos_name: str) -> Column:
+    """Occurrences of one kind as structs (kind, index within the kind, body)."""
 
     def tag(v: Column, i: Column) -> Column:
-        fields = [F.lit(kind).alias("kind"), i.alias(pos_name), v.alias("body")]
-        if ctx is not None:
-            fields.append(ctx.alias("ctx"))
-        return F.struct(*fields)
+        return F.struct(F.lit(kind).alias("kind"), i.alias(pos_name), v.alias("body"))
 
     return F.transform(env.occurrences(F.col(OBJECTS), kind), tag)
 
@@ -94,18 +91,18 @@ def contexts(assessed: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _records_of(assessed: DataFrame, keys: list[str], kind: str) -> DataFrame:
-    """(keys..., pos, body variant, ctx struct) for each occurrence of a kind.
+    """(keys..., ctx struct, pos, body variant) for each occurrence of a kind.
 
-    The context travels inside the exploded structs: every column a later
-    filter can name is a generator output, so no filter is pushed down
-    into the per-message parse.
+    A first generator gives one row per good message with its context and its
+    records, and a second one explodes the records, so the context is worked
+    out once per message however many records it has. Every column a later
+    filter can name is a generator output, so no filter is pushed down into
+    the per-message parse.
     """
-    ctx = env.context(F.col(OBJECTS))
-
-    def item(v: Column, i: Column) -> Column:
-        return F.struct(i.alias("pos"), v.alias("body"), ctx.alias("ctx"))
-
-    return assessed.select(*keys, F.inline(good(F.transform(env.occurrences(F.col(OBJECTS), kind), item))))
+    message = F.struct(env.context(F.col(OBJECTS)).alias("ctx"), env.occurrences(F.col(OBJECTS), kind).alias("_bodies"))
+    return assessed.select(*keys, F.inline(good(F.array(message)))).select(
+        *keys, "ctx", F.posexplode("_bodies").alias("pos", "body")
+    )
 
 
 def _nullable_json(v: Column) -> Column:
@@ -182,19 +179,17 @@ def all_events(assessed: DataFrame, keys: list[str], with_rejects: bool = False)
     ``reason`` and ``message`` set, so a single pass over the parsed
     messages can feed both the event tables and the quarantine.
     """
-    ctx = env.context(F.col(OBJECTS))
-    per_kind = [_tagged(k, "pos", ctx) for k in env.RECORD_KINDS]
+    per_kind = [_tagged(k, "pos") for k in env.RECORD_KINDS]
     items = good(F.concat(*per_kind))
     if with_rejects:
         rejected = F.array(
-            F.struct(
-                F.lit("rejected").alias("kind"), F.lit(0).alias("pos"), F.lit(None).cast("variant").alias("body"),
-                ctx.alias("ctx"),
-            )
+            F.struct(F.lit("rejected").alias("kind"), F.lit(0).alias("pos"), F.lit(None).cast("variant").alias("body"))
         )
         items = F.when(F.col("reason").isNull(), F.concat(*per_kind)).otherwise(rejected)
     extra_cols = ["reason", "message"] if with_rejects else []
-    exploded = assessed.select(*keys, *extra_cols, F.inline(items))
+    message = F.struct(env.context(F.col(OBJECTS)).alias("ctx"), items.alias("_items"))
+    messages = assessed.select(*keys, *extra_cols, F.inline(F.array(message)))
+    exploded = messages.select(*keys, *extra_cols, "ctx", F.inline("_items"))
     kind = F.col("kind")
     doc = (
         F.when(kind == "transaction", transaction_document(F.col("ctx"), F.col("body")))
@@ -209,13 +204,30 @@ def all_events(assessed: DataFrame, keys: list[str], with_rejects: bool = False)
 FLAT_COLUMNS = ["transactionType", "sessionId", "pageId", "pageUrl", "duration", "logTime"]
 
 
+def flat_with_rejects(assessed: DataFrame, keys: list[str], details: bool = False) -> DataFrame:
+    """``flat_transactions`` and one row per bad message, told apart by ``reason``.
+
+    Bad messages have ``reason`` and ``message`` set, so one pass over the
+    parsed messages can feed both a table and its quarantine.
+    """
+    bad = F.col("reason").isNotNull()
+    bodies = F.when(bad, F.array(F.lit(None).cast("variant"))).otherwise(env.occurrences(F.col(OBJECTS), "transaction"))
+    message = F.struct(env.context(F.col(OBJECTS)).alias("ctx"), bodies.alias("_bodies"))
+    kept = [*keys, "reason", "message"]
+    messages = assessed.withColumn("message", F.when(bad, F.col("message"))).select(*kept, F.inline(F.array(message)))
+    return _flat(messages.select(*kept, "ctx", F.posexplode("_bodies").alias("pos", "body")), kept, details)
+
+
 def flat_transactions(assessed: DataFrame, keys: list[str], details: bool = False) -> DataFrame:
     """One typed row per transaction of a good message.
 
     ``details`` adds browserTime (transaction.session as a long) and
     page_json (extra.currentPage as JSON text), which alerts report.
     """
-    rec = _records_of(assessed, keys, "transaction")
+    return _flat(_records_of(assessed, keys, "transaction"), keys, details)
+
+
+def _flat(records: DataFrame, keys: list[str], details: bool) -> DataFrame:
     extra = F.col("ctx.extra")
     body = F.col("body")
     cols = [
@@ -233,4 +245,4 @@ def flat_transactions(assessed: DataFrame, keys: list[str], details: bool = Fals
             as_long(env.member(body, "session")).alias("browserTime"),
             as_subtree_json(at_keys(extra, ["currentPage"])).alias("page_json"),
         ]
-    return rec.select(*cols)
+    return records.select(*cols)

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_WIDTH_MS = 10_000
-# Largest magnitude of epoch milliseconds a timestamp can hold (microseconds
-# in 64 bits); beyond it a log time cannot be placed on the time line.
-MAX_TIME_MS = 9_223_372_036_854_775
+# Largest magnitude of epoch milliseconds that is placed on the time line: what
+# a timestamp can hold (microseconds in 64 bits), less a day for window bounds.
+MAX_TIME_MS = 9_223_372_036_854_775 - 86_400_000
 
 
 def is_timed(log_time: Column) -> Column:
-    """A log time that can be placed in a window or a page order."""
+    """A log time that can be turned into a timestamp and placed in a window."""
     return F.coalesce(log_time.between(-MAX_TIME_MS, MAX_TIME_MS), F.lit(False))
 
 
@@ -41,23 +41,17 @@ def tumble_counts(
     group_cols: list[str],
     width_ms: int = DEFAULT_WIDTH_MS,
     count_col: str = "cnt",
-    distinct_on: list[str] | None = None,
     log_time: str = "logTime",
 ) -> DataFrame:
     """Count rows per group and tumbling window; untimed rows are left out.
 
-    ``distinct_on`` names columns that identify a row (record coordinates):
-    repeated copies are counted once. The rows are hash-partitioned once by
-    (group, window); the de-duplication and the count both run inside that
-    partitioning, so the plan has a single exchange. Windows spread a hot
-    group over many partitions.
+    Rows are counted before and after one exchange by (group, window), and
+    windows spread a hot group over many partitions.
     """
     ws = "_ws"
     keyed = rows.where(is_timed(F.col(log_time))).select(
-        *group_cols, window_start_ms(F.col(log_time), width_ms).alias(ws), *(distinct_on or [])
+        *group_cols, window_start_ms(F.col(log_time), width_ms).alias(ws)
     )
-    if distinct_on:
-        keyed = keyed.repartition(*[F.col(c) for c in group_cols], F.col(ws)).distinct()
     counted = keyed.groupBy(*group_cols, ws).agg(F.count(F.lit(1)).alias(count_col))
     out = with_window_bounds(counted, ws, width_ms)
     return out.select(*group_cols, "window_start", "window_end", count_col)

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.operators import filters, windows
-from pagepulse.plans.common import flat_topic, fresh_dir, without_topic, write_table
+from pagepulse.operators import unpack as U
+from pagepulse.plans.common import (
+    TOPIC_KEYS, assessed_topic, flat_topic, fresh_dir, split_rejects, without_topic, write_table,
+)
 from pagepulse.sinks import files
 
 TABLE_COLUMNS = ["transactionType", "sessionId", "pageId", "logTime", "duration", "eventTime"]
@@ -72,10 +75,15 @@ def tumble_count_with_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(spark, tables_dir, [], count_col="sessionId").select("sessionId", "window_start", "window_end")
 
 
-def page_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The count job in batch, written as a table and read back."""
-    counts = tumble_count_by_page(spark, tables_dir)
-    return write_table(counts, f"{fresh_dir(spark, 'page_activity_counts')}/counts")
+def page_activity_counts(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """The count job in batch: counts written as a table and read back, bad messages kept in a quarantine.
+
+    ``base`` is the job's new output folder, by default one under the checkpoint folder.
+    """
+    base = base or fresh_dir(spark, "page_activity_counts")
+    found = U.flat_with_rejects(assessed_topic(spark, tables_dir), TOPIC_KEYS)
+    rows = split_rejects(found.select(*TOPIC_KEYS, "reason", "message", "pageId", "logTime"), base)
+    return write_table(windows.tumble_counts(rows, ["pageId"]), f"{base}/counts")
 
 
 PAGE_COUNT_SQL = """
@@ -90,7 +98,7 @@ GROUP BY pageId, window(eventTime, '10 seconds')
 
 
 def view_sql_scan(spark: SparkSession, tables_dir: str, view: str = "rumTable") -> DataFrame:
-    """Register the transaction table as a view and count pages in SQL."""
+    """Register the transaction table as a view and count pages in SQL; ``scan_view`` reads the view by name."""
     stream_to_table(spark, tables_dir).createOrReplaceTempView(view)
     return spark.sql(PAGE_COUNT_SQL.format(view=view, max_ms=windows.MAX_TIME_MS))
 

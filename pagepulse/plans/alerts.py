@@ -5,25 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.operators import filters, patterns, windows
-from pagepulse.plans.common import flat_topic, fresh_dir, without_topic, write_table
+from pagepulse.operators import filters, patterns
+from pagepulse.operators import unpack as U
+from pagepulse.plans.common import (
+    TOPIC_KEYS, assessed_topic, flat_topic, fresh_dir, split_rejects, without_topic, write_table,
+)
 from pagepulse.sinks import files
 
 ALERT_COLUMNS = ["pageId", "partition", "offset", "pos", "logTime", "browserTime", "sessionId", "page"]
 
 
-def staged_page_rows(spark: SparkSession, rows: DataFrame, name: str,
-                     min_bucket_ms: int = patterns.DEFAULT_WITHIN_MS) -> DataFrame:
-    """Write the narrow per-page rows once (cutting lineage before the
-    page-ordered work) and give every row its page's bucket width."""
-    staged = write_table(rows, f"{fresh_dir(spark, name)}/rows")
-    widths = patterns.page_bucket_widths(staged, min_ms=min_bucket_ms)
-    return patterns.attach_widths(staged, widths, default_ms=patterns.DEFAULT_BUCKET_MS)
+def staged_page_rows(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write the narrow per-page rows once, cutting lineage before the page-ordered work."""
+    return write_table(rows, f"{fresh_dir(spark, name)}/rows")
 
 
 def timed_interactions(flat: DataFrame) -> DataFrame:
     """User interactions with a log time: the events of every page pattern."""
-    return flat.where(filters.is_interaction() & windows.is_timed(F.col("logTime")))
+    return flat.where(filters.is_interaction() & F.col("logTime").isNotNull())
 
 
 def slow_matches(
@@ -33,7 +32,7 @@ def slow_matches(
     within_ms: int = patterns.DEFAULT_WITHIN_MS,
     order: list[str] | None = None,
     distinct: bool = True,
-    bucket_ms: int | str = patterns.DEFAULT_BUCKET_MS,
+    bucket_ms: int = patterns.DEFAULT_BUCKET_MS,
 ) -> DataFrame:
     """Slow, no normal, slow, no normal, slow within a minute, per page.
 
@@ -74,20 +73,27 @@ def slow_page_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _topic_interactions(spark, tables_dir).select(
         "topic", "partition", "offset", "pos", "pageId", "logTime", "duration"
     )
-    m = slow_matches(staged_page_rows(spark, rows, "slow_page_matches"), distinct=False, bucket_ms=patterns.WIDTH)
+    m = slow_matches(staged_page_rows(spark, rows, "slow_page_matches"), distinct=False)
     return m.select(
         "pageId", "partition", "offset", "pos", "logTime",
         "first_partition", "first_offset", "first_pos", F.col("first_logTime"),
     )
 
 
-def slow_page_alerts(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
-    """The alert job in batch, written as a table and read back."""
-    rows = staged_page_rows(spark, _topic_interactions(spark, tables_dir), "slow_page_alerts")
-    alerts = alerts_from_matches(slow_matches(rows, distinct=False, bucket_ms=patterns.WIDTH))
-    if not write:
-        return alerts
-    return write_table(alerts, f"{fresh_dir(spark, 'slow_page_alerts')}/alerts")
+def with_slow_pages_only(rows: DataFrame) -> DataFrame:
+    """Keep the page's JSON on slow interactions only: no other row can become an alert."""
+    return rows.withColumn("page_json", F.when(slow_interaction(), F.col("page_json")))
+
+
+def slow_page_alerts(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """The alert job in batch: alerts written as a table and read back, bad messages kept in a quarantine.
+
+    ``base`` is the job's new output folder, by default one under the checkpoint folder.
+    """
+    base = base or fresh_dir(spark, "slow_page_alerts")
+    found = U.flat_with_rejects(assessed_topic(spark, tables_dir), TOPIC_KEYS, details=True)
+    rows = timed_interactions(split_rejects(with_slow_pages_only(found), base))
+    return write_table(alerts_from_matches(slow_matches(rows, distinct=False)), f"{base}/alerts")
 
 
 def key_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +104,7 @@ def key_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     rows = staged_page_rows(spark, rows, "key_by_page")
-    numbered = patterns.number_rows(rows, {"seq": None}, bucket_ms=patterns.WIDTH)
+    numbered = patterns.number_rows(rows, {"seq": None})
     return numbered.select("partition", "offset", "pos", "pageId", "seq", "logTime", "duration")
 
 
@@ -110,10 +116,10 @@ def pattern_group_repeat(spark: SparkSession, tables_dir: str, length: int = 3,
             "topic", "partition", "offset", "pos", "pageId", "logTime", "duration"
         )
     )
-    rows = staged_page_rows(spark, rows, "pattern_group_repeat", min_bucket_ms=within_ms)
-    numbered = patterns.number_rows(rows, {"slow_rank": filters.is_slow()}, bucket_ms=patterns.WIDTH)
+    rows = staged_page_rows(spark, rows, "pattern_group_repeat")
+    numbered = patterns.number_rows(rows, {"slow_rank": filters.is_slow()})
     matches = slow_matches(
-        numbered, length=length, within_ms=within_ms, distinct=False, bucket_ms=patterns.WIDTH
+        numbered, length=length, within_ms=within_ms, distinct=False
     ).withColumn(
         "first_rank", F.col("slow_rank") - F.lit(length - 1)
     )
@@ -125,7 +131,6 @@ def pattern_group_repeat(spark: SparkSession, tables_dir: str, length: int = 3,
         length=length,
         within_ms=within_ms,
         carry=["first_partition", "first_offset", "first_pos"],
-        bucket_ms=patterns.WIDTH,
     )
     return chains.select(
         "pageId", "first_partition", "first_offset", "first_pos", "repeats", "start_logTime", "end_logTime"
@@ -135,7 +140,7 @@ def pattern_group_repeat(spark: SparkSession, tables_dir: str, length: int = 3,
 def _timed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = without_topic(
         flat_topic(spark, tables_dir)
-        .where(windows.is_timed(F.col("logTime")))
+        .where("logTime IS NOT NULL")
         .select("topic", "partition", "offset", "pos", "pageId", "transactionType", "duration", "logTime")
     )
     return staged_page_rows(spark, rows, "page_events")
@@ -157,7 +162,7 @@ def slow_interaction() -> Column:
 def pattern_followed_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A page load followed by the next slow interaction on the page."""
     return patterns.followed_by(
-        _timed_events(spark, tables_dir), of_type(PAGE_LOAD), slow_interaction(), bucket_ms=patterns.WIDTH
+        _timed_events(spark, tables_dir), of_type(PAGE_LOAD), slow_interaction()
     )
 
 
@@ -165,7 +170,6 @@ def pattern_not_followed_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As followed-by, discarding matches with a route change in between."""
     return patterns.followed_by(
         _timed_events(spark, tables_dir), of_type(PAGE_LOAD), slow_interaction(), forbidden=of_type(ROUTE_CHANGE),
-        bucket_ms=patterns.WIDTH,
     )
 
 
@@ -173,7 +177,6 @@ def pattern_within(spark: SparkSession, tables_dir: str, within_ms: int = patter
     """Followed-by matches whose B comes less than a minute after A."""
     return patterns.followed_by(
         _timed_events(spark, tables_dir), of_type(PAGE_LOAD), slow_interaction(), within_ms=within_ms,
-        bucket_ms=patterns.WIDTH,
     )
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from pagepulse.operators import unpack as U
 from pagepulse.operators import windows
-from pagepulse.operators import patterns
-from pagepulse.plans.alerts import alerts_from_matches, slow_matches, staged_page_rows, timed_interactions
+from pagepulse.plans.alerts import alerts_from_matches, slow_matches, timed_interactions, with_slow_pages_only
 from pagepulse.plans.common import (
     TOPIC_KEYS,
     archive_messages,
     assessed_topic,
     fresh_dir,
+    split_rejects,
     write_table,
 )
 
@@ -33,7 +33,7 @@ def read_archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _archive_flat(spark: SparkSession, tables_dir: str, details: bool) -> DataFrame:
     assessed = U.assess(archive_messages(spark, tables_dir))
-    flat = U.flat_transactions(assessed, ARCHIVE_KEYS, details=details)
+    flat = U.flat_with_rejects(assessed, ARCHIVE_KEYS, details=details)
     return (
         flat.withColumn("source", F.col("archive_file"))
         .withColumn("partition", F.lit(-1))
@@ -44,12 +44,12 @@ def _archive_flat(spark: SparkSession, tables_dir: str, details: bool) -> DataFr
 
 
 def _topic_flat(spark: SparkSession, tables_dir: str, details: bool) -> DataFrame:
-    flat = U.flat_transactions(assessed_topic(spark, tables_dir), TOPIC_KEYS, details=details)
+    flat = U.flat_with_rejects(assessed_topic(spark, tables_dir), TOPIC_KEYS, details=details)
     return flat.withColumn("source", F.lit("")).withColumn("_from_archive", F.lit(0)).drop("topic")
 
 
 def backfill_flat(spark: SparkSession, tables_dir: str, details: bool = False) -> DataFrame:
-    """Flat transactions of good topic and archive messages, copies present.
+    """Flat transactions and bad messages of topic and archive together.
 
     Archive rows use partition -1, offset = record number and the spool file
     as ``source``; topic rows have source ''.
@@ -57,20 +57,16 @@ def backfill_flat(spark: SparkSession, tables_dir: str, details: bool = False) -
     return _topic_flat(spark, tables_dir, details).unionByName(_archive_flat(spark, tables_dir, details))
 
 
-def archive_backfill_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Page counts per window over topic and archive messages together."""
-    rows = backfill_flat(spark, tables_dir).select("pageId", "logTime", *SOURCE_KEYS, "pos")
-    counts = windows.tumble_counts(rows, ["pageId"])
-    return write_table(counts, f"{fresh_dir(spark, 'backfill_counts')}/counts")
+def archive_backfill_page_counts(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Page counts per window over topic and archive messages; bad messages of both go to the quarantine."""
+    base = base or fresh_dir(spark, "backfill_counts")
+    found = backfill_flat(spark, tables_dir).select(*SOURCE_KEYS, "reason", "message", "pageId", "logTime")
+    return write_table(windows.tumble_counts(split_rejects(found, base), ["pageId"]), f"{base}/counts")
 
 
-def archive_backfill_slow_page_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The slow-page rule over topic and archive interactions together."""
-    rows = timed_interactions(backfill_flat(spark, tables_dir, details=True)).select(
-        "source", "_from_archive", "partition", "offset", "pos", "pageId", "logTime", "duration",
-        "browserTime", "sessionId", "page_json",
-    )
-    staged = staged_page_rows(spark, rows, "backfill_interactions")
-    matches = slow_matches(staged, order=BACKFILL_ORDER, distinct=False, bucket_ms=patterns.WIDTH)
-    alerts = alerts_from_matches(matches, extra=["source"])
-    return write_table(alerts, f"{fresh_dir(spark, 'backfill_alerts')}/alerts")
+def archive_backfill_slow_page_alerts(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """The slow-page rule over topic and archive interactions; bad messages of both go to the quarantine."""
+    base = base or fresh_dir(spark, "backfill_alerts")
+    found = with_slow_pages_only(backfill_flat(spark, tables_dir, details=True))
+    matches = slow_matches(timed_interactions(split_rejects(found, base)), order=BACKFILL_ORDER, distinct=False)
+    return write_table(alerts_from_matches(matches, extra=["source"]), f"{base}/alerts")

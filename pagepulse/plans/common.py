@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagepulse.operators import unpack as U
-from pagepulse.operators.dedupe import distinct_records
 from pagepulse.session import configure, work_dir
 from pagepulse.sources.archive import read_archive
 from pagepulse.sources.topic import decode_records, read_topic_archive
@@ -17,39 +17,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def few_splits(df: DataFrame) -> bool:
-    """Fewer input splits than the cluster has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
 def unique_records(scan: DataFrame, keys: list[str]) -> DataFrame:
-    """Records of a Parquet scan with redelivered copies dropped.
+    """Records of a source with redelivered copies dropped.
 
-    A large input keeps its splits and drops copies through the written
-    census of repeated keys (``operators.dedupe``), without shuffling
-    records. A small input with few splits is hash-spread by key over the
-    cores instead, and the same shuffle de-duplicates it.
+    One shuffle by record brings copies together and deals the messages out
+    evenly, whatever the size or layout of the input files, so the costly
+    parse that follows keeps every core busy and nothing later has to look
+    for copies again.
     """
-    if few_splits(scan):
-        cores = scan.sparkSession.sparkContext.defaultParallelism
-        return scan.repartition(cores * 2, *keys).dropDuplicates(keys)
-    return distinct_records(scan, keys)
-
-
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-spread an input that has fewer splits than the cluster has cores.
-
-    Unpacking is CPU-bound and runs where a split is read, so a table stored
-    as a few large row groups would leave most cores idle. Large inputs have
-    plenty of splits and are left as they are (no shuffle).
-    """
-    if few_splits(df):
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism * 2, *keys)
-    return df
+    return scan.repartition(*keys).dropDuplicates(keys)
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded topic records, a redelivered copy once (see ``dedupe``)."""
+    """Decoded topic records, a redelivered copy once."""
     configure(spark)
     scan = read_topic_archive(spark, table_path(tables_dir, "rum_messages"))
     return decode_records(unique_records(scan, TOPIC_KEYS))
@@ -82,3 +62,23 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, name)
+
+
+def split_rejects(rows: DataFrame, base: str) -> DataFrame:
+    """Write unpacked rows and bad messages in one pass; return the rows, read back.
+
+    ``rows`` comes from ``unpack.flat_with_rejects``. The bad messages form
+    the quarantine, which ``read_quarantine`` reads.
+    """
+    rows.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(f"{base}/messages")
+    return _unpacked(rows, base).where("NOT rejected").drop("rejected", "reason", "message")
+
+
+def _unpacked(rows: DataFrame, base: str) -> DataFrame:
+    schema = rows.limit(0).withColumn("rejected", F.lit(False)).schema
+    return rows.sparkSession.read.schema(schema).parquet(f"{base}/messages")
+
+
+def read_quarantine(spark: SparkSession, base: str, keys: list[str]) -> DataFrame:
+    """Bad messages, with the reason, that a job kept aside under its folder ``base``."""
+    return spark.read.parquet(f"{base}/messages").where(F.col("rejected").cast("boolean")).select(*keys, "reason", "message")

@@ -13,9 +13,9 @@ from pagepulse.plans.common import (
     assessed_topic,
     flat_topic,
     fresh_dir,
+    read_quarantine,
     without_topic,
     topic_messages,
-    write_table,
 )
 
 
@@ -38,13 +38,22 @@ def read_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_messages(spark, tables_dir)
 
 
-def quarantine_bad_messages(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
-    """Bad topic records with the first reason that applies; written as the
-    quarantine table and read back."""
-    bad = without_topic(U.quarantine(assessed_topic(spark, tables_dir), TOPIC_KEYS))
-    if not write:
-        return bad
-    return write_table(bad, f"{fresh_dir(spark, 'quarantine')}/quarantine")
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Split topic records into good ones, passed on unchanged, and a quarantine of bad ones with a reason.
+
+    Both are written in one pass under ``base``; the quarantine is returned
+    and ``passed_messages`` reads the good records.
+    """
+    base = base or fresh_dir(spark, "quarantine")
+    records = assessed_topic(spark, tables_dir).drop(U.OBJECTS)
+    records.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(f"{base}/messages")
+    return read_quarantine(spark, base, ["partition", "offset"])
+
+
+def passed_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Good topic records that ``quarantine_bad_messages`` passed on."""
+    records = spark.read.parquet(f"{base}/messages").where(~F.col("rejected").cast("boolean"))
+    return records.drop("rejected", "reason")
 
 
 def envelope_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,15 +107,18 @@ def unpack_messages_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def read_unpacked_events(spark: SparkSession, base: str) -> DataFrame:
     """The transaction, span and error tables of an unpacked folder."""
-    tables = [
-        spark.read.parquet(f"{base}/kind={kind}").select(*OUT, F.lit(kind).alias("kind"), "pos", "event_json")
-        for kind in ("transaction", "span", "error")
-    ]
-    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+    events = _unpacked(spark, base).where(F.col("kind").isin("transaction", "span", "error"))
+    return events.select(*OUT, "kind", "pos", "event_json")
 
 
 def read_unpacked_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.parquet(f"{base}/kind=rejected").select(*OUT, "reason", "message")
+    return _unpacked(spark, base).where("kind = 'rejected'").select(*OUT, "reason", "message")
+
+
+def _unpacked(spark: SparkSession, base: str) -> DataFrame:
+    """All unpacked tables; a kind that never occurred has no folder and no rows."""
+    schema = "partition int, offset long, pos int, event_json string, reason string, message string, kind string"
+    return spark.read.schema(schema).parquet(base)
 
 
 OUT = ["partition", "offset"]

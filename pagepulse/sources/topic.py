@@ -56,17 +56,6 @@ def read_topic_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def read_topic_records(spark: SparkSession, path: str) -> DataFrame:
-    """Decoded topic records, a redelivered copy counted once.
-
-    Copies share (topic, partition, offset) and are identical; only the
-    records whose coordinates repeat are grouped (``operators.dedupe``).
-    """
-    from pagepulse.operators.dedupe import distinct_records
-
-    return decode_records(distinct_records(read_topic_archive(spark, path), COORDINATES))
-
-
 def stream_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Topic records replayed from Parquet files as a stream (same schema as Kafka)."""
     reader = spark.readStream.schema(RECORD_SCHEMA)
@@ -87,7 +76,7 @@ def kafka_stream_options(brokers: str, topic: str, group: str | None = None,
         "kafka.bootstrap.servers": brokers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     if min_partitions:
         opts["minPartitions"] = str(min_partitions)

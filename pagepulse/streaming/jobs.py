@@ -205,7 +205,12 @@ def alerts_to_bulk_files(alerts: DataFrame, index: str, base: str, checkpoint: s
     return _start(lines.writeStream.outputMode("append").foreachBatch(sink), checkpoint, available_now)
 
 
-def console(df: DataFrame, checkpoint: str, num_rows: int = 20, available_now: bool = True) -> StreamingQuery:
-    """Print each micro-batch's new rows to standard output (append mode)."""
-    writer = df.writeStream.outputMode("append").format("console").option("numRows", num_rows).option("truncate", "false")
-    return _start(writer, checkpoint, available_now)
+def console(df: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Print every new row of each micro-batch to standard output (append mode), one partition at a time."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}: {', '.join(batch.columns)}")
+        for row in batch.toLocalIterator():
+            print(*row, sep=" | ")
+
+    return _start(df.writeStream.outputMode("append").foreachBatch(show), checkpoint, available_now)

@@ -109,6 +109,8 @@ def as_text(v, default=""):
 
 def _number_to_long(v, lo, hi, default, integer_rule):
     if isinstance(v, int):
+        if lo == LONG_MIN:
+            return max(lo, min(hi, v))
         return v if lo <= v <= hi else default
     d = Decimal(v)
     if d.is_nan():

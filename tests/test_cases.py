@@ -149,8 +149,7 @@ def test_plan_shapes(spark):
     from pagepulse.plans.common import flat_topic
 
     flat_plan = _plan(flat_topic(spark, folder))
-    # a single small split: the only shuffle spreads it by record key and
-    # drops copies in the same exchange
+    # the only shuffle deals messages out by record and drops copies
     assert flat_plan.count("Exchange hashpartitioning") <= 1
     assert "BatchEvalPython" not in flat_plan and "ArrowEvalPython" not in flat_plan
     # a filter on unpacked columns must not repeat the message parse
@@ -160,7 +159,7 @@ def test_plan_shapes(spark):
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in scan or "value:binary" in scan
 
 
-def test_out_of_range_log_time_is_untimed(spark):
+def test_out_of_range_log_time_has_order_but_no_window(spark):
     big = 9223372036854775807
     msgs = ['{"transaction":{"type":"user-interaction","duration":300}}\n{"logTime":%d}' % t for t in (big, big, big, 5)]
     flat = U.flat_transactions(_assess(spark, msgs), KEYS).withColumn("pageId", F.lit("p"))
@@ -170,21 +169,71 @@ def test_out_of_range_log_time_is_untimed(spark):
     timed = windows.assign_event_time(flat).orderBy("offset").collect()
     assert [r.timed for r in timed] == [False, False, False, True]
     assert windows.tumble_counts(flat, ["pageId"]).count() == 1
-    assert slow_matches(flat).count() == 0
+    assert slow_matches(flat).count() == 1
 
 
-def test_census_dedupe_single_scan(spark):
-    from pagepulse.operators.dedupe import distinct_records
-    from pagepulse.sources.topic import COORDINATES, read_topic_archive
+def test_a_stray_log_time_does_not_widen_a_busy_pages_buckets(spark):
+    from pagepulse.operators import patterns
 
-    folder = data_dir("odd")
-    scan = read_topic_archive(spark, f"{folder}/rum_messages.parquet")
-    got = distinct_records(scan, COORDINATES)
-    plan = _plan(got)
-    assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
-    rows = got.collect()
-    assert len(rows) == len({(r.topic, r.partition, r.offset) for r in rows})
-    assert sorted(map(repr, rows)) == sorted(map(repr, scan.distinct().collect()))
+    busy = spark.range(3000).select(F.lit("home").alias("pageId"), (F.col("id") * 20_000 + 1_772_409_600_000).alias("logTime"))
+    rows = busy.union(spark.sql("SELECT 'home', 5L"))
+    largest = patterns.with_bucket(rows, patterns.DEFAULT_BUCKET_MS).groupBy("pageId", patterns.BUCKET).count().agg(F.max("count")).first()[0]
+    assert largest <= 15
+
+
+def test_line_with_text_after_its_object_is_rejected(spark):
+    msgs = ['{"a":1},0]', '{"a":1},0] junk', '{"a":1} {"b":2}', '{"a":1}']
+    assert [r.reason for r in _assess(spark, msgs).orderBy("offset").collect()] == ["bad_json"] * 3 + [None]
+
+
+def test_large_integers_clamp_and_odd_number_text_is_unreadable(spark):
+    from pagepulse.functions.values import as_double, as_long
+
+    values = spark.createDataFrame([(v,) for v in ("-12345678901234567890", '"12d"', '"NaN"', '"Infinity"', '" 1.5e1 "')], "j string")
+    v = F.parse_json("j")
+    rows = values.select(as_long(v, 7), as_double(v, 7.0)).collect()
+    assert rows[0][0] == -9223372036854775808
+    assert [r[1] for r in rows[1:]] == [7.0, 7.0, 7.0, 15.0]
+
+
+def test_long_message_unpacks_every_record_with_its_context(spark):
+    message = "\n".join(['{"transaction":{"type":"t%d"}}' % i for i in range(4000)] + ['{"logTime":9}'])
+    rows = U.flat_transactions(_assess(spark, [message]), KEYS)
+    assert rows.where("logTime = 9 AND transactionType = concat('t', pos)").count() == 4000
+
+
+def test_batch_jobs_keep_bad_messages_in_a_quarantine(spark, tmp_path):
+    from pagepulse.plans import alerts, backfill, unpacking
+    from pagepulse.plans.common import read_quarantine
+
+    folder, keys = data_dir("sf0.001"), ["partition", "offset"]
+    bad = sorted(map(tuple, unpacking.quarantine_bad_messages(spark, folder, base=f"{tmp_path}/q").collect()), key=repr)
+    passed, records = unpacking.passed_messages(spark, f"{tmp_path}/q"), unpacking.read_topic_records(spark, folder)
+    assert bad and passed.columns == records.columns
+    assert passed.count() == records.count() - len(bad) and passed.exceptAll(records).isEmpty()
+    archive = backfill.read_archive_messages(spark, folder).where("reason IS NOT NULL").count()
+    jobs = [activity.page_activity_counts, alerts.slow_page_alerts, backfill.archive_backfill_page_counts, backfill.archive_backfill_slow_page_alerts]
+    for i, job in enumerate(jobs):
+        job(spark, folder, base=f"{tmp_path}/{i}")
+        found = read_quarantine(spark, f"{tmp_path}/{i}", keys)
+        assert sorted(map(tuple, found.where("partition >= 0").collect()), key=repr) == bad
+        assert found.where("partition < 0").count() == (archive if i > 1 else 0)
+
+
+def test_repeated_records_are_dropped_by_one_plan_for_any_input(spark, tmp_path):
+    from pagepulse.plans.common import TOPIC_KEYS, unique_records
+    from pagepulse.sources.topic import read_topic_archive
+
+    scan = read_topic_archive(spark, f"{data_dir('odd')}/rum_messages.parquet")
+    scan.repartition(40).write.parquet(f"{tmp_path}/many")
+    many = read_topic_archive(spark, f"{tmp_path}/many")
+    got, plans = [], []
+    for source in (scan, many):
+        unique = unique_records(source, TOPIC_KEYS)
+        got.append(sorted(map(repr, unique.collect())))
+        plans.append([line.split("(")[0].split("[")[0].strip(" :+-*") for line in _plan(unique).splitlines()])
+    assert got[0] == got[1] == sorted(map(repr, scan.distinct().collect()))
+    assert [p for p in plans[0] if "Exchange" in p] == [p for p in plans[1] if "Exchange" in p]
 
 
 def test_view_scanned_by_name(spark):

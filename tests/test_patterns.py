@@ -199,25 +199,15 @@ def test_group_repeat_property(spark, ui):
 
 @settings(max_examples=15, deadline=None)
 @given(events_strategy)
-def test_adaptive_widths_property(spark, events):
-    """Per-page widths from the data (tiny row target: many buckets)."""
+def test_shortest_buckets_property(spark, events):
+    """Buckets as short as the pattern's bound."""
     ui = [e for e in events if e[3] == "user-interaction"]
     df = _frame(spark, ui)
-    widths = patterns.page_bucket_widths(df, min_ms=60_000, target_rows=2)
-    rows = patterns.attach_widths(df, widths, default_ms=600_000)
-    got = {(r.offset, r.first_offset) for r in slow_matches(rows, bucket_ms=patterns.WIDTH).collect()}
+    got = {(r.offset, r.first_offset) for r in slow_matches(df, bucket_ms=60_000).collect()}
     assert got == _brute_matches(ui)
-    numbered = patterns.number_rows(rows, {"seq": None}, bucket_ms=patterns.WIDTH).collect()
+    numbered = patterns.number_rows(df, {"seq": None}, bucket_ms=60_000).collect()
     pages = {}
     for i, e in enumerate(ui):
         pages.setdefault(e[0], []).append((e[1], i))
     want = {i: n for seq in pages.values() for n, (_, i) in enumerate(sorted(seq), 1)}
     assert {r.offset: r.seq for r in numbered} == want
-
-
-def test_widths_shrink_for_busy_pages(spark):
-    rows = [("hot", T0 + i * 10, 0, i, 0, 300, "user-interaction") for i in range(2000)]
-    rows += [("quiet", T0 + i * 1_000_000, 0, 10_000 + i, 0, 300, "user-interaction") for i in range(5)]
-    df = spark.createDataFrame(rows, SCHEMA)
-    w = {r.pageId: r[patterns.WIDTH] for r in patterns.page_bucket_widths(df, min_ms=1000, target_rows=100).collect()}
-    assert w["hot"] == 1000 and w["quiet"] > w["hot"] * 100

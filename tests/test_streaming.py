@@ -97,7 +97,7 @@ def test_stream_alerts_equal_batch(spark):
     topic.n = 1
     topic.add([_sentinel()], partition=999, offsets=[0])
     got = _alert_stream_rows(spark, topic.stream(), topic.dir)
-    want = {(r.pageId, r.partition, r.offset, r.pos, r.logTime) for r in alerts.slow_page_alerts(spark, folder, write=False).collect()}
+    want = {(r.pageId, r.partition, r.offset, r.pos, r.logTime) for r in alerts.slow_page_alerts(spark, folder).collect()}
     assert got == want
 
 
@@ -121,7 +121,7 @@ def test_stateless_streams_restart_exactly_once(spark):
     run()  # a restart with nothing new writes nothing
 
     q = X.read_appended(spark, f"{base}/q").drop("topic")
-    assert sorted(q.collect()) == sorted(unpacking.quarantine_bad_messages(spark, folder, write=False).collect())
+    assert sorted(q.collect()) == sorted(unpacking.quarantine_bad_messages(spark, folder).collect())
     tx = X.read_appended(spark, f"{base}/u/transactions").drop("topic")
     want = unpacking.explode_transactions(spark, folder).count()
     assert tx.count() == want == tx.select("partition", "offset", "pos").distinct().count()
