@@ -193,10 +193,9 @@ def _verified(pairs: DataFrame, points: DataFrame, sets: _Sets, percent: int) ->
     return staged(full.where(_similar(overlap, F.size("set_a"), F.size("set_b"), percent)).select("a", "b"), "jaccard_links")
 
 
-def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+def _still_apart(members: DataFrame, found: DataFrame) -> DataFrame:
     """Members, with their component, of buckets that links have not joined into one."""
-    found = connected_components(links).toDF("set_id", "component")
-    members = members.select("bucket", "set_id").join(found, "set_id", "left")
+    members = members.select("bucket", "set_id").join(found.toDF("set_id", "component"), "set_id", "left")
     members = members.withColumn("component", F.coalesce("component", "set_id"))
     split = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
     # The two members of a bucket of two have been compared.
@@ -287,11 +286,16 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     texts = _Sets(docs, sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), width)
     points = staged(texts.describe(_ends(met), "point"), "jaccard_points")
     links = _verified(met.select("a", "b").distinct(), points, texts, percent)
-    apart = _still_apart(members, links)
-    links = links.union(_verified(_pivot_pairs(apart), points, texts, percent))
-    apart = _still_apart(apart, links).join(points, "set_id")
-    links = links.union(_verified(_leaf_pairs(apart, percent), points, texts, percent))
     found = connected_components(links)
+    apart = _still_apart(members, found)
+    more = _verified(_pivot_pairs(apart), points, texts, percent)
+    if not more.isEmpty():
+        links = links.union(more)
+        found = connected_components(links)
+        apart = _still_apart(apart, found)
+    more = _verified(_leaf_pairs(apart.join(points, "set_id"), percent), points, texts, percent)
+    if not more.isEmpty():
+        found = connected_components(links.union(more))
 
     whole = sets.join(found.toDF("set_id", "component"), "set_id", "left")
     whole = whole.withColumn("component", F.coalesce("component", "set_id"))

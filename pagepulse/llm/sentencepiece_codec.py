@@ -168,6 +168,7 @@ def read_model(tokenizer_dir: str | None = None) -> bytes:
 
 def _round_trip(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "true"
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 rows = batch.slice(at, TEXTS_AT_ONCE)

@@ -100,6 +100,7 @@ class TokenFileReader:
 
 def _write_partition(folder: str, tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
         encoder = word_encoder(tokenizer_json)
         end = end_id.to_bytes(4, "little")
         store, root = fs.FileSystem.from_uri(folder)
