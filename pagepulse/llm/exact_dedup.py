@@ -18,8 +18,11 @@ from pagepulse.llm.tables import read_table, staged
 from pagepulse.session import work_dir
 
 ASCII_SPACE = " \t\n\x0b\f\r"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else each partition's store reserves several megabytes of disk however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def compared_text(text: Column) -> Column:
@@ -39,8 +42,9 @@ def _best(length: str, doc_id: str, row: str) -> Column:
 def digest_state(digests: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Run the stream over all digest files in ``path`` that ``checkpoint`` has not seen; return its state."""
     spark = digests.sparkSession
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         seen = spark.readStream.schema(digests.schema).parquet(path)
         state = seen.groupBy("digest").agg(F.count("*").alias("n"), F.max(_best("length", "doc_id", "row")).alias("best"))
@@ -48,10 +52,11 @@ def digest_state(digests: DataFrame, path: str, checkpoint: str) -> DataFrame:
         query.trigger(availableNow=True).start().awaitTermination()
         stored = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     return stored.toDF("digest", "group_size", "best")
 
 
