@@ -64,7 +64,8 @@ class LanguageModel:
         """Places and values of a text's TF-IDF vector of length one, and the bias."""
         places = np.flatnonzero(counts)
         values = np.log1p(counts[places]) * self.idf[places]
-        return np.r_[places, BUCKETS], np.r_[values / max(np.linalg.norm(values), 1e-12), 1.0]
+        values = np.r_[values / max(np.linalg.norm(values), 1e-12), 1.0]
+        return np.r_[places, BUCKETS].astype(np.int32), values.astype(np.float32)
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
         places, values = self.vector(counts)
@@ -108,15 +109,18 @@ def fit(texts: list[str], languages: list[str], idf: np.ndarray, seed: int = 7)
     """Train on labelled texts, a fifth of which only set the temperature."""
     names = sorted(set(languages))
     model = LanguageModel(names, idf, np.zeros((BUCKETS + 1, len(names))))
-    rows = [(counts, names.index(name)) for text, name in zip(texts, languages) if (counts := ngram_counts(text)) is not None]
+    rows = [
+        (*model.vector(counts), names.index(name))
+        for text, name in zip(texts, languages)
+        if (counts := ngram_counts(text)) is not None
+    ]
     random = np.random.default_rng(seed)
     random.shuffle(rows)
     held_back, rows = rows[: len(rows) // 5], rows[len(rows) // 5 :]
     z, n = np.zeros_like(model.weights), np.zeros_like(model.weights)
-    vectors = [(*model.vector(counts), label) for counts, label in rows]
     for _ in range(EPOCHS):
-        for i in random.permutation(len(vectors)):
-            places, values, label = vectors[i]
+        for i in random.permutation(len(rows)):
+            places, values, label = rows[i]
             z_here, n_here = z[places], n[places]
             weights = _leader(z_here, n_here)
             error = _softmax(values @ weights)
@@ -127,8 +131,8 @@ def fit(texts: list[str], languages: list[str], idf: np.ndarray, seed: int = 7)
             n[places] = n_here + gradient**2
     model.weights = _leader(z, n)
     if held_back:
-        scores = np.array([model.scores(counts) for counts, _ in held_back])
-        labels = [label for _, label in held_back]
+        scores = np.array([values @ model.weights[places] for places, values, _ in held_back])
+        labels = [label for *_, label in held_back]
         loss = lambda t: -np.log(_softmax(scores / t)[range(len(labels)), labels] + 1e-12).mean()
         model.temperature = float(min(np.geomspace(0.05, 20, 121), key=loss))
     return model
