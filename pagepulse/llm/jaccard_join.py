@@ -31,11 +31,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagepulse.llm.components import connected_components
-from pagepulse.llm.tables import id_list, read_table, staged, without_ids
+from pagepulse.llm.tables import id_list, in_pieces, read_table, staged, without_ids
 from pagepulse.llm.wordhash import mix, shingle_hashes, word_hashes
 
 GROUPS = 128  # coordinates of a point
 LEAF_POINTS = 64  # points in a leaf of the index
+TEXTS_FOR_BUCKETS = 2_000  # texts whose bucket memberships are worked out together
+TEXTS_DESCRIBED = 500  # texts whose points or shingles are passed on together
 
 _BUCKET_ROWS = "bucket long, doc_id long, peer_id long, n_shingles long, set_id binary"
 
@@ -90,7 +92,7 @@ def _bucket_rows(width: int, percent: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches, TEXTS_FOR_BUCKETS):
             ids = batch.column("doc_id").to_numpy()
             sizes, set_ids, keys, owners = [], [], [], []
             seen: set[bytes] = set()
@@ -129,7 +131,7 @@ def _described(width: int, kind: str):
     """The point or the shingles of each text, with the id of its set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches, TEXTS_DESCRIBED):
             set_ids, values = [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), width)
