@@ -131,6 +131,30 @@ def number_rows(
     return out
 
 
+def with_previous(
+    rows: DataFrame,
+    value: str,
+    name: str,
+    key: str = "pageId",
+    order: list[str] | None = None,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    log_time: str = "logTime",
+) -> DataFrame:
+    """Add ``name``, the non-null ``value`` of the key's row before this one in ``order``; null on the first row.
+
+    The first row of each (key, bucket) takes the last value of the key's
+    bucket before, from a summary with one row per (key, bucket).
+    """
+    order = order or ORDER
+    base = with_bucket(rows, bucket_ms, log_time).repartition(F.col(key), F.col(BUCKET))
+    inside = Window.partitionBy(key, BUCKET).orderBy(*order)
+    local = base.withColumn("_inside", F.lag(value).over(inside))
+    lasts = base.groupBy(key, BUCKET).agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy(key).orderBy(BUCKET))
+    joined = local.join(lasts.select(key, BUCKET, before.alias("_before")), [key, BUCKET])
+    return joined.select(*rows.columns, F.coalesce("_inside", "_before").alias(name))
+
+
 def next_of_kind(
     rows: DataFrame,
     kinds: dict[str, Column],

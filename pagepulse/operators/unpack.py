@@ -201,6 +201,31 @@ def all_events(assessed: DataFrame, keys: list[str], with_rejects: bool = False)
     return out
 
 
+def page_records(assessed: DataFrame, keys: list[str]) -> DataFrame:
+    """Every transaction and non-null span and error, with the page and session it belongs to.
+
+    One row per record: keys, kind, pos, sessionId, pageId, logTime, recordType
+    (``type``) and duration, and for errors the exception's type and message.
+    """
+    per_kind = [_tagged(k, "pos") for k in env.RECORD_KINDS]
+    message = F.struct(env.context(F.col(OBJECTS)).alias("ctx"), F.concat(*per_kind).alias("_items"))
+    exploded = assessed.select(*keys, F.inline(good(F.array(message)))).select(*keys, "ctx", F.inline("_items"))
+    extra, body = F.col("ctx.extra"), F.col("body")
+    keep = (F.col("kind") == "transaction") | ~F.coalesce(F.is_variant_null(body), F.lit(False))
+    return exploded.where(keep).select(
+        *keys,
+        "kind",
+        "pos",
+        as_text(at_keys(extra, ["session", "id"])).alias("sessionId"),
+        as_text(at_keys(extra, ["currentPage", "id"])).alias("pageId"),
+        F.col("ctx.log_time").alias("logTime"),
+        as_text(env.member(body, "type")).alias("recordType"),
+        as_long(env.member(body, "duration")).alias("duration"),
+        as_text(at_keys(body, ["exception", "type"])).alias("errorType"),
+        as_text(at_keys(body, ["exception", "message"])).alias("errorMessage"),
+    )
+
+
 FLAT_COLUMNS = ["transactionType", "sessionId", "pageId", "pageUrl", "duration", "logTime"]
 
 

@@ -33,8 +33,9 @@ def slow_matches(
     order: list[str] | None = None,
     distinct: bool = True,
     bucket_ms: int = patterns.DEFAULT_BUCKET_MS,
+    key: str = "pageId",
 ) -> DataFrame:
-    """Slow, no normal, slow, no normal, slow within a minute, per page.
+    """Slow, no normal, slow, no normal, slow within a minute, per page or other ``key``.
 
     Slow and normal are complements, so this is ``length`` adjacent slow
     interactions in the page order, first to last under ``within_ms``.
@@ -45,6 +46,7 @@ def slow_matches(
         filters.is_slow(threshold),
         length=length,
         within_ms=within_ms,
+        key=key,
         order=order,
         first_cols=order,
         distinct=distinct,
@@ -91,11 +93,23 @@ def slow_page_alerts(spark: SparkSession, tables_dir: str, base: str | None = No
     ``base`` is the job's new output folder, by default one under the checkpoint folder.
     """
     base = base or fresh_dir(spark, "slow_page_alerts")
-    found = U.flat_with_rejects(assessed_topic(spark, tables_dir), TOPIC_KEYS, details=True)
-    rows = timed_interactions(split_rejects(with_slow_pages_only(found), base))
+    rows = _good_interactions(spark, tables_dir, base)
     return write_table(alerts_from_matches(slow_matches(rows, distinct=False)), f"{base}/alerts")
 
 
+def slow_page_alerts_by_session(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """The alert job with a sequence per page and session, so that clicks of different users never mix."""
+    base = base or fresh_dir(spark, "slow_page_alerts_by_session")
+    rows = _good_interactions(spark, tables_dir, base).withColumn("visit", F.struct("pageId", "sessionId"))
+    return write_table(alerts_from_matches(slow_matches(rows, distinct=False, key="visit")), f"{base}/alerts")
+
+
+def _good_interactions(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
+    """Timed interactions with alert details, written under ``base`` together with the quarantine."""
+    found = U.flat_with_rejects(assessed_topic(spark, tables_dir), TOPIC_KEYS, details=True)
+    return timed_interactions(split_rejects(with_slow_pages_only(found), base))
+
+
 def key_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page's interactions numbered 1.. in the page order."""
     rows = without_topic(
