@@ -39,6 +39,18 @@ def with_bucket(rows: DataFrame, bucket_ms: int, log_time: str = "logTime") -> D
     return rows.withColumn(BUCKET, whole - F.when(F.col(log_time) % bucket_ms < 0, 1).otherwise(0))
 
 
+def with_parts(rows: DataFrame, within_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS, log_time: str = "logTime") -> DataFrame:
+    """Deal rows to parts so that all rows less than ``within_ms`` before a row are in the part of its bucket.
+
+    A row goes to the part ``_part`` of its own bucket, and near the bucket's
+    end to the next one as well.
+    """
+    spills = F.pmod(F.col(log_time), F.lit(bucket_ms)) >= bucket_ms - within_ms
+    own = F.col(BUCKET)
+    parts = F.when(spills, F.array(own, own + 1)).otherwise(F.array(own))
+    return with_bucket(rows, bucket_ms, log_time).withColumn("_part", F.explode(parts))
+
+
 def consecutive_matches(
     rows: DataFrame,
     predicate: Column,
@@ -65,18 +77,9 @@ def consecutive_matches(
     order = order or ORDER
     first_cols = first_cols or order
     lt = F.col(log_time)
-    base = with_bucket(rows.where(lt.isNotNull()), bucket_ms, log_time).withColumn(
+    parts = with_parts(rows.where(lt.isNotNull()), within_ms, bucket_ms, log_time).withColumn(
         "_hit", F.coalesce(predicate, F.lit(False))
     )
-    spills = F.pmod(lt, F.lit(bucket_ms)) >= bucket_ms - within_ms
-    parts = base.withColumn(
-        "_part",
-        F.explode(
-            F.when(spills, F.array(F.col(BUCKET), F.col(BUCKET) + 1)).otherwise(
-                F.array(F.col(BUCKET))
-            )
-        ),
-    )
     parts = parts.repartition(F.col(key), F.col("_part"))
     if distinct:
         parts = parts.distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from pagepulse.operators import filters
+from pagepulse.operators import filters, patterns
 from pagepulse.operators import unpack as U
 from pagepulse.operators import windows
 from pagepulse.plans import activity
@@ -83,9 +83,9 @@ def flat_to_table(records: DataFrame, table: str, checkpoint: str, available_now
     """Append flattened transactions to the catalog table ``table`` (created
     with their schema), each record once.
 
-    A batch inserts only records the table does not hold yet, looked up in
-    the coordinate range of the batch, so a redelivered record or a batch
-    re-run after a failure adds nothing.
+    A batch inserts only rows the table does not hold yet, looked up in the
+    coordinate range of the batch, so a redelivered record adds nothing and a
+    batch re-run after a failure adds just the rows that were missing.
     """
     flat = U.flat_transactions(U.assess(records), RECORD)
 
@@ -93,7 +93,7 @@ def flat_to_table(records: DataFrame, table: str, checkpoint: str, available_now
         rows = batch.distinct().drop("topic").persist()
         try:
             held = X.rows_in_range(rows, rows.sparkSession.table(table))
-            new = rows.join(held.select("partition", "offset").distinct(), ["partition", "offset"], "left_anti")
+            new = rows.join(held.select("partition", "offset", "pos"), ["partition", "offset", "pos"], "left_anti")
             new.select(*rows.sparkSession.table(table).columns).write.insertInto(table)
         finally:
             rows.unpersist()
@@ -117,10 +117,10 @@ def table_to_parquet(rows: DataFrame, target: str, checkpoint: str, available_no
     return _start(rows.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
-def timed_flat(records: DataFrame, delay: str = DEFAULT_DELAY, details: bool = False) -> DataFrame:
+def timed_flat(records: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Flat transactions with eventTime and the bounded watermark; untimed
     rows are left out so they never move or trip the watermark."""
-    flat = U.flat_transactions(U.assess(records), RECORD, details=details)
+    flat = U.flat_transactions(U.assess(records), RECORD)
     return (
         flat.where(windows.is_timed(F.col("logTime")))
         .withColumn("eventTime", F.timestamp_millis("logTime"))
@@ -176,11 +176,18 @@ def counts_to_text_lines(counts: DataFrame, base: str, checkpoint: str, availabl
 
 def slow_page_alerts(records: DataFrame, delay: str = DEFAULT_DELAY,
                      threshold: int = filters.SLOW_THRESHOLD_MS, within_ms: int = 60_000) -> DataFrame:
-    """Streaming slow-page alerts from per-page state (see ``page_state``)."""
-    rows = timed_flat(records, delay, details=True).where(filters.is_interaction())
-    events = rows.select(*page_state.EVENT_COLUMNS, "eventTime")
+    """Streaming slow-page alerts from the state of each page's last minutes (see ``page_state``).
+
+    Only interactions with a log time move the watermark.
+    """
+    flat = U.flat_transactions(U.assess(records), RECORD, details=True)
+    rows = flat.where(windows.is_timed(F.col("logTime")) & filters.is_interaction())
+    rows = rows.withColumn("clock", page_state.clock_ms(F.col("logTime")))
+    rows = rows.withColumn("eventTime", F.timestamp_millis("clock")).withWatermark("eventTime", delay)
+    parts = patterns.with_parts(rows, within_ms).withColumn("own", F.col("_part") == F.col(patterns.BUCKET))
+    events = parts.select("pageId", F.col("_part").alias("part"), *page_state.EVENT_COLUMNS, "eventTime")
     fn = page_state.detector(threshold=threshold, within_ms=within_ms)
-    return events.groupBy("pageId").applyInPandasWithState(
+    return events.groupBy("pageId", "part").applyInPandasWithState(
         fn, page_state.ALERT_SCHEMA, page_state.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 

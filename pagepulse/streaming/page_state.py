@@ -1,6 +1,11 @@
-"""Per-page state for streaming slow-page alerts.
+"""State for streaming slow-page alerts.
 
-Events arrive out of order within the watermark delay. The state of a page
+A page's events are dealt to parts of a few minutes (``patterns.with_parts``),
+each with a state of its own, so a busy page is spread over many states and
+each stays small. A part also gets the last events of the part before, and
+reports only alerts whose last event is its own.
+
+Events arrive out of order within the watermark delay. The state of a part
 holds the events not yet behind the watermark (``pending``) and the last
 two events already released in order (``tail``). Each call releases pending
 events at or behind the watermark in (logTime, partition, offset, pos)
@@ -9,15 +14,26 @@ event can no longer be preceded by a new one, since later arrivals at or
 behind the watermark are dropped as late, so every alert is emitted once.
 Tail events older than the rule's time bound can never join a match and are
 dropped; the state is removed when nothing is left, and an event-time
-timeout wakes a quiet page to flush and expire.
+timeout wakes a quiet part to flush and expire.
+
+The watermark runs on a clock that follows log times (``clock_ms``). Spark
+starts every watermark at zero and pandas holds no timestamps after 2262, so
+the clock starts in 1944 and slows down after 2201. Log times in the wrong
+unit then neither stop the stream nor lose their order.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+CLOCK_START_MS = -800_000_000_000  # log time at which the clock shows zero
+CLOCK_SLOW_MS = 7_300_000_000_000  # log time from which the clock runs slower
+CLOCK_SLOWER = 16_384  # times
+
 EVENT_COLUMNS = [
-    "pageId", "topic", "partition", "offset", "pos", "logTime", "duration", "browserTime", "sessionId", "page_json",
+    "topic", "partition", "offset", "pos", "logTime", "duration", "browserTime", "sessionId", "page_json", "clock", "own",
 ]
 ALERT_SCHEMA = T.StructType(
     [
@@ -35,16 +51,23 @@ ALERT_SCHEMA = T.StructType(
 STATE_SCHEMA = T.StructType([T.StructField("pending", T.StringType()), T.StructField("tail", T.StringType())])
 
 
+def clock_ms(log_time: Column) -> Column:
+    """The clock's time for a log time: positive, never falling as log times rise, and before 2262."""
+    late = F.greatest(log_time - CLOCK_SLOW_MS, F.lit(0))
+    steady = F.least(log_time, F.lit(CLOCK_SLOW_MS)) - CLOCK_START_MS
+    return F.greatest(steady + F.floor(late / CLOCK_SLOWER), F.lit(1)).cast("bigint")
+
+
 def detector(threshold: int = 200, within_ms: int = 60_000, length: int = 3):
     """The state function for ``applyInPandasWithState``.
 
     Everything it uses is defined inside it, so Spark ships it to Python
     workers by value and they need not import this package.
     """
-    columns = list(EVENT_COLUMNS[1:])
+    columns = list(EVENT_COLUMNS)
     alert_columns = [f.name for f in ALERT_SCHEMA.fields]
-    topic_i, part_i, off_i, pos_i, lt_i, dur_i, bt_i, sid_i, page_i = range(9)
-    integer_fields = {part_i, off_i, pos_i, lt_i, dur_i, bt_i}
+    topic_i, part_i, off_i, pos_i, lt_i, dur_i, bt_i, sid_i, page_i, clock_i, own_i = range(11)
+    integer_fields = {part_i, off_i, pos_i, lt_i, dur_i, bt_i, clock_i}
 
     def order(e):
         return (e[lt_i], e[part_i], e[off_i], e[pos_i])
@@ -70,38 +93,41 @@ def detector(threshold: int = 200, within_ms: int = 60_000, length: int = 3):
                 values = col.tolist()
                 if col.isna().any():
                     values = [None if pd.isna(v) else v for v in values]
+                if c == "own":
+                    values = [bool(v) for v in values]
                 if i in integer_fields:
                     values = [None if v is None else int(v) for v in values]
                 lists.append(values)
             for row in zip(*lists):
                 event = list(row)
                 ident = (event[topic_i], event[part_i], event[off_i], event[pos_i])
-                if ident in seen or event[lt_i] <= watermark:
+                if ident in seen or event[clock_i] <= watermark:
                     continue
                 seen.add(ident)
                 pending.append(event)
 
-        ready = sorted((e for e in pending if e[lt_i] <= watermark), key=order)
-        pending = [e for e in pending if e[lt_i] > watermark]
+        ready = sorted((e for e in pending if e[clock_i] <= watermark), key=order)
+        pending = [e for e in pending if e[clock_i] > watermark]
         alerts = []
         for e in ready:
             tail.append(e)
             if (
-                len(tail) >= length
+                e[own_i]
+                and len(tail) >= length
                 and all(t[dur_i] is not None and t[dur_i] > threshold for t in tail[-length:])
                 and e[lt_i] - tail[-length][lt_i] < within_ms
             ):
                 alerts.append((page, e[part_i], e[off_i], e[pos_i], e[lt_i], e[bt_i], e[sid_i], e[page_i]))
             tail = tail[-(length - 1):]
-        while tail and tail[0][lt_i] <= watermark - within_ms:
+        while tail and tail[0][clock_i] <= watermark - within_ms:
             tail.pop(0)
 
         if pending:
             state.update((json.dumps(pending), json.dumps(tail)))
-            state.setTimeoutTimestamp(max(min(e[lt_i] for e in pending), watermark + 1))
+            state.setTimeoutTimestamp(max(min(e[clock_i] for e in pending), watermark + 1))
         elif tail:
             state.update((json.dumps(pending), json.dumps(tail)))
-            state.setTimeoutTimestamp(max(tail[-1][lt_i] + within_ms, watermark + 1))
+            state.setTimeoutTimestamp(max(tail[-1][clock_i] + within_ms, watermark + 1))
         else:
             state.remove()
         if alerts:

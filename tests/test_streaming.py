@@ -84,6 +84,30 @@ def test_alert_state_lateness(spark):
     assert {(p, t) for p, _, _, _, t in got} == {("p", 5000)}
 
 
+def test_alerts_with_odd_log_times(spark):
+    """Log times before 1970, across parts of a page, and in microseconds."""
+    topic = Topic(spark)
+    micros = 1_700_000_000_000_000
+    times = [-3000, -2000, -1000, 299_000, 299_500, 300_500, micros, micros + 1, micros + 2]
+    topic.add([_message("p", t, 300) for t in times])
+    _alert_stream_rows(spark, topic.stream(), topic.dir)
+    topic.add([_message("q", 2 * micros)])
+    got = _alert_stream_rows(spark, topic.stream(), topic.dir)
+    assert sorted(t for *_, t in got) == [-1000, 300_500, micros + 2]
+
+
+def test_table_insert_completes_a_partial_batch(spark):
+    topic = Topic(spark)
+    message = "\n".join([json.dumps({"transaction": {"type": "page-load"}})] * 3 + ['{"logTime": 5}'])
+    topic.add([message])
+    flat = jobs.U.flat_transactions(jobs.U.assess(spark.read.parquet(f"{topic.dir}/in/*").selectExpr(
+        "topic", "partition", "offset", "CAST(value AS STRING) AS message")), jobs.RECORD).drop("topic")
+    # What an insert that failed half-way can leave behind.
+    flat.where("pos = 1").write.option("path", f"{topic.dir}/table").saveAsTable("partly_inserted")
+    jobs.flat_to_table(topic.stream(), "partly_inserted", f"{topic.dir}/chk").awaitTermination()
+    assert sorted(r.pos for r in spark.table("partly_inserted").collect()) == [0, 1, 2]
+
+
 def _sentinel():
     # a far-future interaction on a page of its own; it closes every window
     return _message("__end__", 7258118400000, 0)
