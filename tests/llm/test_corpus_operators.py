@@ -124,6 +124,21 @@ def test_shared_passages_are_found_and_clean_texts_left_alone(docs, rows):
     assert passage_dedup.repeated_passages(docs.limit(0)).isEmpty()
 
 
+def _passages(spark, texts):
+    found = passage_dedup.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
+    return found, {i for r in found for i in (r.doc_id, r.match_id)}
+
+
+def test_passages_around_a_frequent_line_are_found(spark):
+    rng = random.Random(7)
+    line = _text(rng, 36)
+    texts = [f"{_text(rng, 60)} {line} {_text(rng, 60)}"]
+    for _ in range(40):
+        passage = f"{_text(rng, 7)} {line} {_text(rng, 7)}"
+        texts += [f"{_text(rng, 60)} {passage} {_text(rng, 60)}" for _ in range(2)]
+    assert _passages(spark, texts)[1] == set(range(1, 81))
+
+
 def test_exact_copies_match_brute_force(docs, rows):
     groups = defaultdict(list)
     for doc_id, text, *_ in rows:
