@@ -139,6 +139,14 @@ def test_passages_around_a_frequent_line_are_found(spark):
     assert _passages(spark, texts)[1] == set(range(1, 81))
 
 
+def test_longest_range_at_the_threshold_is_a_passage():
+    own = np.arange(100, 156, dtype=np.int32)
+    other = np.delete(own, [*range(9, 14), *range(23, 28)])
+    assert passage_dedup.shared_passages(own, other, 46, 80) == [(0, 56, 46 / 56)]
+    apart = np.r_[own, np.arange(1000, 1060, dtype=np.int32), own]
+    assert passage_dedup.shared_passages(apart, own, 46, 80) == [(0, 56, 1.0), (116, 172, 1.0)]
+
+
 def test_exact_copies_match_brute_force(docs, rows):
     groups = defaultdict(list)
     for doc_id, text, *_ in rows:
