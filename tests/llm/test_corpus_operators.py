@@ -147,6 +147,17 @@ def test_longest_range_at_the_threshold_is_a_passage():
     assert passage_dedup.shared_passages(apart, own, 46, 80) == [(0, 56, 1.0), (116, 172, 1.0)]
 
 
+def test_edited_passages_at_the_threshold_are_found(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(300):
+        words = _text(rng, 50).split()
+        edited, at = list(words), rng.randrange(5, 40)
+        edited[at] = edited[at + 4] = "changed"  # 37 of 46 shingles stay
+        texts += [" ".join([_text(rng, 60), *passage, _text(rng, 60)]) for passage in (words, edited)]
+    assert len(_passages(spark, texts)[1]) >= 0.95 * len(texts)
+
+
 def test_exact_copies_match_brute_force(docs, rows):
     groups = defaultdict(list)
     for doc_id, text, *_ in rows:
