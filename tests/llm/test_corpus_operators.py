@@ -158,6 +158,13 @@ def test_edited_passages_at_the_threshold_are_found(spark):
     assert len(_passages(spark, texts)[1]) >= 0.95 * len(texts)
 
 
+def test_every_copy_within_a_document_is_found(spark):
+    rng = random.Random(9)
+    passage = _text(rng, 60)
+    found, _ = _passages(spark, [passage, " ".join([passage, _text(rng, 200), passage, _text(rng, 200), passage])])
+    assert sorted((r.doc_id, r.first_word, r.end_word) for r in found) == [(1, 0, 60), (1, 260, 320), (1, 520, 580)]
+
+
 def test_exact_copies_match_brute_force(docs, rows):
     groups = defaultdict(list)
     for doc_id, text, *_ in rows:
