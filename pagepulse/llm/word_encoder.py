@@ -21,7 +21,9 @@ class CachedEncoder:
 
     ``cut`` returns a text's parts in order; the ids of a text must be the ids
     of its parts, one after the other. If ``ends`` is given, these characters
-    at the end of a part, after a letter or digit, are encoded apart as well.
+    at the end of a part, after a letter or digit, are encoded apart as well;
+    letters that the tokenizer turns into a letter and a mark do not count,
+    because the mark joins the characters after it.
     Parts joined by ``between`` must encode like the parts alone, with the one
     id of ``between`` in between. Ids come as little-endian unsigned 32-bit
     integers.
@@ -33,6 +35,7 @@ class CachedEncoder:
         self.ends = ends
         self.between = between
         self.known: dict[str, bytes] = {}
+        self.closing: dict[str, bool] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         parts = [self.cut(text or "") for text in texts]
@@ -41,11 +44,18 @@ class CachedEncoder:
         self._learn(set().union(*parts) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, some)) for some in parts]
 
+    def _closes(self, letter: str) -> bool:
+        """Whether a character is still a letter or digit at its end once the tokenizer has normalised it."""
+        if letter not in self.closing:
+            rules = self.tokenizer.normalizer
+            self.closing[letter] = (rules.normalize_str(letter) if rules else letter)[-1:].isalnum()
+        return self.closing[letter]
+
     def _learn(self, new: set[str]) -> None:
         ended = {}
         for part in new if self.ends else ():
             stem = part.rstrip(self.ends)
-            if len(stem) < len(part) and stem and stem[-1].isalnum():
+            if len(stem) < len(part) and stem and self._closes(stem[-1]):
                 ended[part] = stem, part[len(stem) :]
         whole = list((new - ended.keys()).union(*ended.values()) - self.known.keys())
         if self.between:
@@ -57,7 +67,6 @@ class CachedEncoder:
         for part, (stem, end) in ended.items():
             self.known[part] = self.known[stem] + self.known[end]
 
-
     def _learn_joined(self, parts: list[str]) -> None:
         (mark,) = self.tokenizer.encode(self.between, add_special_tokens=False).ids
         groups = [parts[i : i + PARTS_PER_TEXT] for i in range(0, len(parts), PARTS_PER_TEXT)]
