@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,6 +29,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_address(path: str) -> str:
+    """``path`` as Arrow names it: Hadoop's names for an S3 store are unknown there."""
+    return re.sub(r"^s3[an]://", "s3://", path)
+
+
 def in_pieces(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``, which bounds what a Python worker holds for a batch."""
     for batch in batches:

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagepulse.llm.tables import read_table, staged
+from pagepulse.llm.tables import read_table, staged, store_address
 from pagepulse.llm.word_encoder import word_encoder
 from pagepulse.session import work_dir
 
@@ -173,6 +173,6 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     """All documents encoded into token files, and the files read back."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
         tokenizer_json = file.read()
-    folder = work_dir(spark, "token_files")
+    folder = store_address(work_dir(spark, "token_files"))
     files = write_token_files(read_table(spark, tables_dir, "documents"), folder, tokenizer_json, end_id=2)
     return read_token_files(files, folder)
