@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,17 @@ def in_pieces(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
             yield batch.slice(at, rows)
 
 
+def in_texts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``text`` has about ``size`` bytes; a longer text has a batch of its own."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+        at = before = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(at, end - at)
+            at, before = end, int(ends[end - 1])
+
+
 def id_list(ids: DataFrame, most: int = BROADCAST_IDS) -> DataFrame:
     """``ids`` written out, counted, and marked for broadcast if there are at most ``most``."""
     ids = staged(ids, "id_list")

@@ -14,50 +14,44 @@ at a time into memory and checks every key it finds.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from pagepulse.llm.language_model import Files
 from pagepulse.llm.sentencepiece_codec import SPACE, read_model
-from pagepulse.llm.tables import in_pieces, read_table, staged, store_address
+from pagepulse.llm.tables import in_texts, read_table, staged, store_address
 from pagepulse.llm.perfect_hash import PerfectHash
 from pagepulse.llm.wordhash import mix
 from pagepulse.session import work_dir
 
-TEXTS_AT_ONCE = 1_000
-MAX_CACHED = 200_000  # parts of texts whose alignment is remembered
+TEXT_AT_ONCE = 4_000_000  # bytes of text that are aligned together
+PARTS_PER_TEXT = 500  # parts of texts that are encoded as one
+LINKS_LISTED = 10_000  # links of a group that are listed one by one
 PAIRS_HELD = 1_000_000  # distinct pairs that a task counts before it passes them on
 PAIR = np.dtype([("key", "<u8"), ("documents", "<i8"), ("best", "?")])
 PACKED = "shard int, keys binary, counts binary"
 
+# How byte-level vocabularies of this kind split a text.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # A part starts with one space or line break; others only where more white space meets.
 PARTS = re.compile(r"[ \n][^ \n]+")
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
 
 
-@dataclass
-class Alignment:
-    """How the two tokenizers cut one part of a text."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str  # ids of each group, as in "a1,a2|b1;a3|b2,b3"
-    links: dict[int, int]  # first id << 32 | second id: how often they are linked
-
-
 def _byte_letters() -> dict[str, int]:
     """The letter that byte-level vocabularies write for each byte: itself if printable, else one from 256 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -65,30 +59,70 @@ def _byte_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
+@dataclass
+class Parts:
+    """Aligned tokens of the different parts of some texts, one part after the other."""
+
+    a: np.ndarray  # ids of the first tokenizer
+    b: np.ndarray
+    group_a: np.ndarray  # group of each token
+    group_b: np.ndarray
+    part: np.ndarray  # part of each group
+    changed: np.ndarray  # whether a tokenizer changes the bytes of a part; it has no tokens then
+
+    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Part, key (first id << 32 | second id) and number of every link; a large group's equal links are counted as one."""
+        n_a, n_b = (np.bincount(group, minlength=len(self.part)) for group in (self.group_a, self.group_b))
+        small = n_a * n_b <= LINKS_LISTED
+        first_b = np.cumsum(np.r_[0, n_b])
+        chosen = np.flatnonzero(small[self.group_a])
+        group = self.group_a[chosen]
+        partner = _ranges(first_b[group], n_b[group])
+        parts, keys = [np.repeat(self.part[group], n_b[group])], [np.repeat(self.a[chosen], n_b[group]) << 32 | self.b[partner]]
+        times = [np.ones(len(partner), np.int64)]
+        for group in np.flatnonzero(~small):
+            (some_a, times_a), (some_b, times_b) = (
+                np.unique(ids[slice(*np.searchsorted(groups, [group, group + 1]))], return_counts=True)
+                for ids, groups in ((self.a, self.group_a), (self.b, self.group_b))
+            )
+            keys.append((some_a[:, None] << 32 | some_b).ravel())
+            times.append(np.outer(times_a, times_b).ravel())
+            parts.append(np.full(len(keys[-1]), self.part[group]))
+        return np.concatenate(parts), np.concatenate(keys), np.concatenate(times)
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class Aligner:
     """Encodes texts with a byte-level BPE tokenizer (A) and a SentencePiece model (B) and aligns the tokens.
 
     A text is encoded with a space before it. It is cut where a space or line
     break follows other text: tokens of neither vocabulary reach across, so
-    parts are aligned one by one and remembered.
+    each different part of a batch of texts is encoded and aligned only once.
     """
 
     def __init__(self, tokenizer_json: str, model: bytes):
-        self.a = Tokenizer.from_str(tokenizer_json)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=model)
         letters = _byte_letters()
-        vocabulary = self.a.get_vocab(with_added_tokens=False)
-        self.bytes_a = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items() if all(c in letters for c in token)}
+        spec = json.loads(tokenizer_json)
+        special = {token["content"] for token in spec["added_tokens"]}
+        vocabulary = {token: i for token, i in spec["model"]["vocab"].items() if token not in special}
+        merged = [vocabulary["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in spec["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the byte-level vocabulary must number its tokens in the order of their merges")
+        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
+        self.a = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=model)
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [
-            bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
-            for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
+            bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode() for i, piece in enumerate(pieces)
         ]
-        self.space = self.b.piece_to_id(SPACE)
-        reaching = any(re.search(f".[{SPACE}\n]", self.b.id_to_piece(i).lstrip(SPACE), re.S) for i in range(self.b.get_piece_size()))
-        self.whole_texts = reaching
-        self.known: dict[str, Alignment | None] = {}
-        self.open_ended: set[str] = set()
+        self.size_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.size_a[list(ranks.values())] = [len(token) for token in ranks]
+        self.size_b = np.array([len(piece) for piece in self.bytes_b])
+        self.whole_texts = any(re.search(f".[{SPACE}\n]", piece.lstrip(SPACE), re.S) for piece in pieces)
 
     def _cut(self, text: str | None) -> list[str]:
         if not text:
@@ -99,92 +133,83 @@ class Aligner:
         parts = PARTS.findall(text)
         return parts if sum(map(len, parts)) == len(text) else CUT.split(text)
 
-    def _cut_all(self, texts: list[str | None]) -> list[list[str]]:
-        """Parts of each text; no cut is made between two kinds of white space."""
+    def cut(self, texts: list[str | None]) -> list[list[str]]:
+        """Parts of each text, which make up the text with a space before it; no cut is made within white space."""
         parts = [self._cut(text) for text in texts]
-        self.open_ended.update(part for part in set().union(*parts) - self.known.keys() if part[-1].isspace())
-        if self.open_ended and not self.whole_texts:
-            parts = [some if self.open_ended.isdisjoint(some) else CUT.split(" " + text) for some, text in zip(parts, texts)]
+        open_ended = set() if self.whole_texts else {part for part in set().union(*parts) if part[-1].isspace()}
+        if open_ended:
+            parts = [some if open_ended.isdisjoint(some) else CUT.split(" " + text) for some, text in zip(parts, texts)]
         return parts
 
-    def align(self, texts: list[str | None]) -> list[list[Alignment]]:
-        """Alignments of each text's parts in order; none for empty texts and those whose bytes a tokenizer changes."""
-        if len(self.known) > MAX_CACHED:
-            self.known, self.open_ended = {}, set()
-        parts = self._cut_all(texts)
-        new = list(set().union(*parts) - self.known.keys())
-        # The model puts a space before every text, which the parts have already, or else must lose again.
-        ids_b = self.b.encode([part[1:] if part[0] == " " else part for part in new], num_threads=1)
-        for part, ids_a, ids in zip(new, self.a.encode_batch_fast(new, add_special_tokens=False), ids_b):
-            if part[0] != " ":
-                ids = ids[1:]
-            self.known[part] = self._aligned(part.encode(), ids_a.ids, ids if part != " " else [self.space])
-        found = [[self.known[part] for part in some] for some in parts]
-        return [[] if None in some else some for some in found]
-
-    def _aligned(self, text: bytes, a: list[int], b: list[int]) -> Alignment | None:
-        bytes_a, bytes_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(bytes_a) != text or b"".join(bytes_b) != text:
-            return None
-        groups, links = [], Counter()
-        i = j = first_i = first_j = at_a = at_b = 0
-        while i < len(a):
-            if at_a <= at_b:
-                at_a += len(bytes_a[i])
-                i += 1
-            while at_b < at_a:
-                at_b += len(bytes_b[j])
-                j += 1
-            if at_a == at_b:
-                some_a, some_b = a[first_i:i], b[first_j:j]
-                groups.append(f"{','.join(map(str, some_a))}|{','.join(map(str, some_b))}")
-                times_b = Counter(some_b)
-                for x, n in Counter(some_a).items():
-                    for y, m in times_b.items():
-                        links[x << 32 | y] += n * m
-                first_i, first_j = i, j
-        return Alignment(len(a), len(b), len(groups), ";".join(groups), dict(links))
+    def _encode(self, text: str) -> tuple[list[int], list[int]] | None:
+        """Ids of both tokenizers, unless one of them changes the text's bytes."""
+        # The model puts a space before every text: the text's own one, or else one to be taken off again.
+        b = self.b.encode(text[1:] if text[0] == " " else text) if text != " " else [self.b.piece_to_id(SPACE)]
+        b = b if text[0] == " " else b[1:]
+        return (self.a.encode_ordinary(text), b) if b"".join(map(self.bytes_b.__getitem__, b)) == text.encode() else None
+
+    def align(self, parts: list[str]) -> Parts:
+        """Aligns different parts of texts; many are encoded as one text, which is faster."""
+        a, b, changed = [], [], np.zeros(len(parts), bool)
+        for at in range(0, len(parts), PARTS_PER_TEXT):
+            some = parts[at : at + PARTS_PER_TEXT]
+            found = self._encode("".join(some))
+            one_by_one = [found] if found else [self._encode(part) for part in some]
+            if not found:
+                changed[at : at + len(some)] = [one is None for one in one_by_one]
+            for ids in filter(None, one_by_one):
+                a.append(np.array(ids[0], np.int64))
+                b.append(np.array(ids[1], np.int64))
+        a, b = (np.concatenate([*ids, np.empty(0, np.int64)]) for ids in (a, b))
+        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        part_ends = np.cumsum([0 if bad else len(part.encode()) for part, bad in zip(parts, changed)])
+        return Parts(a, b, np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b), np.searchsorted(part_ends, shared), changed)
 
 
 @cache
 def _aligner(tokenizer_json: str, model: bytes) -> Aligner:
-    """Tasks in one worker process share an aligner and what it remembers."""
+    """Tasks in one worker process share an aligner."""
     return Aligner(tokenizer_json, model)
 
 
-def _distinct_parts(aligned: list[list[Alignment]]) -> tuple[list[Alignment], list[np.ndarray]]:
-    """The different parts of some texts, and each text as positions among them."""
-    number: dict[int, int] = {}
-    parts: list[Alignment] = []
-    places = []
-    for some in aligned:
-        for part in some:
-            if id(part) not in number:
-                number[id(part)] = len(parts)
-                parts.append(part)
-        places.append(np.fromiter((number[id(part)] for part in some), np.int64, len(some)))
-    return parts, places
-
-
-def _pair_keys(parts: list[Alignment]) -> tuple[np.ndarray, np.ndarray]:
-    """Links of all parts one after the other, and where each part's begin and end."""
-    edges = np.cumsum([0] + [len(part.links) for part in parts])
-    return np.fromiter((key for part in parts for key in part.links), np.uint64, edges[-1]), edges
-
-
-def _ranges(edges: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """All positions of the chosen ranges between ``edges``."""
-    sizes = edges[chosen + 1] - edges[chosen]
-    return np.repeat(edges[chosen] - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum())
-
-
-def _document_counts(aligned: list[list[Alignment]]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of some texts and in how many of these texts each occurs."""
-    parts, places = _distinct_parts(aligned)
-    keys, edges = _pair_keys(parts)
-    distinct, pair = np.unique(keys, return_inverse=True)
-    held = [np.unique(pair[_ranges(edges, np.unique(chosen))]) for chosen in places if len(chosen)]
-    return distinct, np.bincount(np.concatenate(held), minlength=len(distinct)) if held else np.zeros(0, np.int64)
+@dataclass
+class Batch:
+    """Some texts as sequences of aligned parts; text i has the places from ``edges[i]`` to ``edges[i + 1]``."""
+
+    parts: Parts
+    n_parts: int
+    places: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def of(cls, aligner: Aligner, texts: list[str | None]) -> Batch:
+        cut = aligner.cut(texts)
+        number = {part: i for i, part in enumerate(set().union(*cut))}
+        parts = aligner.align(list(number))
+        edges = np.cumsum([0] + [len(some) for some in cut])
+        places = np.fromiter(map(number.__getitem__, chain.from_iterable(cut)), np.int64, edges[-1])
+        if parts.changed.any():
+            bad = np.add.reduceat(np.r_[parts.changed[places], 0], edges[:-1]) * (np.diff(edges) > 0) > 0
+            places = places[~np.repeat(bad, np.diff(edges))]
+            edges = np.cumsum(np.r_[0, np.where(bad, 0, np.diff(edges))])
+        return cls(parts, len(number), places, edges)
+
+    def sums(self, of_parts: np.ndarray) -> np.ndarray:
+        """Sum over each text's parts."""
+        return np.diff(np.cumsum(np.r_[0, of_parts[self.places]])[self.edges])
+
+    def document_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct links and in how many texts each occurs."""
+        part, keys, _ = self.parts.links()
+        distinct, pair = np.unique(keys, return_inverse=True)
+        order = np.argsort(part, kind="stable")
+        sizes = np.bincount(part, minlength=self.n_parts)
+        starts = np.cumsum(sizes) - sizes
+        text = np.repeat(np.arange(len(self.edges) - 1), np.diff(self.edges))
+        text, place = np.divmod(np.unique(text * self.n_parts + self.places), max(self.n_parts, 1))
+        held = np.repeat(text, sizes[place]) * len(distinct) + pair[order[_ranges(starts[place], sizes[place])]]
+        return distinct.view(np.uint64), np.bincount(np.unique(held) % max(len(distinct), 1), minlength=len(distinct))
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -214,8 +239,8 @@ def _find_pairs(tokenizer_json: str, model: bytes, shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(tokenizer_json, model)
         held, size = [], 0
-        for rows in in_pieces(batches, TEXTS_AT_ONCE):
-            held.append(_document_counts(aligner.align(rows.column("text").to_pylist())))
+        for rows in in_texts(batches, TEXT_AT_ONCE):
+            held.append(Batch.of(aligner, rows.column("text").to_pylist()).document_counts())
             size += len(held[-1][0])
             if size > PAIRS_HELD:
                 held = [_summed(*map(np.concatenate, zip(*held)))]
@@ -321,21 +346,50 @@ def _looked_up(files: Files, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
+@cache
+def _written(ids: int) -> list[str]:
+    """Each id with the mark after it: two for the ids below ``ids``, inside a group and at its end."""
+    return [f"{i}{mark}" for mark in ",|,;" for i in range(ids)]
+
+
+def _group_texts(batch: Batch, ids: int) -> list[str]:
+    """The groups of each text, as in ``a1,a2|b1;a3|b2,b3``."""
+    parts = batch.parts
+    n_a, n_b = (np.cumsum(np.bincount(group, minlength=len(parts.part))) for group in (parts.group_a, parts.group_b))
+    written = np.empty(len(parts.a) + len(parts.b), np.int64)
+    # A group's first ids come before its second ones.
+    last_a, last_b = (np.diff(np.r_[group, -1]) != 0 for group in (parts.group_a, parts.group_b))
+    written[np.arange(len(parts.a)) + np.r_[0, n_b][parts.group_a]] = parts.a + ids * last_a
+    written[np.arange(len(parts.b)) + n_a[parts.group_b]] = parts.b + ids * (2 + last_b)
+    texts = list(map(_written(ids).__getitem__, written.tolist()))
+    groups = np.searchsorted(parts.part, np.arange(batch.n_parts + 1))
+    edges = np.r_[0, n_a + n_b][groups].tolist()
+    texts = ["".join(texts[start:end]) for start, end in zip(edges, edges[1:])]
+    found, edges = list(map(texts.__getitem__, batch.places.tolist())), batch.edges.tolist()
+    return ["".join(found[start:end])[:-1] for start, end in zip(edges, edges[1:])]
+
+
+COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+
+
 def _with_counts(tokenizer_json: str, model: bytes, files: Files):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(tokenizer_json, model)
-        for rows in in_pieces(batches, TEXTS_AT_ONCE):
-            aligned = aligner.align(rows.column("text").to_pylist())
-            parts, places = _distinct_parts(aligned)
-            keys, edges = _pair_keys(parts)
+        for rows in in_texts(batches, TEXT_AT_ONCE):
+            batch = Batch.of(aligner, rows.column("text").to_pylist())
+            parts = batch.parts
+            part, keys, times = parts.links()
             distinct, pair = np.unique(keys, return_inverse=True)
-            documents, best = (values[pair] for values in _looked_up(files, distinct))
-            times = np.fromiter((n for part in parts for n in part.links.values()), np.int64, len(keys))
-            of_links = [np.diff(np.r_[0, np.cumsum(values)][edges]) for values in (times, times * best, times * documents)]
-            of_parts = [np.array([getattr(part, name) for part in parts], np.int64) for name in COUNTS[:3]] + of_links
-            sums = [pa.array([int(values[chosen].sum()) for chosen in places], pa.int64()) for values in of_parts]
-            groups = pa.array([";".join([part.groups for part in some]) for some in aligned], pa.string())
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *sums, groups], ["doc_id", *COUNTS, "groups"])
+            documents, best = (values[pair] for values in _looked_up(files, distinct.view(np.uint64)))
+            of_tokens = [parts.part[parts.group_a], parts.part[parts.group_b], parts.part]
+            of_parts = [np.bincount(some, minlength=batch.n_parts) for some in of_tokens]
+            for values in (times, times * best, times * documents):
+                sums = np.zeros(batch.n_parts, np.int64)
+                np.add.at(sums, part, values)
+                of_parts.append(sums)
+            counts = [pa.array(batch.sums(values), pa.int64()) for values in of_parts]
+            groups = pa.array(_group_texts(batch, max(len(aligner.size_a), len(aligner.size_b))), pa.string())
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *counts, groups], ["doc_id", *COUNTS, "groups"])
 
     return run
 
