@@ -23,6 +23,9 @@ numbered from the epoch; every integer log time has one.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -237,6 +240,83 @@ def followed_by(
     )
 
 
+@dataclass(frozen=True)
+class Step:
+    """One step of a pattern: a condition that an event meets or, if ``absent``, that no event in between may meet."""
+
+    name: str
+    condition: Column
+    absent: bool = False
+
+
+def match_steps(
+    events: DataFrame,
+    steps: list[Step],
+    within_ms: int | None = None,
+    key: str = "pageId",
+    order: list[str] | None = None,
+    coords: list[str] | None = None,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    log_time: str = "logTime",
+) -> DataFrame:
+    """Matches of a pattern of any number of steps on each key's events.
+
+    Every event that meets the first step starts a match. Each later step
+    takes the first event after the step before that meets it; others are
+    skipped. The match is discarded, not moved on, if an event between two
+    steps meets an ``absent`` step listed between them, or if its last event is
+    not less than ``within_ms`` after its first. Returns the key and, for each
+    step that is not absent, ``<step>_<column>`` for each of ``coords``.
+
+    The search runs from the last step to the first. Once every event knows how
+    the rest of the pattern goes on from it, the step before only needs the next
+    event that either meets the step or is forbidden. With a time bound this is
+    one shuffle and one sort: each bucket also gets the first ``within_ms`` of
+    the next one. Without a bound, each step carries one row per key and bucket
+    to earlier buckets.
+    """
+    if not steps or steps[0].absent or steps[-1].absent:
+        raise ValueError("a pattern starts and ends with a step that an event meets")
+    if within_ms is not None and bucket_ms < within_ms:
+        raise ValueError("bucket_ms must be at least within_ms")
+    order = order or ORDER
+    coords = coords or ["partition", "offset", "pos"]
+    captured = list(dict.fromkeys([log_time, *coords]))
+    rows = events.where(F.col(log_time).isNotNull())
+    if within_ms is not None:
+        early = F.pmod(F.col(log_time), F.lit(bucket_ms)) < within_ms
+        parts = F.when(early, F.array(BUCKET, F.col(BUCKET) - 1)).otherwise(F.array(BUCKET))
+        rows = with_bucket(rows, bucket_ms, log_time).withColumn("_part", F.explode(parts)).repartition(F.col(key), F.col("_part"))
+
+    # _rest: the events that complete the pattern from a row on, one struct per step; null if it cannot be completed.
+    itself = F.struct(*captured)
+    met = [step for step in steps if not step.absent]
+    rows = rows.withColumn("_rest", F.when(met[-1].condition, F.struct(itself.alias(met[-1].name))))
+    carried = [met[-1].name]
+    forbidden: list[Column] = []
+    later = met[-1]
+    for step in reversed(steps[:-1]):
+        if step.absent:
+            forbidden.append(step.condition)
+            continue
+        decides = reduce(lambda x, y: x | y, [F.coalesce(c, F.lit(False)) for c in [later.condition, *forbidden]])
+        if within_ms is None:
+            found = next_of_kind(rows, {"_next": decides}, ["_rest"], key=key, order=order, bucket_ms=bucket_ms, log_time=log_time)
+        else:
+            back = Window.partitionBy(key, "_part").orderBy(*[F.col(c).desc() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+            found = rows.withColumn("_next", F.last(F.when(decides, F.struct("_rest")), ignorenulls=True).over(back))
+        rest = F.col("_next._rest")
+        together = F.struct(itself.alias(step.name), *[rest[name].alias(name) for name in carried])
+        rows = found.withColumn("_rest", F.when(step.condition & rest.isNotNull(), together)).drop("_next")
+        carried, forbidden, later = [step.name, *carried], [], step
+
+    matches = rows.where(F.col("_rest").isNotNull())
+    if within_ms is not None:
+        span = F.try_subtract(F.col(f"_rest.{carried[-1]}.{log_time}"), F.col(log_time))
+        matches = matches.where((F.col("_part") == F.col(BUCKET)) & (span < within_ms))
+    return matches.select(key, *[F.col(f"_rest.{name}.{c}").alias(f"{name}_{c}") for name in carried for c in coords])
+
+
 def repeat_chains(
     matches: DataFrame,
     rank: str,

@@ -194,6 +194,46 @@ def pattern_within(spark: SparkSession, tables_dir: str, within_ms: int = patter
     )
 
 
+def slow_page_steps(threshold: int = filters.SLOW_THRESHOLD_MS) -> list[patterns.Step]:
+    """The slow-page rule as a pattern over interactions: slow, no normal, slow, no normal, slow."""
+    slow, normal = filters.is_slow(threshold), filters.is_normal(threshold)
+    return [
+        patterns.Step("first", slow),
+        patterns.Step("calm1", normal, absent=True),
+        patterns.Step("second", slow),
+        patterns.Step("calm2", normal, absent=True),
+        patterns.Step("last", slow),
+    ]
+
+
+def slow_visit_steps() -> list[patterns.Step]:
+    """A page load, two slow interactions in a row and then a navigation, by which the user leaves."""
+    navigation = F.col("transactionType").isin(PAGE_LOAD, ROUTE_CHANGE)
+    normal = filters.is_interaction() & filters.is_normal()
+    return [
+        patterns.Step("load", of_type(PAGE_LOAD)),
+        patterns.Step("left_early", navigation, absent=True),
+        patterns.Step("slow1", slow_interaction()),
+        patterns.Step("left_or_recovered", navigation | normal, absent=True),
+        patterns.Step("slow2", slow_interaction()),
+        patterns.Step("recovered", normal, absent=True),
+        patterns.Step("exit", navigation),
+    ]
+
+
+def slow_visit_exits(spark: SparkSession, tables_dir: str, within_ms: int = patterns.DEFAULT_WITHIN_MS) -> DataFrame:
+    """Visits cut short after slowness: within a minute of a page load, two slow interactions and a navigation."""
+    rows = without_topic(flat_topic(spark, tables_dir)).where("logTime IS NOT NULL AND sessionId <> ''")
+    coords = ["partition", "offset", "pos", "pageId", "logTime", "duration"]
+    rows = staged_page_rows(spark, rows.select("sessionId", "transactionType", *coords), "session_events")
+    found = patterns.match_steps(rows, slow_visit_steps(), within_ms=within_ms, key="sessionId", coords=coords)
+    return found.select(
+        "sessionId", *[F.col(f"load_{c}").alias(c) for c in coords[:4]], F.col("load_logTime").alias("start_logTime"),
+        *[f"exit_{c}" for c in coords[:4]], F.col("exit_logTime").alias("end_logTime"),
+        F.greatest("slow1_duration", "slow2_duration").alias("slowest"),
+    )
+
+
 def bulk_lines(alerts: DataFrame, index: str, keys: list[str]) -> DataFrame:
     page = F.try_parse_json(F.col("page"))
     return alerts.select(

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pagepulse.operators import patterns
-from pagepulse.plans.alerts import slow_matches
+from pagepulse.plans.alerts import slow_matches, slow_page_steps, slow_visit_steps
+from tests.conftest import data_dir
 
 T0 = 1704067200000
 SCHEMA = "pageId string, logTime bigint, partition int, offset bigint, pos int, duration bigint, transactionType string"
@@ -211,3 +212,73 @@ def test_shortest_buckets_property(spark, events):
         pages.setdefault(e[0], []).append((e[1], i))
     want = {i: n for seq in pages.values() for n, (_, i) in enumerate(sorted(seq), 1)}
     assert {r.offset: r.seq for r in numbered} == want
+
+
+LOAD, ROUTE, CLICK = "page-load", "route-change", "user-interaction"
+
+
+def _brute_steps(events, steps, within):
+    """``steps``: (condition, forbidden since the step before) pairs; returns the offsets of each match's events."""
+    pages = {}
+    for i, e in enumerate(events):
+        pages.setdefault(e[0], []).append((e[1], i, e))
+    out = set()
+    for seq in pages.values():
+        seq.sort()
+        for start, first in enumerate(seq):
+            if not steps[0][0](first[2]):
+                continue
+            at, match = start, [first]
+            for condition, forbidden in steps[1:]:
+                later = next((j for j in range(at + 1, len(seq)) if condition(seq[j][2])), None)
+                if later is None or any(forbidden(x[2]) for x in seq[at + 1 : later]):
+                    break
+                at = later
+                match.append(seq[at])
+            else:
+                if within is None or match[-1][0] - first[0] < within:
+                    out.add(tuple(x[1] for x in match))
+    return out
+
+
+@settings(max_examples=15, deadline=None)
+@given(events_strategy, st.sampled_from([None, 60_000]))
+def test_many_steps_property(spark, events, within):
+    def leaves(e):
+        return e[3] in (LOAD, ROUTE)
+
+    def normal(e):
+        return e[3] == CLICK and e[2] <= 200
+
+    steps = [
+        (lambda e: e[3] == LOAD, None), (_slow_ui, leaves), (_slow_ui, lambda e: leaves(e) or normal(e)), (leaves, normal),
+    ]
+    found = patterns.match_steps(_frame(spark, events), slow_visit_steps(), within_ms=within, bucket_ms=60_000)
+    got = {(r.load_offset, r.slow1_offset, r.slow2_offset, r.exit_offset) for r in found.collect()}
+    assert got == _brute_steps(events, steps, within)
+
+
+@settings(max_examples=10, deadline=None)
+@given(events_strategy)
+def test_slow_page_rule_as_steps(spark, events):
+    df = _frame(spark, [e for e in events if e[3] == CLICK])
+    steps = {(r.last_offset, r.first_offset) for r in patterns.match_steps(df, slow_page_steps(), within_ms=60_000, bucket_ms=60_000).collect()}
+    assert steps == {(r.offset, r.first_offset) for r in slow_matches(df, bucket_ms=60_000).collect()}
+
+
+def test_slow_page_rule_as_steps_on_the_topic(spark):
+    from pagepulse.plans import alerts
+
+    folder = data_dir("sf0.01")
+    rows = alerts.timed_interactions(alerts.flat_topic(spark, folder))
+    found = patterns.match_steps(rows, slow_page_steps(), within_ms=60_000)
+    got = {(r.pageId, r.last_partition, r.last_offset, r.last_pos, r.first_partition, r.first_offset, r.first_pos) for r in found.collect()}
+    want = alerts.slow_page_matches(spark, folder).collect()
+    assert got == {(r.pageId, r.partition, r.offset, r.pos, r.first_partition, r.first_offset, r.first_pos) for r in want} and got
+
+
+def test_patterns_start_and_end_with_an_event(spark):
+    step, gap = patterns.Step("a", F.lit(True)), patterns.Step("b", F.lit(True), absent=True)
+    for steps in ([], [gap, step], [step, gap]):
+        with pytest.raises(ValueError):
+            patterns.match_steps(_frame(spark, _ui("0:1")), steps)

@@ -125,3 +125,35 @@ def test_slow_page_incidents(spark, case):
                       len(numbers), len({rows[i]["sessionId"] for i in numbers}), len(near) - len(calls), len(calls), max(calls, default=None)))
     got = reports.slow_page_incidents(spark, folder).collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_slow_visit_exits(spark, case):
+    folder, flat, _ = case
+    sessions = defaultdict(list)
+    for x in flat:
+        if x["logTime"] is not None and x["sessionId"]:
+            sessions[x["sessionId"]].append(x)
+
+    def leaves(x):
+        return x["transactionType"] in ("page-load", "route-change")
+
+    def normal(x):
+        return x["transactionType"] == "user-interaction" and x["duration"] <= 200
+
+    want = []
+    for session, rows in sessions.items():
+        rows.sort(key=_order)
+        for at, load in enumerate(rows):
+            if load["transactionType"] != "page-load":
+                continue
+            match = [load]
+            for meets, breaks in ((_slow, leaves), (_slow, lambda x: leaves(x) or normal(x)), (leaves, normal)):
+                after = next((i for i in range(at + 1, len(rows)) if meets(rows[i])), None)
+                if after is None or any(breaks(x) for x in rows[at + 1 : after]):
+                    break
+                at = after
+                match.append(rows[at])
+            if len(match) == 4 and match[3]["logTime"] - load["logTime"] < 60_000:
+                place = [[x["partition"], x["offset"], x["pos"], x["pageId"], x["logTime"]] for x in (load, match[3])]
+                want.append((session, *place[0], *place[1], max(match[1]["duration"], match[2]["duration"])))
+    assert sorted(map(tuple, alerts.slow_visit_exits(spark, folder).collect())) == sorted(want)
