@@ -13,16 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from pagepulse.operators import filters, patterns
+from pagepulse.operators import filters
 from pagepulse.operators import unpack as U
 from pagepulse.operators import windows
 from pagepulse.plans import activity
 from pagepulse.plans import alerts as alert_plans
 from pagepulse.sinks import files
 from pagepulse.streaming import exactly_once as X
-from pagepulse.streaming import page_state
+from pagepulse.streaming import page_windows
 
 RECORD = ["topic", "partition", "offset"]
 DEFAULT_DELAY = "10 milliseconds"
@@ -176,20 +175,13 @@ def counts_to_text_lines(counts: DataFrame, base: str, checkpoint: str, availabl
 
 def slow_page_alerts(records: DataFrame, delay: str = DEFAULT_DELAY,
                      threshold: int = filters.SLOW_THRESHOLD_MS, within_ms: int = 60_000) -> DataFrame:
-    """Streaming slow-page alerts from the state of each page's last minutes (see ``page_state``).
+    """Streaming slow-page alerts from windows of each page's last interactions (see ``page_windows``).
 
     Only interactions with a log time move the watermark.
     """
     flat = U.flat_transactions(U.assess(records), RECORD, details=True)
     rows = flat.where(windows.is_timed(F.col("logTime")) & filters.is_interaction())
-    rows = rows.withColumn("clock", page_state.clock_ms(F.col("logTime")))
-    rows = rows.withColumn("eventTime", F.timestamp_millis("clock")).withWatermark("eventTime", delay)
-    parts = patterns.with_parts(rows, within_ms).withColumn("own", F.col("_part") == F.col(patterns.BUCKET))
-    events = parts.select("pageId", F.col("_part").alias("part"), *page_state.EVENT_COLUMNS, "eventTime")
-    fn = page_state.detector(threshold=threshold, within_ms=within_ms)
-    return events.groupBy("pageId", "part").applyInPandasWithState(
-        fn, page_state.ALERT_SCHEMA, page_state.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    return page_windows.slow_runs(rows, delay, threshold, within_ms)
 
 
 def alerts_to_parquet(alerts: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
