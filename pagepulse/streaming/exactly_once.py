@@ -2,48 +2,49 @@
 
 Each micro-batch writes its own folder ``batch_id=N`` with overwrite, so a
 batch that is re-run after a failure replaces its own output instead of
-adding to it. Rows whose record coordinates were already written by an
-earlier batch (a redelivered record) are removed with an anti-join that
-reads only earlier batches and only the coordinate range of this batch,
-which partition and row-group statistics prune.
+adding to it. A ledger beside the table keeps the range of offsets that each
+batch wrote per topic partition. Only if a batch overlaps the ranges of earlier
+ones can it hold records that were delivered before; then, and only then, the
+output of just those batches is read to drop them.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_RANGE_TERMS = 4096
-
-
-def rows_in_range(batch: DataFrame, existing: DataFrame, range_key: str = "partition",
-                  range_col: str = "offset") -> DataFrame:
-    """Rows of ``existing`` inside the per-``range_key`` span of ``range_col``
-    that ``batch`` covers; the spans are few (one per topic partition)."""
-    ranges = (
-        batch.groupBy(range_key)
-        .agg(F.min(range_col).alias("lo"), F.max(range_col).alias("hi"))
-        .limit(MAX_RANGE_TERMS + 1)
-        .collect()
-    )
-    if 0 < len(ranges) <= MAX_RANGE_TERMS:
-        cond = None
-        for r in ranges:
-            term = (F.col(range_key) == F.lit(r[range_key])) & F.col(range_col).between(r["lo"], r["hi"])
-            cond = term if cond is None else cond | term
-        existing = existing.where(cond)
-    return existing
-
-
-def _earlier(batch: DataFrame, target: str, batch_id: int, range_key: str, range_col: str) -> DataFrame | None:
-    spark = batch.sparkSession
+
+def ledger_path(target: str) -> str:
+    return f"{target.rstrip('/')}.ledger"
+
+
+def _spans(batch: DataFrame, range_keys: list[str], range_col: str) -> DataFrame:
+    return batch.groupBy(*range_keys).agg(F.min(range_col).alias("first"), F.max(range_col).alias("last"))
+
+
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        existing = spark.read.parquet(target)
-    except AnalysisException:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def overlapping_batches(batch: DataFrame, ledger: str, range_keys: list[str], range_col: str = "offset") -> list[int] | None:
+    """Numbers of the batches in the ledger whose offsets overlap this batch's; None without a ledger."""
+    entries = _read_if_written(batch.sparkSession, ledger)
+    if entries is None:
         return None
-    earlier = existing.where(F.col("batch_id") < F.lit(batch_id))
-    return rows_in_range(batch, earlier, range_key, range_col)
+    now = _spans(batch, range_keys, range_col).withColumnsRenamed({"first": "from", "last": "to"})
+    met = entries.join(now, range_keys).where("first <= to AND last >= from")
+    return [row.batch_id for row in met.select("batch_id").distinct().collect()]
+
+
+def record_spans(batch: DataFrame, batch_id: int, ledger: str, range_keys: list[str], range_col: str = "offset") -> None:
+    """Enter the batch's ranges of offsets, one row per topic partition."""
+    _spans(batch, range_keys, range_col).coalesce(1).write.mode("overwrite").parquet(f"{ledger}/batch_id={batch_id}")
 
 
 def append_batch(
@@ -52,7 +53,6 @@ def append_batch(
     target: str,
     record_keys: list[str],
     row_keys: list[str] | None = None,
-    range_key: str = "partition",
     range_col: str = "offset",
 ) -> None:
     """Append one micro-batch to the Parquet table at ``target`` exactly once.
@@ -61,13 +61,17 @@ def append_batch(
     ``row_keys`` identify an output row within this batch (defaults to all
     columns, i.e. identical rows collapse).
     """
+    range_keys = [key for key in record_keys if key != range_col]
     rows = (batch.dropDuplicates(row_keys) if row_keys else batch.distinct()).persist()
     try:
-        earlier = _earlier(rows, target, batch_id, range_key, range_col)
+        overlap = overlapping_batches(rows, ledger_path(target), range_keys, range_col) if batch_id else []
+        earlier = [f"{target}/batch_id={i}" for i in overlap or [] if i < batch_id]
         out = rows
-        if earlier is not None:
-            out = rows.join(earlier.select(*record_keys).distinct(), record_keys, "left_anti")
+        if earlier:
+            held = batch.sparkSession.read.parquet(*earlier).select(*record_keys).distinct()
+            out = rows.join(held, record_keys, "left_anti")
         out.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        record_spans(rows, batch_id, ledger_path(target), range_keys, range_col)
     finally:
         rows.unpersist()
 

@@ -28,7 +28,7 @@ DEFAULT_DELAY = "10 milliseconds"
 DEFAULT_WIDTH = "10 seconds"
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -41,7 +41,7 @@ def records_to_table(records: DataFrame, target: str, checkpoint: str, available
     def sink(batch: DataFrame, batch_id: int) -> None:
         X.append_batch(batch, batch_id, target, RECORD, row_keys=RECORD)
 
-    return _start(records.writeStream.foreachBatch(sink), checkpoint, available_now)
+    return start(records.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def quarantine_to_table(records: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -51,7 +51,7 @@ def quarantine_to_table(records: DataFrame, target: str, checkpoint: str, availa
     def sink(batch: DataFrame, batch_id: int) -> None:
         X.append_batch(batch, batch_id, target, RECORD)
 
-    return _start(bad.writeStream.foreachBatch(sink), checkpoint, available_now)
+    return start(bad.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 UNPACK_TABLES = {"transaction": "transactions", "span": "spans", "error": "errors", "rejected": "quarantine"}
@@ -75,29 +75,37 @@ def unpack_to_tables(records: DataFrame, base: str, checkpoint: str, available_n
         finally:
             rows.unpersist()
 
-    return _start(staged.writeStream.foreachBatch(sink), checkpoint, available_now)
+    return start(staged.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def flat_to_table(records: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append flattened transactions to the catalog table ``table`` (created
     with their schema), each record once.
 
-    A batch inserts only rows the table does not hold yet, looked up in the
-    coordinate range of the batch, so a redelivered record adds nothing and a
-    batch re-run after a failure adds just the rows that were missing.
+    The ledger beside the checkpoint tells whether a batch can hold records
+    that are in the table already, because they were delivered again or because
+    the same batch failed half-way. Only then is the table searched, within the
+    batch's offsets, and just the missing rows are added.
     """
     flat = U.flat_transactions(U.assess(records), RECORD)
+    ledger = X.ledger_path(checkpoint)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().drop("topic").persist()
+        rows = batch.distinct().persist()
         try:
-            held = X.rows_in_range(rows, rows.sparkSession.table(table))
-            new = rows.join(held.select("partition", "offset", "pos"), ["partition", "offset", "pos"], "left_anti")
+            overlap = X.overlapping_batches(rows, ledger, ["topic", "partition"])
+            X.record_spans(rows, batch_id, ledger, ["topic", "partition"])
+            new = rows.drop("topic")
+            if overlap is None or overlap:
+                held, keys = rows.sparkSession.table(table), ["partition", "offset", "pos"]
+                spans = rows.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+                held = held.join(F.broadcast(spans), "partition").where("offset BETWEEN first AND last")
+                new = new.join(held.select(*keys), keys, "left_anti")
             new.select(*rows.sparkSession.table(table).columns).write.insertInto(table)
         finally:
             rows.unpersist()
 
-    return _start(flat.writeStream.foreachBatch(sink), checkpoint, available_now)
+    return start(flat.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def transaction_table(records: DataFrame, delay: str | None = None) -> DataFrame:
@@ -113,7 +121,7 @@ def table_to_parquet(rows: DataFrame, target: str, checkpoint: str, available_no
     def sink(batch: DataFrame, batch_id: int) -> None:
         X.append_batch(batch, batch_id, target, RECORD)
 
-    return _start(rows.writeStream.foreachBatch(sink), checkpoint, available_now)
+    return start(rows.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def timed_flat(records: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -144,14 +152,14 @@ def window_counts(records: DataFrame, group: list[str], width: str = DEFAULT_WID
 
 
 def counts_to_parquet(counts: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start(counts.writeStream.outputMode("append").format("parquet").option("path", target), checkpoint, available_now)
+    return start(counts.writeStream.outputMode("append").format("parquet").option("path", target), checkpoint, available_now)
 
 
 def counts_to_csv(counts: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Window counts named sessionId as header-less CSV with UTC millisecond times."""
     out = counts.select("sessionId", "window_start", "window_end")
     writer = out.writeStream.outputMode("append").format("csv").options(**files.CSV_OPTIONS).option("path", target)
-    return _start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now)
 
 
 def counts_to_text_lines(counts: DataFrame, base: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -170,7 +178,7 @@ def counts_to_text_lines(counts: DataFrame, base: str, checkpoint: str, availabl
         finally:
             rows.unpersist()
 
-    return _start(rendered.writeStream.outputMode("append").foreachBatch(sink), checkpoint, available_now)
+    return start(rendered.writeStream.outputMode("append").foreachBatch(sink), checkpoint, available_now)
 
 
 def slow_page_alerts(records: DataFrame, delay: str = DEFAULT_DELAY,
@@ -185,7 +193,7 @@ def slow_page_alerts(records: DataFrame, delay: str = DEFAULT_DELAY,
 
 
 def alerts_to_parquet(alerts: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start(alerts.writeStream.outputMode("append").format("parquet").option("path", target), checkpoint, available_now)
+    return start(alerts.writeStream.outputMode("append").format("parquet").option("path", target), checkpoint, available_now)
 
 
 def alerts_to_bulk_files(alerts: DataFrame, index: str, base: str, checkpoint: str,
@@ -201,7 +209,7 @@ def alerts_to_bulk_files(alerts: DataFrame, index: str, base: str, checkpoint: s
         finally:
             rows.unpersist()
 
-    return _start(lines.writeStream.outputMode("append").foreachBatch(sink), checkpoint, available_now)
+    return start(lines.writeStream.outputMode("append").foreachBatch(sink), checkpoint, available_now)
 
 
 def console(df: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -212,4 +220,4 @@ def console(df: DataFrame, checkpoint: str, available_now: bool = True) -> Strea
         for row in batch.toLocalIterator():
             print(*row, sep=" | ")
 
-    return _start(df.writeStream.outputMode("append").foreachBatch(show), checkpoint, available_now)
+    return start(df.writeStream.outputMode("append").foreachBatch(show), checkpoint, available_now)

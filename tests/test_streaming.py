@@ -7,14 +7,16 @@ run uses an availableNow trigger, so a new run resumes from the checkpoint.
 import json
 import os
 import tempfile
+from collections import Counter
 
 import pyarrow.parquet as pq
 
-from pagepulse.plans import alerts, unpacking
+from pagepulse.plans import activity, alerts, unpacking
 from pagepulse.sources.topic import RECORD_SCHEMA
 from pagepulse.streaming import exactly_once as X
-from pagepulse.streaming import jobs
+from pagepulse.streaming import jobs, replay
 from pagepulse.streaming.source import record_stream
+from tests import model
 from tests.conftest import data_dir
 
 
@@ -166,3 +168,48 @@ def test_transaction_table_stream(spark):
 
     want = stream_to_table(spark, folder)
     assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
+
+
+def test_late_page_counts_in_six_hour_triggers(spark):
+    folder = data_dir("sf0.001")
+    flat = []
+    for r in model.topic_records(pq.read_table(f"{folder}/rum_messages.parquet").to_pylist()):
+        reason, objs = model.assess(model.decode(r["value"]))
+        block = int(r["timestamp"].timestamp()) // 21_600
+        flat += [(block, x["pageId"], x["logTime"]) for x in ([] if reason else model.flat(objs)) if x["logTime"] is not None]
+    blocks = sorted({int(t.timestamp()) // 21_600 for t in pq.read_table(f"{folder}/rum_messages.parquet")["timestamp"].to_pylist()})
+    want, watermarks, greatest = Counter(), {}, None
+    for trigger, block in enumerate(blocks, 1):
+        watermarks[trigger] = None if greatest is None else greatest - 10
+        now = [x for x in flat if x[0] == block]
+        for _, page, t in now:
+            end = t // 10_000 * 10_000 + 10_000
+            want[page, end, trigger if greatest is not None and end <= greatest - 10 else 0] += 1
+        greatest = max([t for *_, t in now] + ([] if greatest is None else [greatest]), default=None)
+    found = replay.stream_late_page_counts(spark, folder).collect()
+    assert {(r.pageId, int(r.window_end.timestamp() * 1000), r.dropped_in): r.cnt for r in found} == want
+    assert len({r.dropped_in for r in found}) > 2
+    assert {r.trigger: r.watermark for r in replay.watermark_bounded(spark, folder).collect()} == watermarks
+    late = Counter(r.dropped_in for r in replay.late_event_drop(spark, folder).collect())
+    assert late == Counter({i: n for i in watermarks if (n := sum(c for (*_, d), c in want.items() if d == i))})
+
+
+def test_one_trigger_drops_nothing(spark):
+    folder = data_dir("sf0.001")
+    found = replay.stream_late_page_counts(spark, folder, block_hours=24 * 365 * 100)
+    want = activity.page_activity_counts(spark, folder)
+    assert {r.dropped_in for r in found.collect()} == {0}
+    assert sorted(found.select(want.columns).collect()) == sorted(want.collect())
+
+
+def test_batch_reads_earlier_output_only_for_overlapping_offsets(spark, tmp_path):
+    def batch(offsets):
+        return spark.createDataFrame([("t", 0, i) for i in offsets], "topic string, partition int, offset long")
+
+    target = f"{tmp_path}/table"
+    X.append_batch(batch([1, 2, 5]), 0, target, jobs.RECORD)
+    os.rename(f"{target}/batch_id=0", f"{tmp_path}/aside")  # reading it would fail now
+    X.append_batch(batch([6, 9]), 1, target, jobs.RECORD)
+    os.rename(f"{tmp_path}/aside", f"{target}/batch_id=0")
+    X.append_batch(batch([4, 5, 10]), 2, target, jobs.RECORD)
+    assert sorted(r.offset for r in X.read_appended(spark, target).collect()) == [1, 2, 4, 5, 6, 9, 10]
