@@ -339,43 +339,32 @@ def repeat_chains(
 
     Matches are bucketed by start time; the first ``within_ms`` of each
     bucket is copied into the previous one, so every chain lies inside the
-    bucket where it starts.
+    bucket where it starts. End times rise along a chain, so the last repeat a
+    match reaches follows from one running count of the ends before its time
+    limit, and each reported chain is looked up by its last repeat.
     """
     carry = carry or []
     st = F.col(start_time)
     base = with_bucket(matches, bucket_ms, start_time)
     back = F.pmod(st, F.lit(bucket_ms)) < within_ms
-    parts = base.withColumn(
-        "_part",
-        F.explode(
-            F.when(back, F.array(F.col(BUCKET), F.col(BUCKET) - 1)).otherwise(
-                F.array(F.col(BUCKET))
-            )
-        ),
-    ).withColumn("_class", F.pmod(F.col(rank), F.lit(length)))
+    own = F.col(BUCKET)
+    parts = base.withColumn("_part", F.explode(F.when(back, F.array(own, own - 1)).otherwise(F.array(own))))
+    parts = parts.withColumn("_class", F.pmod(F.col(rank), F.lit(length))).repartition(F.col(key), F.col("_part"), F.col("_class"))
     # Ranks of an unbroken chain rise in step with the rows, so their difference names the chain.
     step = F.row_number().over(Window.partitionBy(key, "_part", "_class").orderBy(rank))
-    parts = parts.withColumn("_chain", F.expr(f"`{rank}` div {length}") - step)
-    w = (
-        Window.partitionBy(key, "_part", "_class", "_chain")
-        .orderBy(st)
-        .rangeBetween(0, within_ms - 1)
-    )
-    ahead = F.collect_list(F.struct(F.col(rank).alias("r"), F.col(end_time).alias("e"))).over(w)
-    listed = parts.select(
-        key, rank, start_time, *carry, "_part", BUCKET, F.array_sort(ahead).alias("_ahead")
-    ).where(F.col("_part") == F.col(BUCKET))
-    later = F.filter("_ahead", lambda x: x["r"] >= F.col(rank))
-    chain = F.filter(
-        later,
-        lambda x, i: (x["r"] == F.col(rank) + i * F.lit(length)) & ((x["e"] - st) < F.lit(within_ms)),
+    parts = parts.withColumn("_step", step).withColumn("_chain", F.expr(f"`{rank}` div {length}") - F.col("_step"))
+    chain = [key, "_part", "_class", "_chain"]
+
+    end = F.struct(F.col(end_time).alias("_time"), F.lit(1).alias("_is_end"))
+    limit = F.struct((st + within_ms).alias("_time"), F.lit(0).alias("_is_end"))
+    marks = parts.select(*chain, "_step", start_time, *carry, BUCKET, F.inline(F.array(end, limit)))
+    before = Window.partitionBy(*chain).orderBy("_time", "_is_end").rowsBetween(Window.unboundedPreceding, 0)
+    first = F.min("_step").over(Window.partitionBy(*chain))
+    reached = marks.withColumn("_last", first + F.sum("_is_end").over(before) - 1).where((F.col("_is_end") == 0) & (F.col("_part") == own))
+    chains = reached.select(
+        *chain, start_time, *carry, F.posexplode(F.sequence(F.col("_step").cast("long"), F.col("_last"))).alias("_i", "_at")
     )
-    return listed.select(
-        key, *carry, start_time, F.posexplode(chain).alias("_i", "_m")
-    ).select(
-        key,
-        *carry,
-        (F.col("_i") + 1).cast("int").alias("repeats"),
-        F.col(start_time).alias("start_logTime"),
-        F.col("_m.e").alias("end_logTime"),
+    ends = parts.select(*chain, F.col("_step").cast("long").alias("_at"), F.col(end_time).alias("end_logTime"))
+    return chains.join(ends, [*chain, "_at"]).select(
+        key, *carry, (F.col("_i") + 1).cast("int").alias("repeats"), F.col(start_time).alias("start_logTime"), "end_logTime"
     )
