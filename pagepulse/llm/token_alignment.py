@@ -37,7 +37,7 @@ from pagepulse.llm.perfect_hash import PerfectHash
 from pagepulse.llm.wordhash import mix
 from pagepulse.session import work_dir
 
-TEXT_AT_ONCE = 4_000_000  # bytes of text that are aligned together
+TEXT_AT_ONCE = 8_000_000  # bytes of text that are aligned together
 PARTS_PER_TEXT = 500  # parts of texts that are encoded as one
 LINKS_LISTED = 10_000  # links of a group that are listed one by one
 PAIRS_HELD = 1_000_000  # distinct pairs that a task counts before it passes them on
@@ -96,6 +96,12 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in order; for many values sorting is faster than the hashing of ``np.unique``."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][: len(values)]]
+
+
 class Aligner:
     """Encodes texts with a byte-level BPE tokenizer (A) and a SentencePiece model (B) and aligns the tokens.
 
@@ -207,9 +213,9 @@ class Batch:
         sizes = np.bincount(part, minlength=self.n_parts)
         starts = np.cumsum(sizes) - sizes
         text = np.repeat(np.arange(len(self.edges) - 1), np.diff(self.edges))
-        text, place = np.divmod(np.unique(text * self.n_parts + self.places), max(self.n_parts, 1))
+        text, place = np.divmod(_distinct(text * self.n_parts + self.places), max(self.n_parts, 1))
         held = np.repeat(text, sizes[place]) * len(distinct) + pair[order[_ranges(starts[place], sizes[place])]]
-        return distinct.view(np.uint64), np.bincount(np.unique(held) % max(len(distinct), 1), minlength=len(distinct))
+        return distinct.view(np.uint64), np.bincount(_distinct(held) % max(len(distinct), 1), minlength=len(distinct))
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
