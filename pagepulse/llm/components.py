@@ -32,13 +32,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type; the result has ``node``
     and ``component``. Nodes without a link to another node do not appear.
     Large-star and small-star steps alternate until nothing changes, which
-    takes a number of steps logarithmic in the longest path; each step is two
-    aggregations and joins, and is written out so that lineage stays short.
+    takes a number of steps logarithmic in the longest path; each step is an
+    aggregation and a join, and is written out so that plans and lineage stay short.
     """
     links = staged(links.toDF("a", "b").where("a <> b").distinct(), "links")
     before = None
     while True:
-        links = staged(_star(_star(links, large=True), large=False), "links")
+        links = staged(_star(staged(_star(links, large=True), "links"), large=False), "links")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

@@ -35,7 +35,7 @@ from pagepulse.llm.tables import id_list, in_pieces, read_table, staged, without
 from pagepulse.llm.wordhash import mix, shingle_hashes, word_hashes
 
 GROUPS = 128  # coordinates of a point
-LEAF_POINTS = 64  # points in a leaf of the index
+LEAF_SHINGLES = 50_000  # shingles of all sets in a leaf of the index; a larger set has a leaf of its own
 TEXTS_FOR_BUCKETS = 2_000  # texts whose bucket memberships are worked out together
 TEXTS_DESCRIBED = 500  # texts whose points or shingles are passed on together
 
@@ -216,46 +216,69 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     return pairs.select("set_id", F.col("pivot.set_id").alias("pivot")).select(*_ordered("set_id", "pivot")).distinct()
 
 
-def _compare_leaves(percent: int):
-    """Pairs of points, one from each of two leaves, whose sets can be similar."""
+def _root(parents: dict, x) -> bytes:
+    while parents.get(x, x) != x:
+        x = parents[x]
+    return x
+
+
+def _joining_links(a: dict, b: dict, percent: int) -> Iterator[tuple[bytes, bytes]]:
+    """Links between the sets of two leaves that join components which no earlier one has joined."""
+    points = [leaf["points"].flatten().to_numpy().reshape(-1, GROUPS) for leaf in (a, b)]
+    shingles = [[values.values.to_numpy().view(np.uint64) for values in leaf["shingles"]] for leaf in (a, b)]
+    names = [leaf["components"].to_pylist() for leaf in (a, b)]
+    sizes = points[1].sum(axis=1)
+    parents: dict[bytes, bytes] = {}
+    for i, point in enumerate(points[0]):
+        bound = np.minimum(point, points[1]).sum(axis=1)
+        for j in np.flatnonzero(100 * bound >= percent * (point.sum() + sizes - bound)):
+            x, y = _root(parents, names[0][i]), _root(parents, names[1][j])
+            if x == y:
+                continue
+            one, other = shingles[0][i], shingles[1][j]
+            overlap = len(np.intersect1d(one, other, assume_unique=True))
+            if 100 * overlap >= percent * (len(one) + len(other) - overlap):
+                parents[max(x, y)] = min(x, y)
+                yield a["sets"][i].as_py(), b["sets"][j].as_py()
+
 
+def _compare_leaves(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple[bytes, bytes]] = []
+            links = []
             for row in range(batch.num_rows):
-                leaf = {name: batch.column(name)[row].values for name in batch.schema.names}
-                a, b = (leaf[f"points_{x}"].flatten().to_numpy().reshape(-1, GROUPS) for x in "ab")
-                overlap = np.stack([np.minimum(point, b).sum(axis=1) for point in a])
-                union = a.sum(axis=1)[:, None] + b.sum(axis=1)[None, :] - overlap
-                names = {x: np.array(leaf[f"components_{x}"].to_pylist(), object) for x in "ab"}
-                near = (100 * overlap >= percent * union) & (names["a"][:, None] != names["b"][None, :])
-                for i, j in zip(*np.nonzero(near)):
-                    found.append((leaf["sets_a"][i].as_py(), leaf["sets_b"][j].as_py()))
-            pairs = {(min(pair), max(pair)) for pair in found}
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], ["a", "b"])
+                a, b = ({name: batch.column(f"{name}_{x}")[row].values for name in LEAF} for x in "ab")
+                links += [(min(pair), max(pair)) for pair in _joining_links(a, b, percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in links], pa.binary()) for i in (0, 1)], ["a", "b"])
 
     return run
 
 
-def _leaf_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs across components within each bucket that the index cannot rule out.
+LEAF = ["sets", "components", "points", "shingles"]
+
+
+def _leaf_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links that join components within each bucket.
 
-    ``members`` has bucket, set_id, component and point. Points of a bucket
-    are packed into leaves by size; a leaf's corner holds the greatest count
-    of each group, which bounds every overlap with its points.
+    ``members`` has bucket, set_id, component, point and shingles. Sets of a
+    bucket are packed into leaves by size; a leaf's corner holds the greatest
+    count of each group, which bounds every overlap with its points. Two leaves
+    return fewer links than they have components, however many pairs of their
+    sets are nearly or truly similar.
     """
     members = members.withColumn("size", _total("point"))
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("size", "set_id"))
-    members = members.withColumn("leaf", F.floor((rank - 1) / LEAF_POINTS))
-    row = F.collect_list(F.struct("set_id", "component", "point"))
+    before = Window.partitionBy("bucket").orderBy("size", "set_id").rowsBetween(Window.unboundedPreceding, 0)
+    members = members.withColumn("leaf", F.floor(F.sum("size").over(before) / LEAF_SHINGLES))
+    row = F.collect_list(F.struct("set_id", "component", "point", "shingles"))
     corner = F.array(*[F.max(F.col("point")[i]) for i in range(GROUPS)])
     leaves = members.groupBy("bucket", "leaf").agg(row.alias("rows"), corner.alias("corner"), F.min("size").alias("least"))
-    leaves = staged(leaves.select("bucket", "leaf", "corner", "least", "rows.set_id", "rows.component", "rows.point"), "jaccard_leaves")
-    names = ["leaf", "corner", "least", "sets", "components", "points"]
+    rows = [f"rows.{name}" for name in ("set_id", "component", "point", "shingles")]
+    leaves = staged(leaves.select("bucket", "leaf", "corner", "least", *rows), "jaccard_leaves")
+    names = ["leaf", "corner", "least", *LEAF]
     a, b = (leaves.toDF("bucket", *[f"{name}_{x}" for name in names]) for x in "ab")
     overlap = _summed_minima(F.col("corner_a"), F.col("corner_b"))
     near = a.join(b, "bucket").where("leaf_a <= leaf_b").where(_similar(overlap, F.col("least_a"), F.col("least_b"), percent))
-    near = near.select(*[f"{name}_{x}" for name in names[3:] for x in "ab"])
+    near = near.select(*[f"{name}_{x}" for name in LEAF for x in "ab"])
     return near.mapInArrow(_compare_leaves(percent), "a binary, b binary").distinct()
 
 
@@ -295,7 +318,8 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         links = links.union(more)
         found = connected_components(links)
         apart = _still_apart(apart, found)
-    more = _verified(_leaf_pairs(apart.join(points, "set_id"), percent), points, texts, percent)
+    shingles = staged(texts.describe(apart.select("set_id"), "shingles"), "jaccard_shingles")
+    more = staged(_leaf_links(apart.join(points, "set_id").join(shingles, "set_id"), percent), "jaccard_links")
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
