@@ -118,11 +118,25 @@ def test_project_transactions(spark, case):
     assert got == want
 
 
-def test_filters_partition_interactions(spark, case):
-    folder, _ = case
-    inter = unpacking.filter_interactions(spark, folder).count()
-    assert inter == unpacking.filter_slow(spark, folder).count() + unpacking.filter_normal(spark, folder).count()
-    assert unpacking.filter_interactions(spark, folder).where("transactionType != 'user-interaction'").count() == 0
+def _rows(df, columns):
+    return sorted(tuple(r[c] for c in ["partition", "offset", "pos", *columns]) for r in df.collect())
+
+
+def test_interaction_tables_match_the_model(spark, case):
+    """The three filters, the selected table columns and the inserted table hold exactly the model's rows."""
+    folder, assessed = case
+    clicks = {k: v for k, v in _model_flat(assessed).items() if v["transactionType"] == "user-interaction"}
+
+    def want(columns, keep=lambda v: True):
+        return sorted((*k, *[v[c] for c in columns]) for k, v in clicks.items() if keep(v))
+
+    assert _rows(unpacking.filter_interactions(spark, folder), FLAT[:5]) == want(FLAT[:5])
+    slow, normal = want(FLAT[:5], lambda v: v["duration"] > 200), want(FLAT[:5], lambda v: v["duration"] <= 200)
+    assert _rows(unpacking.filter_slow(spark, folder), FLAT[:5]) == slow and slow
+    assert _rows(unpacking.filter_normal(spark, folder), FLAT[:5]) == normal and normal
+    assert _rows(unpacking.table_like_insert(spark, folder), FLAT[:5]) == want(FLAT[:5])
+    selected = ["transactionType", "sessionId", "pageId", "duration"]
+    assert _rows(activity.table_select_where(spark, folder), selected) == want(selected)
 
 
 def test_page_counts(spark, case):
