@@ -128,7 +128,10 @@ def _bucket_rows(width: int, percent: int):
 
 
 def _described(width: int, kind: str):
-    """The point or the shingles of each text, with the id of its set."""
+    """The point, marks or shingles of each text, with the id of its set.
+
+    A mark is the first 16 bits of a shingle hash; equal ones are kept.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, TEXTS_DESCRIBED):
@@ -139,8 +142,10 @@ def _described(width: int, kind: str):
                 if kind == "point":
                     shingles = np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
                 values.append(shingles.view(np.int64))
-            item = pa.int32() if kind == "point" else pa.int64()
-            values = pa.array(values, pa.list_(pa.int64())).cast(pa.list_(item))
+            if kind == "marks":
+                values = pa.array([np.sort(some.view(np.uint64) >> np.uint64(48)).astype("<u2").tobytes() for some in values], pa.binary())
+            else:
+                values = pa.array(values, pa.list_(pa.int64())).cast(pa.list_(pa.int32() if kind == "point" else pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(set_ids, pa.binary()), values], ["set_id", kind])
 
     return run
@@ -175,8 +180,8 @@ class _Sets:
 
     def describe(self, set_ids: DataFrame, kind: str) -> DataFrame:
         ids = id_list(self.holders.join(set_ids.distinct(), "set_id").select("doc_id"))
-        item = "int" if kind == "point" else "long"
-        return self.docs.join(ids, "doc_id").select("text").mapInArrow(_described(self.width, kind), f"set_id binary, {kind} array<{item}>")
+        item = {"point": "array<int>", "marks": "binary", "shingles": "array<long>"}[kind]
+        return self.docs.join(ids, "doc_id").select("text").mapInArrow(_described(self.width, kind), f"set_id binary, {kind} {item}")
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
@@ -222,10 +227,19 @@ def _root(parents: dict, x) -> bytes:
     return x
 
 
-def _joining_links(a: dict, b: dict, percent: int) -> Iterator[tuple[bytes, bytes]]:
-    """Links between the sets of two leaves that join components which no earlier one has joined."""
+def _numbered(marks: bytes) -> np.ndarray:
+    """Marks that differ for equal ones too, so that a plain intersection counts them as often as both sides have them."""
+    marks = np.frombuffer(marks, "<u2").astype(np.int64)
+    return marks << 32 | np.arange(len(marks)) - np.searchsorted(marks, marks)
+
+
+def _near_pairs(a: dict, b: dict, percent: int, joining: bool) -> Iterator[tuple[bytes, bytes]]:
+    """Pairs of sets from two leaves, in different components, that neither points nor marks rule out.
+
+    ``joining`` leaves out pairs whose components are connected by earlier ones.
+    """
     points = [leaf["points"].flatten().to_numpy().reshape(-1, GROUPS) for leaf in (a, b)]
-    shingles = [[values.values.to_numpy().view(np.uint64) for values in leaf["shingles"]] for leaf in (a, b)]
+    marks = [[_numbered(some) for some in leaf["marks"].to_pylist()] for leaf in (a, b)]
     names = [leaf["components"].to_pylist() for leaf in (a, b)]
     sizes = points[1].sum(axis=1)
     parents: dict[bytes, bytes] = {}
@@ -235,51 +249,62 @@ def _joining_links(a: dict, b: dict, percent: int) -> Iterator[tuple[bytes, byte
             x, y = _root(parents, names[0][i]), _root(parents, names[1][j])
             if x == y:
                 continue
-            one, other = shingles[0][i], shingles[1][j]
+            one, other = marks[0][i], marks[1][j]
             overlap = len(np.intersect1d(one, other, assume_unique=True))
             if 100 * overlap >= percent * (len(one) + len(other) - overlap):
-                parents[max(x, y)] = min(x, y)
+                if joining:
+                    parents[max(x, y)] = min(x, y)
                 yield a["sets"][i].as_py(), b["sets"][j].as_py()
 
 
-def _compare_leaves(percent: int):
+LEAF = ["sets", "components", "points", "marks"]
+
+
+def _compare_leaves(percent: int, joining: bool, sides: tuple[str, str]):
+    """Compares the leaves in the columns of two sides, which can be the same."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = []
+            pairs = []
             for row in range(batch.num_rows):
-                a, b = ({name: batch.column(f"{name}_{x}")[row].values for name in LEAF} for x in "ab")
-                links += [(min(pair), max(pair)) for pair in _joining_links(a, b, percent)]
-            yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in links], pa.binary()) for i in (0, 1)], ["a", "b"])
+                a, b = ({name: batch.column(f"{name}_{x}")[row].values for name in LEAF} for x in sides)
+                pairs += [(min(pair), max(pair)) for pair in _near_pairs(a, b, percent, joining)]
+            yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in pairs], pa.binary()) for i in (0, 1)], ["a", "b"])
 
     return run
 
 
-LEAF = ["sets", "components", "points", "shingles"]
-
+def _leaves(members: DataFrame) -> DataFrame:
+    """Sets of each bucket packed by size, with the greatest count of each group, which bounds every overlap with them.
 
-def _leaf_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links that join components within each bucket.
-
-    ``members`` has bucket, set_id, component, point and shingles. Sets of a
-    bucket are packed into leaves by size; a leaf's corner holds the greatest
-    count of each group, which bounds every overlap with its points. Two leaves
-    return fewer links than they have components, however many pairs of their
-    sets are nearly or truly similar.
+    ``members`` has bucket, set_id, component, point and marks.
     """
+    whole = Window.partitionBy("bucket")
+    before = whole.orderBy("size", "set_id").rowsBetween(Window.unboundedPreceding, 0)
     members = members.withColumn("size", _total("point"))
-    before = Window.partitionBy("bucket").orderBy("size", "set_id").rowsBetween(Window.unboundedPreceding, 0)
     members = members.withColumn("leaf", F.floor(F.sum("size").over(before) / LEAF_SHINGLES))
-    row = F.collect_list(F.struct("set_id", "component", "point", "shingles"))
+    members = members.withColumn("last", F.floor(F.sum("size").over(whole) / LEAF_SHINGLES))
+    row = F.collect_list(F.struct("set_id", "component", "point", "marks"))
     corner = F.array(*[F.max(F.col("point")[i]) for i in range(GROUPS)])
-    leaves = members.groupBy("bucket", "leaf").agg(row.alias("rows"), corner.alias("corner"), F.min("size").alias("least"))
-    rows = [f"rows.{name}" for name in ("set_id", "component", "point", "shingles")]
-    leaves = staged(leaves.select("bucket", "leaf", "corner", "least", *rows), "jaccard_leaves")
-    names = ["leaf", "corner", "least", *LEAF]
-    a, b = (leaves.toDF("bucket", *[f"{name}_{x}" for name in names]) for x in "ab")
+    leaves = members.groupBy("bucket", "leaf", "last").agg(row.alias("rows"), corner.alias("corner"), F.min("size").alias("least"))
+    rows = [f"rows.{name}" for name in ("set_id", "component", "point", "marks")]
+    return staged(leaves.select("bucket", "leaf", "last", "corner", "least", *rows), "jaccard_leaves")
+
+
+def _leaf_pairs(leaves: DataFrame, percent: int, joining: bool) -> DataFrame:
+    """Pairs of sets of one bucket that can be similar.
+
+    With ``joining``, two leaves return fewer pairs than they have components,
+    however many of their sets are nearly or truly similar.
+    """
+    names = ["leaf", "last", "corner", "least", *LEAF]
+    a, b = (leaves.toDF("bucket", *[f"{name}_{x}" for name in names]).where(f"last_{x} > 0") for x in "ab")
     overlap = _summed_minima(F.col("corner_a"), F.col("corner_b"))
-    near = a.join(b, "bucket").where("leaf_a <= leaf_b").where(_similar(overlap, F.col("least_a"), F.col("least_b"), percent))
-    near = near.select(*[f"{name}_{x}" for name in LEAF for x in "ab"])
-    return near.mapInArrow(_compare_leaves(percent), "a binary, b binary").distinct()
+    near = a.join(b, "bucket").where("leaf_a < leaf_b").where(_similar(overlap, F.col("least_a"), F.col("least_b"), percent))
+    across = near.select(*[f"{name}_{x}" for name in LEAF for x in "ab"])
+    inside = leaves.toDF("bucket", *[f"{name}_a" for name in names]).select(*[f"{name}_a" for name in LEAF])
+    pairs = across.mapInArrow(_compare_leaves(percent, joining, ("a", "b")), "a binary, b binary")
+    return pairs.union(inside.mapInArrow(_compare_leaves(percent, joining, ("a", "a")), "a binary, b binary")).distinct()
 
 
 def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -318,8 +343,12 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         links = links.union(more)
         found = connected_components(links)
         apart = _still_apart(apart, found)
-    shingles = staged(texts.describe(apart.select("set_id"), "shingles"), "jaccard_shingles")
-    more = staged(_leaf_links(apart.join(points, "set_id").join(shingles, "set_id"), percent), "jaccard_links")
+    leaves = _leaves(apart.join(points, "set_id").join(texts.describe(apart.select("set_id"), "marks"), "set_id"))
+    pairs = staged(_leaf_pairs(leaves, percent, joining=True), "jaccard_near")
+    more = _verified(pairs, points, texts, percent)
+    if more.count() < pairs.count():
+        # Marks that agree by chance made a pair look like a link, which can have kept a true one back.
+        more = _verified(_leaf_pairs(leaves, percent, joining=False), points, texts, percent)
     if not more.isEmpty():
         found = connected_components(links.union(more))
 

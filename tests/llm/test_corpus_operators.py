@@ -356,9 +356,10 @@ def test_similar_texts_under_the_threshold_give_few_rows(spark):
                 words[at] = f"w{i}-{at}"
             shingles = jaccard_join.shingle_set(" ".join(words), 5)
             point = np.bincount((shingles % np.uint64(jaccard_join.GROUPS)).astype(int), minlength=jaccard_join.GROUPS)
-            rows.append((1, bytes([i // 256, i % 256]), bytes([i // 256, i % 256]), point.tolist(), shingles.view(np.int64).tolist()))
-        members = spark.createDataFrame(rows, "bucket long, set_id binary, component binary, point array<int>, shingles array<long>")
-        return [jaccard_join._leaf_links(members, percent).count() for percent in (80, 50)]
+            marks = np.sort(shingles >> np.uint64(48)).astype("<u2").tobytes()
+            rows.append((1, bytes([i // 256, i % 256]), bytes([i // 256, i % 256]), point.tolist(), marks))
+        leaves = jaccard_join._leaves(spark.createDataFrame(rows, "bucket long, set_id binary, component binary, point array<int>, marks binary"))
+        return [jaccard_join._leaf_pairs(leaves, percent, joining=True).count() for percent in (80, 50)]
 
     assert links(100) == [0, 99]
     far, near = links(200)
