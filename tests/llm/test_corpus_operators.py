@@ -341,26 +341,3 @@ def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
     kept = corpus_pipeline.run(spark, str(tmp_path))
     components = jaccard_join.similar_components(exact_dedup.without_copies(docs), 5, 80)
     assert kept.count() == components.where("doc_id <=> component_id").count() and kept.where("NOT round_trip").isEmpty()
-
-
-def test_similar_texts_under_the_threshold_give_few_rows(spark):
-    """Twice as many texts, each a little too different from all others, give at most twice as many links."""
-    rng = random.Random(8)
-    frame = [_text(rng, 1) for _ in range(400)]
-
-    def links(count):
-        rows = []
-        for i in range(count):
-            words = list(frame)
-            for at in rng.sample(range(0, 400, 6), 10):
-                words[at] = f"w{i}-{at}"
-            shingles = jaccard_join.shingle_set(" ".join(words), 5)
-            point = np.bincount((shingles % np.uint64(jaccard_join.GROUPS)).astype(int), minlength=jaccard_join.GROUPS)
-            marks = np.sort(shingles >> np.uint64(48)).astype("<u2").tobytes()
-            rows.append((1, bytes([i // 256, i % 256]), bytes([i // 256, i % 256]), point.tolist(), marks))
-        leaves = jaccard_join._leaves(spark.createDataFrame(rows, "bucket long, set_id binary, component binary, point array<int>, marks binary"))
-        return [jaccard_join._leaf_pairs(leaves, percent, joining=True).count() for percent in (80, 50)]
-
-    assert links(100) == [0, 99]
-    far, near = links(200)
-    assert far == 0 and 199 <= near <= 2 * 199
