@@ -33,7 +33,6 @@ from pagepulse.llm.tables import in_pieces, read_table
 from pagepulse.llm.word_encoder import CachedEncoder, word_encoder
 
 LEAF = 64  # the most characters of a word that are encoded without a cut
-THREADS = "TOKENIZERS_PARALLELISM"  # the library's switch for encoding a batch on several threads
 WINDOW = 2  # tokens on either side of a join that are encoded again at first
 TEXTS_AT_ONCE = 256
 
@@ -67,12 +66,8 @@ class TreeEncoder(CachedEncoder):
     def _learn(self, new: set[str]) -> None:
         long = {part for part in new if len(part) > self.leaf and not (self.special and self.special.search(part))}
         super()._learn(new - long)
-        if long:
-            before = os.environ.get(THREADS, "")
-            os.environ[THREADS] = "true"
-            for part in long:
-                self.known[part] = array("I", self._encode_long(part)).tobytes()
-            os.environ[THREADS] = before or "true"
+        for part in long:
+            self.known[part] = array("I", self._encode_long(part)).tobytes()
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
@@ -132,7 +127,6 @@ def tree_encoder(tokenizer_json: str) -> TreeEncoder:
 
 def _encode_and_decode(tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ[THREADS] = "false"  # every core has a task of its own; only the parts of long words share threads
         encoder = tree_encoder(tokenizer_json)
         for rows in in_pieces(batches, TEXTS_AT_ONCE):
             ids = encoder.encode(rows.column("text").to_pylist())
