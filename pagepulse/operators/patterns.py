@@ -161,6 +161,32 @@ def with_previous(
     return joined.select(*rows.columns, F.coalesce("_inside", "_before").alias(name))
 
 
+def last_known(
+    rows: DataFrame,
+    value: str,
+    name: str,
+    key: str = "pageId",
+    order: list[str] | None = None,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    log_time: str = "logTime",
+) -> DataFrame:
+    """Add ``name``, the last non-null ``value`` of the key up to and including this row in ``order``.
+
+    Where a (key, bucket) has none yet, the value comes from the key's last
+    bucket that has one, through a summary with one row per (key, bucket).
+    """
+    order = order or ORDER
+    base = with_bucket(rows, bucket_ms, log_time).repartition(F.col(key), F.col(BUCKET))
+    inside = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = base.withColumn("_inside", F.last(value, ignorenulls=True).over(inside))
+    place = F.when(F.col(value).isNotNull(), F.struct(*order))
+    lasts = base.groupBy(key, BUCKET).agg(F.max_by(value, place).alias("_last"))
+    earlier = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.last("_last", ignorenulls=True).over(earlier)
+    joined = local.join(lasts.select(key, BUCKET, before.alias("_before")), [key, BUCKET])
+    return joined.select(*rows.columns, F.coalesce("_inside", "_before").alias(name))
+
+
 def next_of_kind(
     rows: DataFrame,
     kinds: dict[str, Column],

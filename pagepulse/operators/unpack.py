@@ -205,7 +205,8 @@ def page_records(assessed: DataFrame, keys: list[str]) -> DataFrame:
     """Every transaction and non-null span and error, with the page and session it belongs to.
 
     One row per record: keys, kind, pos, sessionId, pageId, logTime, recordType
-    (``type``) and duration, and for errors the exception's type and message.
+    (``type``), recordName (``name``) and duration, for errors the exception's
+    type and message, and for calls the HTTP status code (0 when missing).
     """
     per_kind = [_tagged(k, "pos") for k in env.RECORD_KINDS]
     message = F.struct(env.context(F.col(OBJECTS)).alias("ctx"), F.concat(*per_kind).alias("_items"))
@@ -221,17 +222,20 @@ def page_records(assessed: DataFrame, keys: list[str]) -> DataFrame:
         F.col("ctx.log_time").alias("logTime"),
         as_text(env.member(body, "type")).alias("recordType"),
         as_long(env.member(body, "duration")).alias("duration"),
+        as_text(env.member(body, "name")).alias("recordName"),
         as_text(at_keys(body, ["exception", "type"])).alias("errorType"),
         as_text(at_keys(body, ["exception", "message"])).alias("errorMessage"),
+        as_long(at_keys(body, ["context", "http", "status_code"])).alias("statusCode"),
     )
 
 
 FLAT_COLUMNS = ["transactionType", "sessionId", "pageId", "pageUrl", "duration", "logTime"]
 
 
-def flat_with_rejects(assessed: DataFrame, keys: list[str], details: bool = False) -> DataFrame:
+def flat_with_rejects(assessed: DataFrame, keys: list[str], details: bool = False, ids: bool = False) -> DataFrame:
     """``flat_transactions`` and one row per bad message, told apart by ``reason``.
 
+    ``ids`` adds transactionId, the name that the browser gave the transaction.
     Bad messages have ``reason`` and ``message`` set, so one pass over the
     parsed messages can feed both a table and its quarantine.
     """
@@ -240,7 +244,7 @@ def flat_with_rejects(assessed: DataFrame, keys: list[str], details: bool = Fals
     message = F.struct(env.context(F.col(OBJECTS)).alias("ctx"), bodies.alias("_bodies"))
     kept = [*keys, "reason", "message"]
     messages = assessed.withColumn("message", F.when(bad, F.col("message"))).select(*kept, F.inline(F.array(message)))
-    return _flat(messages.select(*kept, "ctx", F.posexplode("_bodies").alias("pos", "body")), kept, details)
+    return _flat(messages.select(*kept, "ctx", F.posexplode("_bodies").alias("pos", "body")), kept, details, ids)
 
 
 def flat_transactions(assessed: DataFrame, keys: list[str], details: bool = False) -> DataFrame:
@@ -252,7 +256,7 @@ def flat_transactions(assessed: DataFrame, keys: list[str], details: bool = Fals
     return _flat(_records_of(assessed, keys, "transaction"), keys, details)
 
 
-def _flat(records: DataFrame, keys: list[str], details: bool) -> DataFrame:
+def _flat(records: DataFrame, keys: list[str], details: bool, ids: bool = False) -> DataFrame:
     extra = F.col("ctx.extra")
     body = F.col("body")
     cols = [
@@ -265,6 +269,8 @@ def _flat(records: DataFrame, keys: list[str], details: bool) -> DataFrame:
         as_long(env.member(body, "duration")).alias("duration"),
         F.col("ctx.log_time").alias("logTime"),
     ]
+    if ids:
+        cols.append(as_text(env.member(body, "id")).alias("transactionId"))
     if details:
         cols += [
             as_long(env.member(body, "session")).alias("browserTime"),

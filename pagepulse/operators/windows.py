@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_WIDTH_MS = 10_000
@@ -30,6 +30,21 @@ def window_start_ms(log_time: Column, width_ms: int = DEFAULT_WIDTH_MS) -> Colum
     return log_time - F.pmod(log_time, F.lit(width_ms))
 
 
+def greatest_before(rows: DataFrame, time: str, value: str, name: str) -> DataFrame:
+    """For each different ``time``, the greatest ``value`` of all rows strictly before it, as ``name``.
+
+    Times are put in order minute by minute; what came before a minute is
+    taken from a summary with one row per minute.
+    """
+    times = rows.groupBy(time).agg(F.max(value).alias("_value")).withColumn("_minute", F.date_trunc("minute", time))
+    before = (Window.unboundedPreceding, -1)
+    inside = F.max("_value").over(Window.partitionBy("_minute").orderBy(time).rowsBetween(*before))
+    minutes = times.groupBy("_minute").agg(F.max("_value").alias("_value"))
+    earlier = F.max("_value").over(Window.orderBy("_minute").rowsBetween(*before))
+    met = times.withColumn("_inside", inside).join(minutes.select("_minute", earlier.alias("_earlier")), "_minute")
+    return met.select(time, F.greatest("_inside", "_earlier").alias(name))
+
+
 def with_window_bounds(df: DataFrame, start_ms: str, width_ms: int) -> DataFrame:
     return df.withColumn("window_start", F.timestamp_millis(F.col(start_ms))).withColumn(
         "window_end", F.timestamp_millis(F.col(start_ms) + F.lit(width_ms))

@@ -31,9 +31,9 @@ def read_archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assessed.select("archive_file", "record_no", "archived_at", "message", "reason")
 
 
-def _archive_flat(spark: SparkSession, tables_dir: str, details: bool) -> DataFrame:
+def _archive_flat(spark: SparkSession, tables_dir: str, **columns: bool) -> DataFrame:
     assessed = U.assess(archive_messages(spark, tables_dir))
-    flat = U.flat_with_rejects(assessed, ARCHIVE_KEYS, details=details)
+    flat = U.flat_with_rejects(assessed, ARCHIVE_KEYS, **columns)
     return (
         flat.withColumn("source", F.col("archive_file"))
         .withColumn("partition", F.lit(-1))
@@ -43,18 +43,19 @@ def _archive_flat(spark: SparkSession, tables_dir: str, details: bool) -> DataFr
     )
 
 
-def _topic_flat(spark: SparkSession, tables_dir: str, details: bool) -> DataFrame:
-    flat = U.flat_with_rejects(assessed_topic(spark, tables_dir), TOPIC_KEYS, details=details)
+def _topic_flat(spark: SparkSession, tables_dir: str, **columns: bool) -> DataFrame:
+    flat = U.flat_with_rejects(assessed_topic(spark, tables_dir), TOPIC_KEYS, **columns)
     return flat.withColumn("source", F.lit("")).withColumn("_from_archive", F.lit(0)).drop("topic")
 
 
-def backfill_flat(spark: SparkSession, tables_dir: str, details: bool = False) -> DataFrame:
+def backfill_flat(spark: SparkSession, tables_dir: str, **columns: bool) -> DataFrame:
     """Flat transactions and bad messages of topic and archive together.
 
     Archive rows use partition -1, offset = record number and the spool file
-    as ``source``; topic rows have source ''.
+    as ``source``; topic rows have source ''. ``columns`` are the optional
+    columns of ``unpack.flat_with_rejects``.
     """
-    return _topic_flat(spark, tables_dir, details).unionByName(_archive_flat(spark, tables_dir, details))
+    return _topic_flat(spark, tables_dir, **columns).unionByName(_archive_flat(spark, tables_dir, **columns))
 
 
 def archive_backfill_page_counts(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:

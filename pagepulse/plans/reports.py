@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 
 from pagepulse.operators import patterns, windows
 from pagepulse.operators import unpack as U
+from pagepulse.operators.filters import is_interaction
 from pagepulse.plans.alerts import slow_interaction, slow_matches, timed_interactions
 from pagepulse.plans.common import TOPIC_KEYS, assessed_topic, flat_topic, fresh_dir, write_table
 
 # Incidents and the events during them meet in stretches of this length.
 MEETING_MS = 10_000
+FAILED_STATUS = 400
+WATERMARK_DELAYS_MS = (10, 2_000, 60_000, 600_000, 3_600_000)
 
 
-def _page_records(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """All records with their page and session, parsed once and written for the steps that follow."""
-    rows = U.page_records(assessed_topic(spark, tables_dir), TOPIC_KEYS).drop("errorType", "errorMessage")
+def _page_records(spark: SparkSession, tables_dir: str, name: str, details: tuple[str, ...] = ()) -> DataFrame:
+    """All records with their page and session, parsed once and written for the steps that follow.
+
+    Of the columns that only some reports need, those named in ``details`` are kept.
+    """
+    unused = {"recordName", "errorType", "errorMessage", "statusCode"} - set(details)
+    rows = U.page_records(assessed_topic(spark, tables_dir), TOPIC_KEYS).drop(*unused)
     return write_table(rows, f"{fresh_dir(spark, name)}/records")
 
 
@@ -43,12 +50,18 @@ def error_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 75th and 95th percentile of the durations of each page's transactions, by type.
 
+    """
+    return _duration_percentiles(flat_topic(spark, tables_dir), ["pageId", "transactionType"], "cnt", (50, 75, 95))
+
+
+def _duration_percentiles(rows: DataFrame, group: list[str], count: str, percents: tuple[int, ...]) -> DataFrame:
+    """Rows and duration percentiles of each group.
+
     A percentile is the least duration that at least so many percent of the
     group do not exceed. Equal durations are counted before they are put in
-    order, so a busy page has one row for each different duration.
+    order, so a busy group has one row for each different duration.
     """
-    group = ["pageId", "transactionType"]
-    counted = flat_topic(spark, tables_dir).groupBy(*group, "duration").agg(F.count(F.lit(1)).alias("n"))
+    counted = rows.groupBy(*group, "duration").agg(F.count(F.lit(1)).alias("n"))
     whole = Window.partitionBy(*group)
     up_to = whole.orderBy("duration").rowsBetween(Window.unboundedPreceding, 0)
     ranked = counted.withColumn("up_to", F.sum("n").over(up_to)).withColumn("cnt", F.sum("n").over(whole))
@@ -56,7 +69,88 @@ def page_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
     def percentile(p: int) -> Column:
         return F.min(F.when(F.col("up_to") * 100 >= F.col("cnt") * p, F.col("duration"))).alias(f"p{p}")
 
-    return ranked.groupBy(*group).agg(F.max("cnt").alias("cnt"), percentile(50), percentile(75), percentile(95))
+    return ranked.groupBy(*group).agg(F.max("cnt").alias(count), *map(percentile, percents))
+
+
+def backend_call_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per backend call: how often it is made and fails, how long it takes, and who depends on it.
+
+    A call fails with an HTTP status of 400 or more; one without a status does not.
+    """
+    records = _page_records(spark, tables_dir, "backend_call_health", ("recordName", "statusCode"))
+    calls = records.where("kind = 'span'").withColumnRenamed("recordName", "call")
+    reach = calls.groupBy("call").agg(
+        F.count_if(F.col("statusCode") >= FAILED_STATUS).alias("failed"),
+        F.count_distinct("sessionId").alias("sessions"),
+        F.count_distinct("pageId").alias("pages"),
+    )
+    times = _duration_percentiles(calls, ["call"], "calls", (50, 95))
+    return times.join(reach, "call").select("call", "calls", "failed", "p50", "p95", "sessions", "pages")
+
+
+def error_preceding_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every browser error with the last user interaction of its session at or before it.
+
+    Interactions of the error's own message have its log time and count as
+    earlier. Errors without a session or log time have no interaction.
+    """
+    records = _page_records(
+        spark, tables_dir, "error_preceding_interactions", ("recordName", "errorType", "errorMessage")
+    )
+    is_error = F.col("kind") == "error"
+    own = ["partition", "offset", "pos"]
+    interaction = F.struct(*own, "pageId", "recordName", "logTime")
+    events = records.where(is_error | ((F.col("kind") == "transaction") & is_interaction("recordType")))
+    events = events.withColumn("is_error", is_error).withColumn("interaction", F.when(~is_error, interaction))
+    events = events.select(*own, "sessionId", "logTime", "errorType", "errorMessage", "is_error", "interaction")
+    placed = (F.col("sessionId") != "") & F.col("logTime").isNotNull()
+    found = patterns.last_known(
+        events.where(placed), "interaction", "latest", key="sessionId", order=["logTime", "is_error", *own]
+    )
+    alone = events.where(~placed).withColumn("latest", F.col("interaction")).where("is_error")
+    return found.where("is_error").unionByName(alone).select(
+        *own,
+        F.col("errorType").alias("error_type"),
+        F.col("errorMessage").alias("error_message"),
+        "sessionId",
+        *[F.col(f"latest.{name}").alias(f"interaction_{name}") for name in [*own, "pageId"]],
+        F.col("latest.recordName").alias("interaction_name"),
+        F.try_subtract("logTime", "latest.logTime").alias("gap_ms"),
+    )
+
+
+def watermark_delay_costs(spark: SparkSession, tables_dir: str, delays_ms: tuple[int, ...] = WATERMARK_DELAYS_MS,
+                          width_ms: int = windows.DEFAULT_WIDTH_MS) -> DataFrame:
+    """What each watermark delay would cost the live page counts, were records to arrive one by one.
+
+    A transaction is late by the time between the end of its window and the
+    greatest log time that arrived before it, and is dropped by every delay
+    up to that. So one count per page and window serves all delays.
+    """
+    flat = U.flat_transactions(assessed_topic(spark, tables_dir), [*TOPIC_KEYS, "broker_time"])
+    start = windows.window_start_ms(F.col("logTime"), width_ms).alias("start")
+    rows = flat.where(windows.is_timed(F.col("logTime"))).groupBy("broker_time", "pageId", start)
+    rows = rows.agg(F.count(F.lit(1)).alias("n"), F.max("logTime").alias("latest"))
+    rows = write_table(rows, f"{fresh_dir(spark, 'watermark_delay_costs')}/arrivals")
+    met = windows.greatest_before(rows, "broker_time", "latest", "seen")
+    late = rows.join(met, "broker_time").withColumn("late_ms", F.col("seen") - F.col("start") - width_ms)
+
+    def dropped(delay: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("late_ms") >= delay, F.col("n"))), F.lit(0)).alias(f"dropped_{delay}")
+
+    counts = late.groupBy("pageId", "start").agg(F.sum("n").alias("n"), *map(dropped, delays_ms))
+
+    def cost(delay: int) -> Column:
+        lost = F.col(f"dropped_{delay}")
+        return F.struct(
+            F.lit(delay).cast("bigint").alias("delay_ms"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("transactions"),
+            F.coalesce(F.sum(lost), F.lit(0)).alias("dropped"),
+            F.count_if(lost > 0).alias("wrong_counts"),
+            F.count_if(lost == F.col("n")).alias("missing_counts"),
+        )
+
+    return counts.agg(F.array(*map(cost, delays_ms)).alias("costs")).select(F.inline("costs"))
 
 
 def page_session_summary(spark: SparkSession, tables_dir: str, width_ms: int = windows.DEFAULT_WIDTH_MS) -> DataFrame:

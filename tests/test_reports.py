@@ -20,12 +20,15 @@ def case(request):
         reason, objs = model.assess(model.decode(r["value"]))
         if reason:
             continue
-        flat += [x | {"partition": r["partition"], "offset": r["offset"]} for x in model.flat(objs)]
+        names = [model.as_text(model.at_path(x, ["name"])) for x in model.records(objs, "transaction")]
+        place = {"partition": r["partition"], "offset": r["offset"], "arrival": r["timestamp"]}
+        flat += [x | place | {"name": name} for x, name in zip(model.flat(objs), names)]
         ctx = model.context(objs)
         for kind in ("span", "error"):
-            for body in model.records(objs, kind):
+            for pos, body in enumerate(model.records(objs, kind)):
                 if body is not None:
                     others.append({
+                        "partition": r["partition"], "offset": r["offset"], "pos": pos,
                         "kind": kind, "body": body, "logTime": ctx["logTime"],
                         "sessionId": model.as_text(model.at_path(ctx["extra"], ["session", "id"])),
                         "pageId": model.as_text(model.at_path(ctx["extra"], ["currentPage", "id"])),
@@ -157,3 +160,63 @@ def test_slow_visit_exits(spark, case):
                 place = [[x["partition"], x["offset"], x["pos"], x["pageId"], x["logTime"]] for x in (load, match[3])]
                 want.append((session, *place[0], *place[1], max(match[1]["duration"], match[2]["duration"])))
     assert sorted(map(tuple, alerts.slow_visit_exits(spark, folder).collect())) == sorted(want)
+
+
+def test_backend_call_health(spark, case):
+    folder, _, others = case
+    want = set()
+    calls = [x | {"call": model.as_text(model.at_path(x["body"], ["name"]))} for x in others if x["kind"] == "span"]
+    for (call,), rows in _groups(calls, "call").items():
+        durations = sorted(model.as_long(model.at_path(x["body"], ["duration"])) for x in rows)
+        failed = sum(model.as_long(model.at_path(x["body"], ["context", "http", "status_code"])) >= 400 for x in rows)
+        want.add((call, len(rows), failed, *(durations[-(-p * len(rows) // 100) - 1] for p in (50, 95)),
+                  len({x["sessionId"] for x in rows}), len({x["pageId"] for x in rows})))
+    got = reports.backend_call_health(spark, folder).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_error_preceding_interactions(spark, case):
+    folder, flat, others = case
+    clicks = _groups(_interactions(flat), "sessionId")
+    want = []
+    for x in others:
+        if x["kind"] != "error":
+            continue
+        before = []
+        if x["sessionId"] and x["logTime"] is not None:
+            before = [c for c in clicks.get((x["sessionId"],), []) if c["logTime"] <= x["logTime"]]
+        found = [None] * 6
+        if before:
+            last = max(before, key=_order)
+            found = [last[n] for n in ("partition", "offset", "pos", "pageId", "name")] + [x["logTime"] - last["logTime"]]
+        kind = [model.as_text(model.at_path(x["body"], ["exception", n])) for n in ("type", "message")]
+        want.append((x["partition"], x["offset"], x["pos"], *kind, x["sessionId"], *found))
+    got = [tuple(r) for r in reports.error_preceding_interactions(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert any(r[6] is not None for r in got)
+
+
+def test_watermark_delay_costs(spark, case):
+    folder, flat, _ = case
+    rows = [x for x in flat if x["logTime"] is not None and abs(x["logTime"]) < 9 * 10**15]
+    arrivals = _groups(rows, "arrival")
+    late, seen = [], None
+    for key in sorted(arrivals):
+        for x in arrivals[key]:
+            start = x["logTime"] // 10_000 * 10_000
+            late.append(((x["pageId"], start), None if seen is None else seen - start - 10_000))
+        seen = max([x["logTime"] for x in arrivals[key]] + ([] if seen is None else [seen]))
+    want = set()
+    for delay in (10, 2_000, 60_000, 600_000, 3_600_000):
+        windows = defaultdict(list)
+        for window, by in late:
+            windows[window].append(by is not None and by >= delay)
+        lost = windows.values()
+        want.add((delay, len(late), sum(map(sum, lost)), sum(map(any, lost)), sum(map(all, lost))))
+    assert {tuple(r) for r in reports.watermark_delay_costs(spark, folder).collect()} == want
+
+
+def test_watermark_delays_without_transactions_cost_nothing(spark, tmp_path):
+    spark.read.parquet(f"{data_dir('odd')}/rum_messages.parquet").limit(0).write.parquet(f"{tmp_path}/rum_messages.parquet")
+    got = reports.watermark_delay_costs(spark, str(tmp_path), delays_ms=(10, 20)).collect()
+    assert sorted(map(tuple, got)) == [(10, 0, 0, 0, 0), (20, 0, 0, 0, 0)]
