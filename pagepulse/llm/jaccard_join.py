@@ -4,8 +4,8 @@ Each document is a set of shingle hashes. Hashing the shingles into a fixed
 number of groups and counting them gives the document a point, and the sum of
 the coordinate-wise minima of two points bounds the overlap of the two sets.
 Points are indexed by an R-tree whose top level is a set of buckets and whose
-lower level is leaves of similar points with a bounding corner each; pairs
-that no bound rules out are verified on the sets themselves.
+lower level is leaves of similar points with a bounding corner each; sets
+that no bound rules out are verified on their shingles.
 
 Counts of random groups hardly differ between unrelated documents of one
 length, so bounding boxes alone would leave nearly all pairs of leaves. The
@@ -16,8 +16,9 @@ lost.
 
 Links only matter up to connectivity. Every member of a bucket is first
 compared with one other member, and again with another one; only buckets that are still split into several
-components afterwards are searched for further pairs. A group of near copies
-thus costs a number of comparisons in proportion to its size.
+components afterwards are searched for further pairs. That search compares
+whole sets leaf by leaf and returns only links that join two components, so a
+large group of texts that are almost similar enough returns no pairs at all.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ from pagepulse.llm.wordhash import mix, shingle_hashes, word_hashes
 
 GROUPS = 128  # coordinates of a point
 LEAF_POINTS = 64  # points in a leaf of the index
+LEAF_SHINGLES = 32_768  # shingles in a leaf of whole sets; a larger set has a leaf of its own
+LEAF_SETS = 128  # most sets in such a leaf
+SHARED_COLUMNS = 8_192  # shingles compared at a time
 TEXTS_FOR_BUCKETS = 2_000  # texts whose bucket memberships are worked out together
 TEXTS_DESCRIBED = 500  # texts whose points or shingles are passed on together
 
@@ -216,29 +220,30 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     return pairs.select("set_id", F.col("pivot.set_id").alias("pivot")).select(*_ordered("set_id", "pivot")).distinct()
 
 
-def _compare_leaves(percent: int):
-    """Pairs of points, one from each of two leaves, whose sets can be similar."""
+def _near_points(percent: int):
+    """Sets of two leaves whose points allow them to be similar to a set of another component, one row per pair of leaves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple[bytes, bytes]] = []
+            buckets, found = [], []
             for row in range(batch.num_rows):
-                leaf = {name: batch.column(name)[row].values for name in batch.schema.names}
+                leaf = {name: batch.column(name)[row].values for name in batch.schema.names if name != "bucket"}
                 a, b = (leaf[f"points_{x}"].flatten().to_numpy().reshape(-1, GROUPS) for x in "ab")
                 overlap = np.stack([np.minimum(point, b).sum(axis=1) for point in a])
                 union = a.sum(axis=1)[:, None] + b.sum(axis=1)[None, :] - overlap
                 names = {x: np.array(leaf[f"components_{x}"].to_pylist(), object) for x in "ab"}
                 near = (100 * overlap >= percent * union) & (names["a"][:, None] != names["b"][None, :])
-                for i, j in zip(*np.nonzero(near)):
-                    found.append((leaf["sets_a"][i].as_py(), leaf["sets_b"][j].as_py()))
-            pairs = {(min(pair), max(pair)) for pair in found}
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], ["a", "b"])
+                if near.any():
+                    sets = {x: leaf[f"sets_{x}"].filter(pa.array(near.any(axis=axis))) for x, axis in (("a", 1), ("b", 0))}
+                    buckets.append(batch.column("bucket")[row].as_py())
+                    found.append(sorted(set(sets["a"].to_pylist() + sets["b"].to_pylist())))
+            yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64()), pa.array(found, pa.list_(pa.binary()))], ["bucket", "sets"])
 
     return run
 
 
-def _leaf_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs across components within each bucket that the index cannot rule out.
+def _close_members(members: DataFrame, percent: int) -> DataFrame:
+    """Members (bucket, set_id) that the index cannot rule out to be similar to one of another component in the bucket.
 
     ``members`` has bucket, set_id, component and point. Points of a bucket
     are packed into leaves by size; a leaf's corner holds the greatest count
@@ -255,8 +260,91 @@ def _leaf_pairs(members: DataFrame, percent: int) -> DataFrame:
     a, b = (leaves.toDF("bucket", *[f"{name}_{x}" for name in names]) for x in "ab")
     overlap = _summed_minima(F.col("corner_a"), F.col("corner_b"))
     near = a.join(b, "bucket").where("leaf_a <= leaf_b").where(_similar(overlap, F.col("least_a"), F.col("least_b"), percent))
+    near = near.select("bucket", *[f"{name}_{x}" for name in names[3:] for x in "ab"])
+    found = near.mapInArrow(_near_points(percent), "bucket long, sets array<binary>")
+    return staged(found.select("bucket", F.explode("sets").alias("set_id")).distinct(), "jaccard_close")
+
+
+def _overlaps(a: pa.ListArray, b: pa.ListArray) -> np.ndarray:
+    """Sizes of the intersections of each set of ``a`` with each of ``b``.
+
+    Sets become rows of zeros and ones with a column for each shingle that both
+    sides have, some thousand columns at a time; their product is the answer.
+    """
+    values = [x.flatten().to_numpy() for x in (a, b)]
+    owners = [np.repeat(np.arange(len(x)), x.value_lengths().to_numpy()) for x in (a, b)]
+    shared = np.intersect1d(*values)
+    total = np.zeros((len(a), len(b)), np.float32)
+    for at in range(0, len(shared), SHARED_COLUMNS):
+        columns = shared[at : at + SHARED_COLUMNS]
+        sides = []
+        for value, owner, sets in zip(values, owners, (a, b)):
+            place = np.minimum(np.searchsorted(columns, value), len(columns) - 1)
+            held = columns[place] == value
+            side = np.zeros((len(sets), len(columns)), np.float32)
+            side[owner[held], place[held]] = 1
+            sides.append(side)
+        total += sides[0] @ sides[1].T
+    return total.astype(np.int64)
+
+
+def _joining_links(percent: int):
+    """Links between similar sets of two leaves, leaving out those whose components a task has joined before."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined: dict[bytes, bytes] = {}
+
+        def root(name: bytes) -> bytes:
+            while (above := joined.get(name, name)) != name:
+                joined[name] = joined.get(above, above)
+                name = above
+            return name
+
+        for batch in batches:
+            links = []
+            for row in range(batch.num_rows):
+                leaf = {name: batch.column(name)[row].values for name in batch.schema.names}
+                overlap = _overlaps(leaf["shingles_a"], leaf["shingles_b"])
+                sizes = [leaf[f"shingles_{x}"].value_lengths().to_numpy().astype(np.int64) for x in "ab"]
+                similar = 100 * overlap >= percent * (sizes[0][:, None] + sizes[1][None, :] - overlap)
+                names = {x: leaf[f"components_{x}"].to_pylist() for x in "ab"}
+                for i, j in zip(*np.nonzero(similar)):
+                    one, other = root(names["a"][i]), root(names["b"][j])
+                    if one != other:
+                        joined[max(one, other)] = min(one, other)
+                        links.append((leaf["sets_a"][i].as_py(), leaf["sets_b"][j].as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.binary()) for i in (0, 1)], ["a", "b"])
+
+    return run
+
+
+def _links_within(members: DataFrame, sets: _Sets, percent: int) -> DataFrame:
+    """Links (a, b) that join the components of similar members of a bucket.
+
+    ``members`` has bucket, set_id and component. Similar texts meet in dozens
+    of buckets with slightly different members, many of which have the same
+    smallest member. Such buckets are searched together, so that few pairs are
+    compared twice. Whole sets are packed into leaves of a bounded number of
+    shingles and compared leaf by leaf, so what comes out grows with the
+    components joined, not with the pairs compared.
+    """
+    smallest = members.groupBy("bucket").agg(F.min("set_id").alias("met"))
+    members = staged(members.join(smallest, "bucket").select("met", "set_id", "component").distinct(), "jaccard_groups")
+    shingles = staged(sets.describe(members.select("set_id"), "shingles"), "jaccard_shingles").dropDuplicates(["set_id"])
+    sizes = shingles.select("set_id", F.size("shingles").alias("size"))
+    before = Window.partitionBy("met").orderBy("size", "set_id").rowsBetween(Window.unboundedPreceding, 0)
+    room = F.greatest("size", F.lit(LEAF_SHINGLES // LEAF_SETS)).cast("long")
+    placed = members.join(sizes, "set_id").withColumn("leaf", F.floor(F.sum(room).over(before) / LEAF_SHINGLES))
+    row = F.collect_list(F.struct("set_id", "component", "shingles"))
+    leaves = placed.join(shingles, "set_id").groupBy("met", "leaf")
+    leaves = leaves.agg(row.alias("rows"), F.min("size").alias("least"), F.max("size").alias("most"))
+    leaves = staged(leaves.select("met", "leaf", "least", "most", "rows.set_id", "rows.component", "rows.shingles"), "jaccard_set_leaves")
+    names = ["leaf", "least", "most", "sets", "components", "shingles"]
+    a, b = (leaves.toDF("met", *[f"{name}_{x}" for name in names]) for x in "ab")
+    # Leaves are in order of size, and a set cannot be similar to one much larger.
+    near = a.join(b, "met").where(f"leaf_a <= leaf_b AND 100 * most_a >= {percent} * least_b")
     near = near.select(*[f"{name}_{x}" for name in names[3:] for x in "ab"])
-    return near.mapInArrow(_compare_leaves(percent), "a binary, b binary").distinct()
+    return staged(near.mapInArrow(_joining_links(percent), "a binary, b binary"), "jaccard_links")
 
 
 def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -295,7 +383,8 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         links = links.union(more)
         found = connected_components(links)
         apart = _still_apart(apart, found)
-    more = _verified(_leaf_pairs(apart.join(points, "set_id"), percent), points, texts, percent)
+    close = _close_members(apart.join(points, "set_id"), percent)
+    more = _links_within(apart.join(close, ["bucket", "set_id"]), texts, percent)
     if not more.isEmpty():
         found = connected_components(links.union(more))
 

@@ -341,3 +341,33 @@ def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
     kept = corpus_pipeline.run(spark, str(tmp_path))
     components = jaccard_join.similar_components(exact_dedup.without_copies(docs), 5, 80)
     assert kept.count() == components.where("doc_id <=> component_id").count() and kept.where("NOT round_trip").isEmpty()
+
+
+def test_groups_just_under_the_threshold_return_no_pairs(spark, monkeypatch):
+    """Texts that all differ from each other a little too much: doubling them must not multiply what is written."""
+    written = {}
+    real = jaccard_join.staged
+
+    def counted(df, name):
+        table = real(df, name)
+        written[name] = written.get(name, 0) + table.count()
+        return table
+
+    monkeypatch.setattr(jaccard_join, "staged", counted)
+
+    def rows_written(texts):
+        written.clear()
+        docs = []
+        for doc_id in range(texts):
+            words = [f"w{i}" for i in range(15 * 17 * 5 + 10)]
+            # 15 changed words, at most one in the same place as in any other text: 79 % similar.
+            for k in range(15):
+                words[(k * 17 + (doc_id // 17 + doc_id * k) % 17) * 5 + 5] = f"x{doc_id}-{k}"
+            docs.append((doc_id, " ".join(words)))
+        found = jaccard_join.similar_components(spark.createDataFrame(docs, "doc_id long, text string"), 5, 80).collect()
+        assert all(r.doc_id == r.component_id for r in found) and len(found) == texts
+        assert written["jaccard_links"] == 0, written
+        return sum(written.values())
+
+    few, many = rows_written(100), rows_written(200)
+    assert many <= 2.5 * few, (few, many)
