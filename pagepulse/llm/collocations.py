@@ -1,9 +1,10 @@
 """Phrases whose words occur together far more often than by chance, for each language.
 
-Words are counted first. The frequent ones set bits of a filter of fixed size,
-which every task gets; other words end a phrase, since no frequent phrase can hold
-them. Tasks then count the runs of up to five words that start at each word. A run
-covers all phrases that start there, so each place in a text is counted once.
+Words are counted first, then pairs of frequent words. The frequent ones set bits
+of filters of fixed size, which every task gets; other words and pairs end a phrase,
+since no frequent phrase can hold them. Tasks then count the runs of up to five words
+that start at each word. A run covers all phrases that start there, so each place in a
+text is counted once.
 
 Runs are counted in a shallow trie over word ids whose leaves are hash tables. A
 table that grows too large bursts into tables for the next word. When a trie is
@@ -29,10 +30,13 @@ from pagepulse.llm.wordhash import mix
 LONGEST = 5  # words in a phrase
 FILTER_BITS = 1 << 27  # 16 MB, whatever the number of words
 BLOCK_BITS = 1 << 20
+PAIR_GROUPS = 1 << 10  # pairs are counted in so many groups
+PAIRS_HELD = 4_000_000  # pairs in a row that a task counts together
 TEXT_AT_ONCE = 4_000_000  # bytes
 WORDS_HELD = 500_000  # different words that a task remembers
 RUNS_HELD = 1_000_000  # different runs in a task's trie
 BURST = 20_000  # different runs in a hash table
+MERGED_AT_ONCE = 1_000_000  # runs of a partition whose phrases are counted together
 
 STOP = b"."
 # Lower-cases A-Z, turns a tab into a space and every mark or line end that separates phrases into a full stop.
@@ -79,10 +83,13 @@ def _filter_bit(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
-def _filter_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _filter_rows(bit: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(bit // BLOCK_BITS), pa.array(bit % BLOCK_BITS)], ["block", "bit"])
+
+
+def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
-        bit = np.unique(_filter_bit(_hashes([word.encode() for word in rows.column("word").to_pylist()])))
-        yield pa.RecordBatch.from_arrays([pa.array(bit // BLOCK_BITS), pa.array(bit % BLOCK_BITS)], ["block", "bit"])
+        yield _filter_rows(np.unique(_filter_bit(_hashes([word.encode() for word in rows.column("word").to_pylist()]))))
 
 
 def _filter_block(group: pa.Table) -> pa.Table:
@@ -91,13 +98,16 @@ def _filter_block(group: pa.Table) -> pa.Table:
     return pa.table({"block": group["block"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
 
-def _word_filter(words: DataFrame) -> bytes:
-    """A bitmap of the words' hashes; its size does not depend on their number."""
-    places = words.select("word").mapInArrow(_filter_places, "block long, bit long").distinct()
-    blocks = {row.block: row.bits for row in places.groupBy("block").applyInArrow(_filter_block, "block long, bits binary").toLocalIterator()}
+def _filter(places: DataFrame) -> bytes:
+    """A bitmap of the given places; its size does not depend on their number."""
+    blocks = {row.block: row.bits for row in places.distinct().groupBy("block").applyInArrow(_filter_block, "block long, bits binary").toLocalIterator()}
     return b"".join(bytes(blocks.get(i, bytes(BLOCK_BITS // 8))) for i in range(FILTER_BITS // BLOCK_BITS))
 
 
+def _holds(bitmap: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    return (bitmap[bit // 8] >> (7 - bit % 8)) & 1 == 1
+
+
 class PhraseTrie:
     """Counts rows of ``LONGEST`` ids. The first id leads to a hash table, or after a burst to one more level of ids."""
 
@@ -145,31 +155,36 @@ class PhraseTrie:
     def spill(self, keep: int) -> tuple[np.ndarray, np.ndarray]:
         """Takes out whole subtrees, largest first, until at most ``keep`` runs are left; returns runs and their numbers."""
         sizes = {name: self._size(child) for name, child in self.root.items()}
-        left, keys, counts = sum(sizes.values()), [], []
+        left, keys, counts = sum(sizes.values()), [np.empty(0, f"S{4 * LONGEST}")], [np.empty(0, np.int64)]
         for name in sorted(sizes, key=sizes.get, reverse=True):
             if left <= keep:
                 break
             left -= sizes[name]
             for before, table in self._tables(self.root.pop(name), name.ljust(4, b"\0")):
-                keys += [before + key for key in table]
-                counts += table.values()
-        return np.array(keys, f"S{4 * LONGEST}").view("<u4").reshape(-1, LONGEST), np.array(counts, np.int64)
+                keys.append(np.array([before + key for key in table], f"S{4 * LONGEST}"))
+                counts.append(np.fromiter(table.values(), np.int64, len(table)))
+        return np.concatenate(keys).view("<u4").reshape(-1, LONGEST), np.concatenate(counts)
 
     def full(self) -> bool:
         return self._size(self.root) > RUNS_HELD
 
 
-def _runs(ids: np.ndarray) -> np.ndarray:
-    """The words from each place on, up to the next stop (0); single words are left out."""
+def _runs(ids: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """The words from each place on, as long as each is ``joined`` to the next; single words are left out."""
     padded = np.r_[ids, np.zeros(LONGEST, ids.dtype)]
-    runs = np.stack([padded[i : i + len(ids)] for i in range(LONGEST)], axis=1)
+    on = np.r_[joined, np.zeros(LONGEST, bool)]
+    begin = np.flatnonzero(joined)
+    runs = np.zeros((len(begin), LONGEST), ids.dtype)
+    runs[:, 0] = ids[begin]
+    going = np.ones(len(begin), bool)
     for i in range(1, LONGEST):
-        runs[runs[:, i - 1] == 0, i] = 0
-    return runs[runs[:, 1] > 0]
+        going &= on[begin + i - 1]
+        runs[going, i] = padded[begin[going] + i]
+    return runs
 
 
-class _Counting:
-    """One language's words and runs in one task."""
+class _Words:
+    """Numbers the frequent words that a task meets; 0 stands for stops and all other words."""
 
     def __init__(self, frequent: np.ndarray):
         self.frequent = frequent
@@ -177,86 +192,180 @@ class _Counting:
 
     def clear(self) -> None:
         self.number = {STOP: 0}
-        self.hashes = [np.zeros(1, np.uint64)]
-        self.used = 1
-        self.trie = PhraseTrie()
+        self.hashes = np.zeros(1, np.uint64)
 
-    def add(self, words: list[bytes]) -> None:
+    def ids(self, words: list[bytes]) -> np.ndarray:
         new = list(set(words) - self.number.keys())
         hashes = _hashes(new)
-        bit = _filter_bit(hashes)
-        known = (self.frequent[bit // 8] >> (7 - bit % 8)) & 1 == 1
-        ids = np.where(known, self.used + np.cumsum(known) - 1, 0)
+        known = _holds(self.frequent, _filter_bit(hashes))
+        ids = np.where(known, len(self.hashes) + np.cumsum(known) - 1, 0)
         self.number.update(zip(new, ids.tolist()))
-        self.hashes.append(hashes[known])
-        self.used += int(known.sum())
-        self.trie.add(_runs(np.fromiter(map(self.number.__getitem__, words), np.uint32, len(words))))
+        self.hashes = np.r_[self.hashes, hashes[known]]
+        return np.fromiter(map(self.number.__getitem__, words), np.uint32, len(words))
+
+    def pairs(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places where a frequent word follows another, and a hash of both words."""
+        at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+        return at, mix(self.hashes[ids[at]] + mix(self.hashes[ids[at + 1]])) % np.uint64(PAIR_GROUPS << 32)
+
+
+def _pair_blocks(pairs: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Number of each pair: the upper bits of its hash are its group, the next 32 tell it from others there."""
+    keys, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    edges = np.searchsorted(keys >> np.uint64(32), np.arange(PAIR_GROUPS + 1)).tolist()
+    blocks = [(i, a, b) for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+    steps = np.diff(keys.astype(np.uint32), prepend=np.uint32(0))  # small numbers, as the keys are sorted
+    steps[[a for _, a, _ in blocks]] = keys[[a for _, a, _ in blocks]].astype(np.uint32)
+    columns = [(i, b - a, _squeezed(steps[a:b]), _squeezed(counts[a:b])) for i, a, b in blocks]
+    kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*columns), kinds)], ["part", "size", "steps", "counts"])
+
+
+def _count_pairs(frequent):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Words(np.frombuffer(frequent.value, np.uint8))
+        pairs, held = [], 0
+        for rows in in_texts(batches, TEXT_AT_ONCE):
+            for _, words in _by_language(rows):
+                pairs.append(known.pairs(known.ids(words))[1])
+                held += len(pairs[-1])
+            if len(known.number) > WORDS_HELD:
+                known.clear()
+            if held > PAIRS_HELD:
+                yield from _pair_blocks(pairs)
+                pairs, held = [], 0
+        if held:
+            yield from _pair_blocks(pairs)
+
+    return run
+
+
+def _pair_places(least: int):
+    """Places in the filter of the pairs of one group that occur at least ``least`` times, in all languages together."""
+
+    def run(group: pa.Table) -> pa.Table:
+        blocks = list(zip(group["size"].to_pylist(), group["steps"], group["counts"]))
+        keys = np.concatenate([np.cumsum(_unsqueezed(steps.as_py(), size, np.uint32), dtype=np.uint32) for size, steps, _ in blocks])
+        counts = np.concatenate([_unsqueezed(numbers.as_py(), size, np.int64) for size, _, numbers in blocks])
+        keys, place = np.unique(keys, return_inverse=True)
+        frequent = keys[np.bincount(place, counts) >= least].astype(np.uint64)
+        return pa.Table.from_batches([_filter_rows(np.unique(_filter_bit(frequent)))])
+
+    return run
+
+
+class _Counting:
+    """One language's words and runs in one task."""
+
+    def __init__(self, frequent: np.ndarray, joined: np.ndarray):
+        self.words = _Words(frequent)
+        self.joined = joined
+        self.trie = PhraseTrie()
+
+    def add(self, words: list[bytes]) -> None:
+        ids = self.words.ids(words)
+        at, pairs = self.words.pairs(ids)
+        joined = np.zeros(len(ids), bool)
+        joined[at] = _holds(self.joined, _filter_bit(pairs))
+        self.trie.add(_runs(ids, joined))
+
+    def spilled(self, keep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of word numbers, how often each occurred, and the hash of every word number."""
+        return *self.trie.spill(keep), self.words.hashes
 
-    def spilled(self, keep: int) -> tuple[np.ndarray, np.ndarray]:
-        runs, counts = self.trie.spill(keep)
-        self.hashes = [np.concatenate(self.hashes)]
-        return self.hashes[0][runs], counts
 
+def _packed(lang: str, runs: np.ndarray, counts: np.ndarray, hashes: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """Sorted runs of each partition of their first three words.
 
-def _packed(lang: str, runs: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Sorted runs of each partition of their first three words."""
-    part = (mix(runs[:, 0] + mix(runs[:, 1] + mix(runs[:, 2]))) % np.uint64(parts)).astype(np.int64)
+    A block names each of its words once, by hash. Its runs are small numbers of
+    those words, equal bytes side by side, which takes a fraction of the space.
+    """
+    part = (mix(hashes[runs[:, 0]] + mix(hashes[runs[:, 1]] + mix(hashes[runs[:, 2]]))) % np.uint64(parts)).astype(np.int32)
     order = np.lexsort([*runs.T[::-1], part])
     edges = np.searchsorted(part[order], np.arange(parts + 1))
-    blocks = [(i, order[a:b]) for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(blocks), pa.string()), pa.array([i for i, _ in blocks], pa.int32()),
-         pa.array([runs[rows].T.tobytes() for _, rows in blocks], pa.binary()),
-         pa.array([counts[rows].tobytes() for _, rows in blocks], pa.binary())],
-        ["lang", "part", "runs", "counts"],
-    )
+    for i, (a, b) in enumerate(zip(edges.tolist(), edges[1:].tolist())):
+        if b > a:
+            words, block = np.unique(runs[order[a:b]].T, return_inverse=True)
+            numbers = [_squeezed(block.ravel().astype(np.uint32)), _squeezed(counts[order[a:b]])]
+            columns = [[lang], [i], [b - a], [hashes[words].tobytes()], *([n] for n in numbers)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, _BLOCK.values())], list(_BLOCK))
+
+
+_BLOCK = {"lang": pa.string(), "part": pa.int32(), "size": pa.int64(), "words": pa.binary(), "runs": pa.binary(), "counts": pa.binary()}
+_BLOCK_ROWS = "lang string, part int, size long, words binary, runs binary, counts binary"
+
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    planes = numbers.view(np.uint8).reshape(len(numbers), -1).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
-def _count_runs(frequent, parts: int):
+
+def _unsqueezed(packed: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, size * width, codec="zstd"), np.uint8).reshape(width, size)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _count_runs(frequent, joined, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(frequent.value, np.uint8)
+        filters = [np.frombuffer(bits.value, np.uint8) for bits in (frequent, joined)]
         languages: dict[str, _Counting] = {}
         for rows in in_texts(batches, TEXT_AT_ONCE):
             for lang, words in _by_language(rows):
                 if lang not in languages:
-                    languages[lang] = _Counting(bits)
+                    languages[lang] = _Counting(*filters)
                 language = languages[lang]
                 language.add(words)
-                if len(language.number) > WORDS_HELD:
-                    yield _packed(lang, *language.spilled(0), parts)
-                    language.clear()
+                if len(language.words.number) > WORDS_HELD:
+                    yield from _packed(lang, *language.spilled(0), parts)
+                    language.words.clear()
                 elif language.trie.full():
-                    yield _packed(lang, *language.spilled(RUNS_HELD // 2), parts)
+                    yield from _packed(lang, *language.spilled(RUNS_HELD // 2), parts)
         for lang, language in languages.items():
-            yield _packed(lang, *language.spilled(0), parts)
+            yield from _packed(lang, *language.spilled(0), parts)
 
     return run
 
 
+def _frequent_phrases(ids: np.ndarray, counts: np.ndarray, words: int, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Phrases at the beginning of runs of ids below ``words``, by length, and their numbers."""
+    prefix = ids[0].astype(np.int64)
+    for length in range(2, LONGEST + 1):
+        longer = ids[length - 1] > 0
+        ids, prefix, counts = ids[:, longer], prefix[longer], counts[longer]
+        _, first, prefix = np.unique(prefix * words + ids[length - 1], return_index=True, return_inverse=True)
+        total = np.bincount(prefix, counts, len(first)).astype(np.int64)
+        enough = total >= (1 if length == 2 else least)
+        yield ids[:length, first[enough]], total[enough]
+        if length > 2:
+            kept = enough[prefix]
+            ids, prefix, counts = ids[:, kept], prefix[kept], counts[kept]
+
+
 def _merge_runs(least: int):
     """Counts phrases in the runs of one partition. Pairs can occur in several partitions, longer phrases cannot."""
 
     def run(group: pa.Table) -> pa.Table:
-        blocks = [np.frombuffer(block, np.uint64).reshape(LONGEST, -1) for block in group["runs"].to_pylist()]
-        runs = np.concatenate(blocks, axis=1)
-        counts = np.frombuffer(b"".join(group["counts"].to_pylist()), np.int64)
-        phrases, numbers = [], []
-        hashes, ids = np.unique(runs, return_inverse=True)
-        ids = ids.reshape(runs.shape)
-        prefix = ids[0]
-        for length in range(2, LONGEST + 1):
-            longer = hashes[ids[length - 1]] > 0
-            ids, prefix, counts = ids[:, longer], prefix[longer], counts[longer]
-            _, first, prefix = np.unique(prefix * len(hashes) + ids[length - 1], return_index=True, return_inverse=True)
-            total = np.bincount(prefix, counts, len(first)).astype(np.int64)
-            enough = total >= (1 if length == 2 else least)
-            phrases += hashes[ids[:length, first[enough]]].T.view(np.int64).tolist()
-            numbers += total[enough].tolist()
-            if length > 2:
-                kept = enough[prefix]
-                ids, prefix, counts = ids[:, kept], prefix[kept], counts[kept]
+        named = [np.frombuffer(words, np.uint64) for words in group["words"].to_pylist()]
+        hashes = np.unique(np.concatenate([np.zeros(1, np.uint64), *named]))  # 0, the end of a run, comes first
+        sizes = group["size"].to_pylist()
+        ids = np.empty((LONGEST, sum(sizes)), np.uint32)
+        counts, at = np.empty(sum(sizes), np.int64), 0
+        for words, size, runs, numbers in zip(named, sizes, group["runs"], group["counts"]):
+            block = _unsqueezed(runs.as_py(), size * LONGEST, np.uint32).reshape(LONGEST, size)
+            ids[:, at : at + size] = np.searchsorted(hashes, words)[block]
+            counts[at : at + size] = _unsqueezed(numbers.as_py(), size, np.int64)
+            at += size
+        found = []
+        slices = -(-len(counts) // MERGED_AT_ONCE)
+        for i in range(slices):
+            some = ids[0] % slices == i
+            for phrases, total in _frequent_phrases(ids[:, some], counts[some], len(hashes), least):
+                ends = np.arange(len(total) + 1, dtype=np.int32) * len(phrases)
+                found.append((pa.ListArray.from_arrays(ends, hashes[phrases].T.ravel().view(np.int64)), pa.array(total)))
+        phrases, numbers = (pa.chunked_array(column) for column in zip(*found))
         lang = pa.array([group["lang"][0].as_py()] * len(phrases), pa.string())
-        return pa.table({"lang": lang, "hashes": pa.array(phrases, pa.list_(pa.int64())), "a": pa.array(numbers, pa.int64())})
+        return pa.table({"lang": lang, "hashes": phrases, "a": numbers})
 
     return run
 
@@ -275,9 +384,11 @@ def phrase_counts(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFra
     words = staged(words.where(F.col("word").isNull() | (F.col("n") >= least)), "frequent_words")
     totals = words.where("word IS NULL").select("lang", "n")
     words = words.where("word IS NOT NULL")
-    frequent = spark.sparkContext.broadcast(_word_filter(words))
+    frequent = spark.sparkContext.broadcast(_filter(words.mapInArrow(_word_places, "block long, bit long")))
+    pairs = docs.mapInArrow(_count_pairs(frequent), "part int, size long, steps binary, counts binary")
+    joined = spark.sparkContext.broadcast(_filter(pairs.groupBy("part").applyInArrow(_pair_places(least), "block long, bit long")))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = docs.mapInArrow(_count_runs(frequent, parts), "lang string, part int, runs binary, counts binary")
+    runs = docs.mapInArrow(_count_runs(frequent, joined, parts), _BLOCK_ROWS)
     found = runs.groupBy("lang", "part").applyInArrow(_merge_runs(least), "lang string, hashes array<long>, a long")
     found = staged(found.groupBy("lang", "hashes").agg(F.sum("a").alias("a")).where(F.col("a") >= least), "phrase_hashes")
     names = words.mapInArrow(_hashed, "lang string, word string, n long, hash long").select("lang", "hash", "word")

@@ -3,8 +3,11 @@
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from pagepulse.llm import collocations as C
@@ -75,3 +78,24 @@ def test_trie_bursts_and_spills_whole_subtrees(monkeypatch):
         for run, n in zip(found.tolist(), counts.tolist()):
             total[tuple(run)] += n
     assert total == Counter(map(tuple, runs.tolist())) and not firsts[0] & firsts[1]
+
+
+def test_rare_pairs_of_frequent_words_are_not_written(monkeypatch):
+    """Every word is frequent here, but only one pair is, so hardly any run of words has to be shuffled."""
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(rng.choices(words, k=100)) + " new york" for _ in range(1000)]
+    rows = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    frequent = SimpleNamespace(value=b"\xff" * (C.FILTER_BITS // 8))
+    bits = np.zeros(C.FILTER_BITS, bool)
+    pairs = pa.Table.from_batches(C._count_pairs(frequent)([rows]))
+    for group in pairs["part"].unique():
+        places = C._pair_places(100)(pairs.filter(pc.equal(pairs["part"], group)))
+        bits[places["block"].to_numpy() * C.BLOCK_BITS + places["bit"].to_numpy()] = True
+    assert bits.sum() == 1
+    joined = SimpleNamespace(value=np.packbits(bits).tobytes())
+    written = pa.Table.from_batches(C._count_runs(frequent, joined, 8)([rows]))
+    assert written["size"].to_pylist() == [1] and pairs.nbytes + written.nbytes < 6 * 100 * len(texts)
+    monkeypatch.setattr(C, "MERGED_AT_ONCE", 1)
+    found = C._merge_runs(100)(written).to_pydict()
+    assert found["a"] == [1000] and np.array(found["hashes"][0]).view(np.uint64).tolist() == C._hashes([b"new", b"york"]).tolist()
