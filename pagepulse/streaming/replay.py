@@ -20,10 +20,13 @@ from pagepulse.streaming import jobs, lateness
 from pagepulse.streaming.source import record_stream
 
 
+BYTES_AT_ONCE = 256 << 20  # of Parquet files in one trigger
+
+
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return record_stream(
-        spark, table_path(tables_dir, "rum_messages"), spread=spark.sparkContext.defaultParallelism * 2
-    )
+    """The topic in triggers of bounded size, so that a task's share does not grow with the topic."""
+    spread = spark.sparkContext.defaultParallelism * 2
+    return record_stream(spark, table_path(tables_dir, "rum_messages"), spread=spread, max_bytes_per_trigger=BYTES_AT_ONCE)
 
 
 def stream_read_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,14 +22,14 @@ def stream_path(path: str) -> str:
 
 
 def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                  spread: int | None = None) -> DataFrame:
+                  spread: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Decoded topic records replayed from Parquet files as a stream.
 
     ``spread`` round-robins each micro-batch over that many partitions; use
     it when the replayed files are few and large, since unpacking runs where
     a split is read. (A Kafka source gets the same from ``minPartitions``
-    without a shuffle.)
+    without a shuffle.) A limit per trigger bounds what one of them reads.
     """
     configure(spark)
-    records = decode_records(stream_topic_files(spark, stream_path(path), max_files_per_trigger))
+    records = decode_records(stream_topic_files(spark, stream_path(path), max_files_per_trigger, max_bytes_per_trigger))
     return records.repartition(spread) if spread else records

@@ -213,3 +213,16 @@ def test_batch_reads_earlier_output_only_for_overlapping_offsets(spark, tmp_path
     os.rename(f"{tmp_path}/aside", f"{target}/batch_id=0")
     X.append_batch(batch([4, 5, 10]), 2, target, jobs.RECORD)
     assert sorted(r.offset for r in X.read_appended(spark, target).collect()) == [1, 2, 4, 5, 6, 9, 10]
+
+
+def test_replay_takes_a_bounded_part_of_the_topic_at_a_time(spark, monkeypatch):
+    topic = Topic(spark)
+    topic.add([_message("a", 1000), _message("b", 2000)])
+    topic.add([_message("b", 2000), _message("c", 3000)], offsets=[1, 2])
+    topic.add(["no JSON"], offsets=[3])
+    files = sorted(f for folder, _, names in os.walk(f"{topic.dir}/in") for f in [f"{folder}/{n}" for n in names] if f.endswith(".parquet"))
+    spark.read.schema(RECORD_SCHEMA).parquet(*files).repartition(3, "offset").write.parquet(f"{topic.dir}/rum_messages.parquet")
+    monkeypatch.setattr(replay, "BYTES_AT_ONCE", 1)
+    found = replay.stream_unpack_messages(spark, topic.dir)
+    assert sorted(r.offset for r in found.collect()) == [0, 1, 2]
+    assert len({path.split("batch_id=")[1].split("/")[0] for path in found.inputFiles()}) > 1
