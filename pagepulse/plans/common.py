@@ -17,15 +17,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def in_even_parts(rows: DataFrame, keys: list[str], together: int) -> DataFrame:
+    """``rows`` shuffled by ``keys``, about ``together`` in a partition however many there are.
+
+    Where the session's number of shuffle partitions is enough for that, it holds.
+    """
+    parts = -(-rows.count() // together)
+    enough = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, *keys) if parts > enough else rows.repartition(*keys)
+
+
+MESSAGES_TOGETHER = 25_000
+
+
 def unique_records(scan: DataFrame, keys: list[str]) -> DataFrame:
     """Records of a source with redelivered copies dropped.
 
     One shuffle by record brings copies together and deals the messages out
     evenly, whatever the size or layout of the input files, so the costly
     parse that follows keeps every core busy and nothing later has to look
-    for copies again.
+    for copies again. A task's share does not grow with the source.
     """
-    return scan.repartition(*keys).dropDuplicates(keys)
+    return in_even_parts(scan, keys, MESSAGES_TOGETHER).dropDuplicates(keys)
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -279,3 +279,12 @@ def test_one_pass_edits_equal_sequential(spark, doc, edits):
     for p, v in edits:
         want = model.set_in(want, p, v)
     assert got == want
+
+
+def test_partitions_grow_in_number_not_in_size(spark):
+    from pagepulse.plans.common import in_even_parts
+
+    few, many = spark.range(100), spark.range(10_000)
+    assert in_even_parts(many, ["id"], 100).rdd.getNumPartitions() == 100
+    assert in_even_parts(few, ["id"], 100).rdd.getNumPartitions() <= 8
+    assert in_even_parts(many, ["id"], 100).distinct().count() == 10_000
