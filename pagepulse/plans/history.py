@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.plans.backfill import SOURCE_KEYS, backfill_flat
-from pagepulse.plans.common import fresh_dir, split_rejects
+from pagepulse.plans.common import fresh_dir, in_even_parts, split_rejects
 
+ROWS_TOGETHER = 200_000
 PLACE = [*SOURCE_KEYS, "pos"]
 VALUES = "transactionId string, transactionType string, sessionId string, pageId string, pageUrl string, duration bigint, logTime bigint"
 RECEIVED_SCHEMA = f"source string, partition int, offset bigint, pos int, {VALUES}"
@@ -33,7 +34,9 @@ def each_once(received: DataFrame) -> DataFrame:
     """
     unnamed = F.when(F.col("transactionId") == "", F.struct(*PLACE))
     row = F.struct(*PLACE, *[name for name in received.columns if name not in PLACE])
-    found = received.groupBy("transactionId", unnamed.alias("unnamed")).agg(F.min(row).alias("row"), F.count(F.lit(1)).alias("copies"))
+    named = received.select("transactionId", unnamed.alias("unnamed"), row.alias("row"))
+    named = in_even_parts(named, ["transactionId", "unnamed"], ROWS_TOGETHER)
+    found = named.groupBy("transactionId", "unnamed").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"))
     return found.select("row.*", "copies").withColumn("event_date", event_date(F.col("logTime")))
 
 
@@ -57,11 +60,12 @@ def load(rows: DataFrame, base: str) -> DataFrame:
     rows = rows.select(*spark.createDataFrame([], RECEIVED_SCHEMA).columns)
     rows.limit(0).write.mode("append").parquet(received)  # the folder exists from the first load on
     known = spark.read.schema(RECEIVED_SCHEMA).parquet(received).select(*PLACE)
-    rows.join(known, PLACE, "left_anti").dropDuplicates(PLACE).write.mode("append").parquet(received)
+    in_even_parts(rows, PLACE, ROWS_TOGETHER).join(known, PLACE, "left_anti").dropDuplicates(PLACE).write.mode("append").parquet(received)
 
     everything = spark.read.schema(RECEIVED_SCHEMA).parquet(received)
     day = event_date(F.col("logTime")).alias("day")
-    touched = everything.where("transactionId <> ''").join(rows.select("transactionId").distinct(), "transactionId", "left_semi")
+    named = in_even_parts(everything.where("transactionId <> ''").select("transactionId", "logTime"), ["transactionId"], ROWS_TOGETHER)
+    touched = named.join(rows.select("transactionId").distinct(), "transactionId", "left_semi")
     days = touched.select(day).union(rows.select(day)).distinct()
     changed = each_once(everything).join(days, F.col("event_date").eqNullSafe(F.col("day")), "left_semi")
     marks = days.select(F.col("day").alias("event_date"), F.lit(0).cast("bigint").alias("copies"))
