@@ -213,11 +213,19 @@ def alerts_to_bulk_files(alerts: DataFrame, index: str, base: str, checkpoint: s
 
 
 def console(df: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Print every new row of each micro-batch to standard output (append mode), one partition at a time."""
+    """Print every new row of each micro-batch to standard output (append mode).
+
+    The batch is worked out on all cores first; only its rows are then fetched one partition at a time.
+    """
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"Batch {batch_id}: {', '.join(batch.columns)}")
-        for row in batch.toLocalIterator():
-            print(*row, sep=" | ")
+        rows = batch.persist()
+        try:
+            rows.count()
+            for row in rows.toLocalIterator():
+                print(*row, sep=" | ")
+        finally:
+            rows.unpersist()
 
     return start(df.writeStream.outputMode("append").foreachBatch(show), checkpoint, available_now)
