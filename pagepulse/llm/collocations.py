@@ -275,11 +275,18 @@ class _Counting:
 
 
 def _packed(lang: str, runs: np.ndarray, counts: np.ndarray, hashes: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of each partition of their first three words.
+    """Sorted runs of each partition of their first three words, and pairs as runs of their own.
 
+    So each phrase is counted whole in one partition, even a pair with many words after it.
     A block names each of its words once, by hash. Its runs are small numbers of
     those words, equal bytes side by side, which takes a fraction of the space.
     """
+    pairs, place = np.unique(runs[:, :2].astype(np.uint64) @ np.uint64([1 << 32, 1]), return_inverse=True)
+    short = np.zeros((len(pairs), LONGEST), runs.dtype)
+    short[:, 0], short[:, 1] = pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
+    longer = runs[:, 2] > 0
+    counts = np.r_[np.bincount(place, counts, len(pairs)).astype(np.int64), counts[longer]]
+    runs = np.concatenate([short, runs[longer]])
     part = (mix(hashes[runs[:, 0]] + mix(hashes[runs[:, 1]] + mix(hashes[runs[:, 2]]))) % np.uint64(parts)).astype(np.int32)
     order = np.lexsort([*runs.T[::-1], part])
     edges = np.searchsorted(part[order], np.arange(parts + 1))
@@ -328,14 +335,17 @@ def _count_runs(frequent, joined, parts: int):
 
 
 def _frequent_phrases(ids: np.ndarray, counts: np.ndarray, words: int, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Phrases at the beginning of runs of ids below ``words``, by length, and their numbers."""
+    """Phrases at the beginning of runs of ids below ``words``, by length, and their numbers.
+
+    Pairs are only counted in runs of two words, which hold all of them.
+    """
     prefix = ids[0].astype(np.int64)
     for length in range(2, LONGEST + 1):
         longer = ids[length - 1] > 0
         ids, prefix, counts = ids[:, longer], prefix[longer], counts[longer]
         _, first, prefix = np.unique(prefix * words + ids[length - 1], return_index=True, return_inverse=True)
-        total = np.bincount(prefix, counts, len(first)).astype(np.int64)
-        enough = total >= (1 if length == 2 else least)
+        total = np.bincount(prefix, counts * (ids[2] == 0) if length == 2 else counts, len(first)).astype(np.int64)
+        enough = total >= least
         yield ids[:length, first[enough]], total[enough]
         if length > 2:
             kept = enough[prefix]
@@ -343,7 +353,7 @@ def _frequent_phrases(ids: np.ndarray, counts: np.ndarray, words: int, least: in
 
 
 def _merge_runs(least: int):
-    """Counts phrases in the runs of one partition. Pairs can occur in several partitions, longer phrases cannot."""
+    """Counts the phrases of one partition; none of them occurs in another."""
 
     def run(group: pa.Table) -> pa.Table:
         named = [np.frombuffer(words, np.uint64) for words in group["words"].to_pylist()]
@@ -390,7 +400,7 @@ def phrase_counts(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFra
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     runs = docs.mapInArrow(_count_runs(frequent, joined, parts), _BLOCK_ROWS)
     found = runs.groupBy("lang", "part").applyInArrow(_merge_runs(least), "lang string, hashes array<long>, a long")
-    found = staged(found.groupBy("lang", "hashes").agg(F.sum("a").alias("a")).where(F.col("a") >= least), "phrase_hashes")
+    found = staged(found, "phrase_hashes")
     names = words.mapInArrow(_hashed, "lang string, word string, n long, hash long").select("lang", "hash", "word")
     single = found.select("lang", "hashes", "a", F.posexplode("hashes").alias("place", "hash")).join(names, ["lang", "hash"])
     named = single.groupBy("lang", "hashes").agg(F.first("a").alias("a"), F.sort_array(F.collect_list(F.struct("place", "word"))).alias("w"))

@@ -97,5 +97,10 @@ def test_rare_pairs_of_frequent_words_are_not_written(monkeypatch):
     written = pa.Table.from_batches(C._count_runs(frequent, joined, 8)([rows]))
     assert written["size"].to_pylist() == [1] and pairs.nbytes + written.nbytes < 6 * 100 * len(texts)
     monkeypatch.setattr(C, "MERGED_AT_ONCE", 1)
+    # A pair comes out of one partition, however many words follow it.
+    runs = np.array([[1, 2, 3 + i % 50, 0, 0] for i in range(200)], np.uint32)
+    blocks = pa.Table.from_batches(C._packed("en", runs, np.ones(200, np.int64), np.arange(60, dtype=np.uint64), 8))
+    merged = [C._merge_runs(100)(blocks.filter(pc.equal(blocks["part"], part))) for part in blocks["part"].unique()]
+    assert [row for table in merged for row in table.to_pylist()] == [{"lang": "en", "hashes": [1, 2], "a": 200}]
     found = C._merge_runs(100)(written).to_pydict()
     assert found["a"] == [1000] and np.array(found["hashes"][0]).view(np.uint64).tolist() == C._hashes([b"new", b"york"]).tolist()
