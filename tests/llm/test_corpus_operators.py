@@ -140,6 +140,28 @@ def test_passages_around_a_frequent_line_are_found(spark):
     assert _passages(spark, texts)[1] == set(range(1, 81))
 
 
+def test_near_copies_around_a_frequent_line_are_found(spark):
+    rng = random.Random(11)
+    line = _text(rng, 36)
+    texts = [f"{_text(rng, 60)} {line} {_text(rng, 60)}"]
+    for _ in range(40):
+        before, after = _text(rng, 10).split(), _text(rng, 4)
+        for word in (before[5], "changed"):  # 41 of 46 shingles stay, 32 of them in the line
+            before[5] = word
+            texts.append(" ".join([_text(rng, 60), *before, line, after, _text(rng, 60)]))
+    found, ids = _passages(spark, texts)
+    assert ids == set(range(1, 81))
+    assert {(r.doc_id, r.match_id) for r in found} == {(i + 1, i) for i in range(1, 81, 2)}
+
+
+def test_rarest_shingles_of_wanted_runs():
+    rng = np.random.default_rng(4)
+    rank = rng.permutation(60).astype(np.uint64) + np.uint64(1)
+    wanted = rng.random(51) < 0.2
+    want = {at + i for at in np.flatnonzero(wanted) for i in np.argsort(rank[at : at + 10])[:3]}
+    assert set(np.flatnonzero(passage_dedup.rarest(rank, wanted, 10, 3))) == want
+
+
 def test_writing_a_table_leaves_no_shuffled_files(spark):
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     before = disk.getAllFiles().size()
