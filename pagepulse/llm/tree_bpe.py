@@ -25,6 +25,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -52,6 +53,8 @@ class TreeEncoder(CachedEncoder):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.leaf = leaf
+        names = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.tokens = pa.array(map({i: token for token, i in names.items()}.get, range(max(names.values()) + 1)), pa.string())
         spec = json.loads(tokenizer_json)
         if spec["model"]["type"] != "BPE":
             raise ValueError("only BPE tokenizers are supported")
@@ -69,8 +72,11 @@ class TreeEncoder(CachedEncoder):
         for part in long:
             self.known[part] = array("I", self._encode_long(part)).tobytes()
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; without a decoder of its own, a tokenizer puts spaces between its tokens."""
+        if self.tokenizer.decoder:
+            return pa.array(self.tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values)), " ")
 
     def _encode_long(self, part: str) -> list[int]:
         if self.tokenizer.normalizer:
@@ -132,8 +138,7 @@ def _encode_and_decode(tokenizer_json: str):
             ids = encoder.encode(rows.column("text").to_pylist())
             ends = np.cumsum([0] + [len(some) // 4 for some in ids])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-            texts = pa.array(encoder.decode(lists.to_pylist()), pa.string())
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), lists, texts], ["doc_id", "ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), lists, encoder.decode(lists)], ["doc_id", "ids", "decoded"])
 
     return run
 

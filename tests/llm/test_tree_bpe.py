@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -49,6 +50,14 @@ def test_words_of_letters_need_the_model_alone():
     assert not word_encoder(_file("byte_bpe_50k.json")).letters.fits
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_lists_of_ids_are_decoded_as_columns(name):
+    library = Tokenizer.from_str(_file(name))
+    ids = [library.encode(text or "", add_special_tokens=False).ids for text in ODD]
+    decoded = TreeEncoder(_file(name)).decode(pa.array(ids, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == library.decode_batch(ids, skip_special_tokens=False)
+
+
 def test_table_of_texts(spark, tmp_path):
     library = Tokenizer.from_str(_file("word_bpe_49k.json"))
     rows = [(i, text, "en", i) for i, text in enumerate([*ODD, "Two  words.", "Two  words."])] + [(None, "no id", None, 0), (3, ODD[3], "en", 3)]
