@@ -40,6 +40,7 @@ LEAF_POINTS = 64  # points in a leaf of the index
 LEAF_SHINGLES = 32_768  # shingles in a leaf of whole sets; a larger set has a leaf of its own
 LEAF_SETS = 128  # most sets in such a leaf
 SHARED_COLUMNS = 8_192  # shingles compared at a time
+SETS_NAMED = 500_000  # sets of a bucket that a task remembers to have named
 TEXTS_FOR_BUCKETS = 2_000  # texts whose bucket memberships are worked out together
 TEXTS_DESCRIBED = 500  # texts whose points or shingles are passed on together
 
@@ -221,9 +222,14 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
 
 
 def _near_points(percent: int):
-    """Sets of two leaves whose points allow them to be similar to a set of another component, one row per pair of leaves."""
+    """Sets of two leaves whose points allow them to be similar to a set of another component.
+
+    One row per pair of leaves, without the sets named for an earlier pair of the bucket: pairs grow with the
+    square of a bucket's leaves, and what comes out only with its sets.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, named = None, set()
         for batch in batches:
             buckets, found = [], []
             for row in range(batch.num_rows):
@@ -235,8 +241,14 @@ def _near_points(percent: int):
                 near = (100 * overlap >= percent * union) & (names["a"][:, None] != names["b"][None, :])
                 if near.any():
                     sets = {x: leaf[f"sets_{x}"].filter(pa.array(near.any(axis=axis))) for x, axis in (("a", 1), ("b", 0))}
-                    buckets.append(batch.column("bucket")[row].as_py())
-                    found.append(sorted(set(sets["a"].to_pylist() + sets["b"].to_pylist())))
+                    bucket = batch.column("bucket")[row].as_py()
+                    if bucket != last or len(named) > SETS_NAMED:
+                        last, named = bucket, set()
+                    new = set(sets["a"].to_pylist() + sets["b"].to_pylist()) - named
+                    named |= new
+                    if new:
+                        buckets.append(bucket)
+                        found.append(sorted(new))
             yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64()), pa.array(found, pa.list_(pa.binary()))], ["bucket", "sets"])
 
     return run

@@ -14,6 +14,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -405,3 +406,15 @@ def test_groups_just_under_the_threshold_return_no_pairs(spark, monkeypatch):
 
     few, many = rows_written(100), rows_written(200)
     assert many <= 2.5 * few, (few, many)
+
+
+def test_sets_of_a_bucket_are_named_once_however_many_leaves_meet():
+    leaves = [{"sets": [b"%d" % leaf], "components": [b"%d" % leaf], "points": [[1] * jaccard_join.GROUPS]} for leaf in range(12)]
+    pairs = [(a, b) for i, a in enumerate(leaves) for b in leaves[i:]]
+    rows = [{"bucket": bucket} | {f"{k}_{x}": leaf[k] for x, leaf in zip("ab", pair) for k in leaf} for bucket in (1, 2) for pair in pairs]
+    binaries, points = pa.list_(pa.binary()), pa.list_(pa.list_(pa.int32()))
+    kinds = {"sets": binaries, "components": binaries, "points": points}
+    schema = pa.schema([("bucket", pa.int64())] + [(f"{k}_{x}", kind) for k, kind in kinds.items() for x in "ab"])
+    batches = pa.Table.from_pylist(rows, schema).to_batches(max_chunksize=7)
+    found = [(row["bucket"], name) for out in jaccard_join._near_points(80)(batches) for row in out.to_pylist() for name in row["sets"]]
+    assert sorted(found) == sorted((bucket, leaf["sets"][0]) for bucket in (1, 2) for leaf in leaves)
