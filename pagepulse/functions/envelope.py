@@ -12,6 +12,9 @@ functions), so unpacking never shuffles.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,8 +54,8 @@ def line_is_object(line: Column) -> Column:
     ok = (
         parsed.isNotNull()
         & (F.try_variant_get(parsed, "$[1]", "string") == line["mark"])
-        & F.try_variant_get(parsed, "$[2]", "variant").isNull()
-        & is_object(F.try_variant_get(parsed, "$[0]", "variant"))
+        & (F.size(F.try_variant_get(parsed, "$", "array<struct<>>")) == 2)
+        & F.try_variant_get(parsed, "$[0]", "struct<>").isNotNull()
     )
     return F.coalesce(ok, F.lit(False))
 
@@ -67,23 +70,27 @@ def line_objects(parsed: Column) -> Column:
     return F.transform(parsed, lambda p: F.try_variant_get(p["parsed"], "$[0]", "variant"))
 
 
+def line_records(parsed: Column) -> Column:
+    """array<struct> of the records and context of each line: null where a key is absent, else its value.
+
+    One read takes all keys from a line. Looking for them one by one would
+    cost more than parsing the line, since most lines have one of them.
+    """
+    members = ", ".join(f"{key} variant" for key in RECORD_KINDS + CONTEXT_KEYS)
+    return F.transform(parsed, lambda p: F.try_variant_get(p["parsed"], "$[0]", f"struct<{members}>"))
+
+
 def member(obj: Column, key: str) -> Column:
     return F.try_variant_get(obj, f'$["{key}"]', "variant")
 
 
-def bad_reason(message: Column, parsed: Column, objects: Column) -> Column:
+def bad_reason(message: Column, parsed: Column, records: Column) -> Column:
     """First reason the message cannot be unpacked, or null when it is good."""
     bad_json = F.exists(parsed, lambda p: ~line_is_object(p))
-    bad_record = F.exists(
-        objects,
-        lambda o: F.exists(
-            F.array(*[member(o, k) for k in OBJECT_KEYS]),
-            lambda v: ~is_missing(v) & ~is_object(v),
-        ),
-    )
+    bad_record = F.exists(records, lambda r: reduce(or_, [~is_missing(r[k]) & ~is_object(r[k]) for k in OBJECT_KEYS]))
     bad_log_time = F.exists(
-        objects,
-        lambda o: F.coalesce(~is_missing(member(o, "logTime")) & ~is_integral(member(o, "logTime")), F.lit(False)),
+        records,
+        lambda r: F.coalesce(~is_missing(r["logTime"]) & ~is_integral(r["logTime"]), F.lit(False)),
     )
     return (
         F.when(message.isNull(), F.lit("no_text"))
@@ -93,17 +100,17 @@ def bad_reason(message: Column, parsed: Column, objects: Column) -> Column:
     )
 
 
-def occurrences(objects: Column, key: str) -> Column:
+def occurrences(records: Column, key: str) -> Column:
     """Values under ``key`` in line order; JSON null kept, absent skipped."""
-    return F.filter(F.transform(objects, lambda o: member(o, key)), lambda v: v.isNotNull())
+    return F.filter(records[key], lambda v: v.isNotNull())
 
 
-def last_occurrence(objects: Column, key: str) -> Column:
+def last_occurrence(records: Column, key: str) -> Column:
     """Last value under ``key`` anywhere in the message, or SQL NULL."""
-    return F.try_element_at(occurrences(objects, key), F.lit(-1))
+    return F.try_element_at(occurrences(records, key), F.lit(-1))
 
 
-def context(objects: Column) -> Column:
+def context(records: Column) -> Column:
     """struct<metadata variant, extra variant, log_time bigint>.
 
     metadata and extra default to ``{}`` when the key never occurs and are
@@ -111,9 +118,9 @@ def context(objects: Column) -> Column:
     the last logTime is an integer.
     """
     empty = F.parse_json(F.lit("{}"))
-    lt = last_occurrence(objects, "logTime")
+    lt = last_occurrence(records, "logTime")
     return F.struct(
-        F.coalesce(last_occurrence(objects, "metadata"), empty).alias("metadata"),
-        F.coalesce(last_occurrence(objects, "extra"), empty).alias("extra"),
-        F.when(~is_missing(lt), F.try_variant_get(lt, "$", "bigint")).alias("log_time"),
+        F.coalesce(last_occurrence(records, "metadata"), empty).alias("metadata"),
+        F.coalesce(last_occurrence(records, "extra"), empty).alias("extra"),
+        F.try_variant_get(lt, "$", "bigint").alias("log_time"),
     )

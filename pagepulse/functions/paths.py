@@ -50,6 +50,10 @@ def _members(obj: Column) -> Column:
     return F.try_variant_get(obj, "$", "map<string,variant>")
 
 
+def _no_members() -> Column:
+    return F.create_map().cast("map<string,variant>")
+
+
 def put(obj: Column, key: str, value: Column) -> Column:
     """Object ``obj`` with ``key`` set to ``value``, all other keys kept."""
     kept = F.map_filter(_members(obj), lambda k, _: k != F.lit(key))
@@ -69,32 +73,28 @@ def set_path(doc: Column, keys: list[str], value: Column) -> Column:
     return put(base, keys[0], set_path(child, keys[1:], value))
 
 
-def put_many(obj: Column, members: dict[str, Column]) -> Column:
-    """Object ``obj`` with several keys set at once, all others kept."""
-    names = list(members)
-    kept = F.map_filter(_members(obj), lambda k, _: ~k.isin(*names))
-    pairs = []
-    for name, value in members.items():
-        pairs += [F.lit(name), value]
-    return F.to_variant_object(F.map_concat(kept, F.create_map(*pairs)))
-
-
-def set_paths(doc: Column, assignments: list[tuple[list[str], Column]]) -> Column:
+def set_paths(doc: Column, assignments: list[tuple[list[str], Column]], at: tuple[str, ...] = ()) -> Column:
     """Set several paths, none a prefix of another, rebuilding each object
-    on the way once. Parents are created or replaced as in ``set_path``."""
-    base = F.when(is_object(doc), doc).otherwise(empty_object())
-    leaves: dict[str, Column] = {}
+    on the way once. Parents are created or replaced as in ``set_path``.
+
+    Each object is read straight from ``doc``, at the keys ``at``. Reading it
+    from its parent would work out the parent again for every use of it.
+    """
+    members: dict[str, Column] = {}
     deeper: dict[str, list[tuple[list[str], Column]]] = {}
     for keys, value in assignments:
         if len(keys) == 1:
-            leaves[keys[0]] = value
+            members[keys[0]] = value
         else:
             deeper.setdefault(keys[0], []).append((keys[1:], value))
-    members = dict(leaves)
     for key, sub in deeper.items():
-        child = F.try_variant_get(base, key_path([key]), "variant")
-        members[key] = set_paths(child, sub)
-    return put_many(base, members)
+        members[key] = set_paths(doc, sub, (*at, key))
+    names = list(members)
+    # Null where there is no object at these keys.
+    found = F.try_variant_get(doc, key_path(list(at)), "map<string,variant>")
+    kept = F.map_filter(found, lambda k, _: ~k.isin(*names))
+    new = F.create_map(*[x for name in names for x in (F.lit(name), members[name])])
+    return F.to_variant_object(F.map_concat(F.coalesce(kept, _no_members()), new))
 
 
 __all__ = [

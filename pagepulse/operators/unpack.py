@@ -1,7 +1,8 @@
 """Unpack messages into records, with quarantine of bad messages.
 
-``assess`` parses every message once into an array of line objects and a
-quarantine reason. Every later step reads those two columns; good records
+``assess`` parses every message once into an array of line objects, the
+records and context in them and a quarantine reason. Every later step reads
+those columns; good records
 are selected by gating the exploded arrays on ``reason IS NULL`` instead of
 a filter, so the optimizer cannot push a filter below the parse and
 evaluate it twice. No step here shuffles: a message is unpacked where it is
@@ -18,14 +19,17 @@ from pagepulse.functions.paths import at_keys, json_null
 from pagepulse.functions.values import as_long, as_subtree_json, as_text
 
 OBJECTS = "_objects"
+RECORDS = "_records"
 
 
 def assess(messages: DataFrame, message: str = "message") -> DataFrame:
-    """Add ``reason`` (null for a good message) and the parsed line objects."""
+    """Add ``reason`` (null for a good message), the parsed line objects and their records and context."""
     parsed = messages.withColumn("_parsed", env.parsed_lines(F.col(message)))
-    with_objects = parsed.withColumn(OBJECTS, env.line_objects(F.col("_parsed")))
-    return with_objects.withColumn(
-        "reason", env.bad_reason(F.col(message), F.col("_parsed"), F.col(OBJECTS))
+    with_lines = parsed.withColumns(
+        {OBJECTS: env.line_objects(F.col("_parsed")), RECORDS: env.line_records(F.col("_parsed"))}
+    )
+    return with_lines.withColumn(
+        "reason", env.bad_reason(F.col(message), F.col("_parsed"), F.col(RECORDS))
     ).drop("_parsed")
 
 
@@ -60,7 +64,7 @@ def _tagged(kind: str, pos_name: str) -> Column:
     def tag(v: Column, i: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), i.alias(pos_name), v.alias("body"))
 
-    return F.transform(env.occurrences(F.col(OBJECTS), kind), tag)
+    return F.transform(env.occurrences(F.col(RECORDS), kind), tag)
 
 
 def routed(assessed: DataFrame, keys: list[str]) -> DataFrame:
@@ -81,7 +85,7 @@ def routed(assessed: DataFrame, keys: list[str]) -> DataFrame:
 def contexts(assessed: DataFrame, keys: list[str]) -> DataFrame:
     """The context of each good message (empty messages included)."""
     return assessed.select(
-        *keys, F.inline(good(F.array(env.context(F.col(OBJECTS)))))
+        *keys, F.inline(good(F.array(env.context(F.col(RECORDS)))))
     ).select(
         *keys,
         _nullable_json(F.col("metadata")).alias("metadata_json"),
@@ -99,7 +103,7 @@ def _records_of(assessed: DataFrame, keys: list[str], kind: str) -> DataFrame:
     filter can name is a generator output, so no filter is pushed down into
     the per-message parse.
     """
-    message = F.struct(env.context(F.col(OBJECTS)).alias("ctx"), env.occurrences(F.col(OBJECTS), kind).alias("_bodies"))
+    message = F.struct(env.context(F.col(RECORDS)).alias("ctx"), env.occurrences(F.col(RECORDS), kind).alias("_bodies"))
     return assessed.select(*keys, F.inline(good(F.array(message)))).select(
         *keys, "ctx", F.posexplode("_bodies").alias("pos", "body")
     )
@@ -187,7 +191,7 @@ def all_events(assessed: DataFrame, keys: list[str], with_rejects: bool = False)
         )
         items = F.when(F.col("reason").isNull(), F.concat(*per_kind)).otherwise(rejected)
     extra_cols = ["reason", "message"] if with_rejects else []
-    message = F.struct(env.context(F.col(OBJECTS)).alias("ctx"), items.alias("_items"))
+    message = F.struct(env.context(F.col(RECORDS)).alias("ctx"), items.alias("_items"))
     messages = assessed.select(*keys, *extra_cols, F.inline(F.array(message)))
     exploded = messages.select(*keys, *extra_cols, "ctx", F.inline("_items"))
     kind = F.col("kind")
@@ -209,7 +213,7 @@ def page_records(assessed: DataFrame, keys: list[str]) -> DataFrame:
     type and message, and for calls the HTTP status code (0 when missing).
     """
     per_kind = [_tagged(k, "pos") for k in env.RECORD_KINDS]
-    message = F.struct(env.context(F.col(OBJECTS)).alias("ctx"), F.concat(*per_kind).alias("_items"))
+    message = F.struct(env.context(F.col(RECORDS)).alias("ctx"), F.concat(*per_kind).alias("_items"))
     exploded = assessed.select(*keys, F.inline(good(F.array(message)))).select(*keys, "ctx", F.inline("_items"))
     extra, body = F.col("ctx.extra"), F.col("body")
     keep = (F.col("kind") == "transaction") | ~F.coalesce(F.is_variant_null(body), F.lit(False))
@@ -240,8 +244,8 @@ def flat_with_rejects(assessed: DataFrame, keys: list[str], details: bool = Fals
     parsed messages can feed both a table and its quarantine.
     """
     bad = F.col("reason").isNotNull()
-    bodies = F.when(bad, F.array(F.lit(None).cast("variant"))).otherwise(env.occurrences(F.col(OBJECTS), "transaction"))
-    message = F.struct(env.context(F.col(OBJECTS)).alias("ctx"), bodies.alias("_bodies"))
+    bodies = F.when(bad, F.array(F.lit(None).cast("variant"))).otherwise(env.occurrences(F.col(RECORDS), "transaction"))
+    message = F.struct(env.context(F.col(RECORDS)).alias("ctx"), bodies.alias("_bodies"))
     kept = [*keys, "reason", "message"]
     messages = assessed.withColumn("message", F.when(bad, F.col("message"))).select(*kept, F.inline(F.array(message)))
     return _flat(messages.select(*kept, "ctx", F.posexplode("_bodies").alias("pos", "body")), kept, details, ids)

@@ -36,7 +36,7 @@ def extract_typed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coerce_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label values of each good record's metadata in four types."""
     assessed = assessed_topic(spark, tables_dir)
-    ctx = assessed.select(*TOPIC_KEYS, F.inline(U.good(F.array(U.env.context(F.col(U.OBJECTS))))))
+    ctx = assessed.select(*TOPIC_KEYS, F.inline(U.good(F.array(U.env.context(F.col(U.RECORDS))))))
     return without_topic(FX.label_values(ctx, TOPIC_KEYS))
 
 

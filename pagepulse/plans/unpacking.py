@@ -45,7 +45,7 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str, base: str | No
     and ``passed_messages`` reads the good records.
     """
     base = base or fresh_dir(spark, "quarantine")
-    records = assessed_topic(spark, tables_dir).drop(U.OBJECTS)
+    records = assessed_topic(spark, tables_dir).drop(U.OBJECTS, U.RECORDS)
     records.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(f"{base}/messages")
     return read_quarantine(spark, base, ["partition", "offset"])
 

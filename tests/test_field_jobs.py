@@ -6,7 +6,9 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from pagepulse.operators import fields as FX
 from pagepulse.plans import fields, unpacking
 from tests import model
 from tests.conftest import data_dir
@@ -145,3 +147,14 @@ def test_explode_and_unpack_tables(spark, case):
         "logTime": r.log_time, "transaction": _json(r.transaction_json)})
         for r in unpacking.explode_transactions(spark, folder).collect()}
     assert tx == {k: v for k, v in want.items() if k[2] == "transaction"}
+
+
+def test_a_deep_edit_reads_each_object_on_the_way_once(spark):
+    keys = list("abcdefgh")
+    docs = spark.sql("""SELECT parse_json('{"a":{"b":{"c":5,"x":1}}}') AS doc""")
+    edited = FX.apply_edits(docs, [FX.FieldEdit(1, ".".join(keys), "7")])
+    assert edited._jdf.queryExecution().analyzed().toString().count("variant_get") == len(keys)
+    inner = 7
+    for key in reversed(keys[2:]):
+        inner = {key: inner}
+    assert json.loads(edited.select(F.to_json("doc")).first()[0]) == {"a": {"b": {**inner, "x": 1}}}
