@@ -23,7 +23,7 @@ large group of texts that are almost similar enough returns no pairs at all.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -221,6 +221,20 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     return pairs.select("set_id", F.col("pivot.set_id").alias("pivot")).select(*_ordered("set_id", "pivot")).distinct()
 
 
+def _leaf_pairs(leaves: DataFrame, group: str, values: list[str], near: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pairs of leaves of each group that ``near`` keeps, with their ``values``; each leaf also meets itself.
+
+    Most groups have one leaf, marked ``alone``, which is paired where it is
+    read. Only leaves that have others to meet are shuffled, and only once
+    where ``near`` reads the same columns of both sides.
+    """
+    pair = [group, *[f"{name}_{x}" for name in values for x in "ab"]]
+    own = leaves.where("alone").select(group, *[F.col(name).alias(f"{name}_{x}") for name in values for x in "ab"])
+    rest = leaves.where("NOT alone").drop("alone").repartition(group)
+    a, b = (rest.toDF(*[name if name == group else f"{name}_{x}" for name in rest.columns]) for x in "ab")
+    return own.union(near(a.join(b, group).where("leaf_a <= leaf_b")).select(pair))
+
+
 def _near_points(percent: int):
     """Sets of two leaves whose points allow them to be similar to a set of another component.
 
@@ -267,12 +281,13 @@ def _close_members(members: DataFrame, percent: int) -> DataFrame:
     row = F.collect_list(F.struct("set_id", "component", "point"))
     corner = F.array(*[F.max(F.col("point")[i]) for i in range(GROUPS)])
     leaves = members.groupBy("bucket", "leaf").agg(row.alias("rows"), corner.alias("corner"), F.min("size").alias("least"))
-    leaves = staged(leaves.select("bucket", "leaf", "corner", "least", "rows.set_id", "rows.component", "rows.point"), "jaccard_leaves")
-    names = ["leaf", "corner", "least", "sets", "components", "points"]
-    a, b = (leaves.toDF("bucket", *[f"{name}_{x}" for name in names]) for x in "ab")
+    # Leaves are filled in order, so after one with room left there is no other.
+    alone = (F.col("leaf") == 0) & (F.size("rows") < LEAF_POINTS)
+    leaves = leaves.select("bucket", "leaf", "corner", "least", "rows.set_id", "rows.component", "rows.point", alone)
+    leaves = staged(leaves.toDF("bucket", "leaf", "corner", "least", "sets", "components", "points", "alone"), "jaccard_leaves")
     overlap = _summed_minima(F.col("corner_a"), F.col("corner_b"))
-    near = a.join(b, "bucket").where("leaf_a <= leaf_b").where(_similar(overlap, F.col("least_a"), F.col("least_b"), percent))
-    near = near.select("bucket", *[f"{name}_{x}" for name in names[3:] for x in "ab"])
+    bound = _similar(overlap, F.col("least_a"), F.col("least_b"), percent)
+    near = _leaf_pairs(leaves, "bucket", ["sets", "components", "points"], lambda pairs: pairs.where(bound))
     found = near.mapInArrow(_near_points(percent), "bucket long, sets array<binary>")
     return staged(found.select("bucket", F.explode("sets").alias("set_id")).distinct(), "jaccard_close")
 
@@ -347,15 +362,15 @@ def _links_within(members: DataFrame, sets: _Sets, percent: int) -> DataFrame:
     before = Window.partitionBy("met").orderBy("size", "set_id").rowsBetween(Window.unboundedPreceding, 0)
     room = F.greatest("size", F.lit(LEAF_SHINGLES // LEAF_SETS)).cast("long")
     placed = members.join(sizes, "set_id").withColumn("leaf", F.floor(F.sum(room).over(before) / LEAF_SHINGLES))
+    placed = placed.withColumn("alone", F.max("leaf").over(Window.partitionBy("met")) == 0)
     row = F.collect_list(F.struct("set_id", "component", "shingles"))
-    leaves = placed.join(shingles, "set_id").groupBy("met", "leaf")
+    leaves = placed.join(shingles, "set_id").groupBy("met", "leaf", "alone")
     leaves = leaves.agg(row.alias("rows"), F.min("size").alias("least"), F.max("size").alias("most"))
-    leaves = staged(leaves.select("met", "leaf", "least", "most", "rows.set_id", "rows.component", "rows.shingles"), "jaccard_set_leaves")
-    names = ["leaf", "least", "most", "sets", "components", "shingles"]
-    a, b = (leaves.toDF("met", *[f"{name}_{x}" for name in names]) for x in "ab")
+    leaves = leaves.select("met", "leaf", "least", "most", "rows.set_id", "rows.component", "rows.shingles", "alone")
+    leaves = staged(leaves.toDF("met", "leaf", "least", "most", "sets", "components", "shingles", "alone"), "jaccard_set_leaves")
     # Leaves are in order of size, and a set cannot be similar to one much larger.
-    near = a.join(b, "met").where(f"leaf_a <= leaf_b AND 100 * most_a >= {percent} * least_b")
-    near = near.select(*[f"{name}_{x}" for name in names[3:] for x in "ab"])
+    bound = f"100 * most_a >= {percent} * least_b AND 100 * most_b >= {percent} * least_a"
+    near = _leaf_pairs(leaves, "met", ["sets", "components", "shingles"], lambda pairs: pairs.where(bound)).drop("met")
     return staged(near.mapInArrow(_joining_links(percent), "a binary, b binary"), "jaccard_links")
 
 

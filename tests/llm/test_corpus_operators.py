@@ -418,3 +418,10 @@ def test_sets_of_a_bucket_are_named_once_however_many_leaves_meet():
     batches = pa.Table.from_pylist(rows, schema).to_batches(max_chunksize=7)
     found = [(row["bucket"], name) for out in jaccard_join._near_points(80)(batches) for row in out.to_pylist() for name in row["sets"]]
     assert sorted(found) == sorted((bucket, leaf["sets"][0]) for bucket in (1, 2) for leaf in leaves)
+
+
+def test_each_leaf_meets_itself_and_the_later_ones_of_its_group(spark):
+    rows = [(1, 0, "x", True), (2, 0, "a", False), (2, 1, "b", False), (2, 2, "c", False)]
+    leaves = spark.createDataFrame(rows, "met long, leaf long, sets string, alone boolean")
+    pairs = jaccard_join._leaf_pairs(leaves, "met", ["sets"], lambda pairs: pairs.where("sets_b <> 'c'"))
+    assert sorted(map(tuple, pairs.collect())) == [(1, "x", "x"), (2, "a", "a"), (2, "a", "b"), (2, "b", "b")]
